@@ -52,9 +52,9 @@ def _staged_name(path: str) -> str:
 
 def _write(df: DataFrame, path: str, partition_by: Sequence[str] = (),
            sort_by: Sequence[str] = (), fmt: str = "parquet",
-           options: dict[str, str] | None = None) -> None:
+           options: dict[str, str] | None = None, rebalance: bool = True) -> None:
     data = df
-    if partition_by:
+    if partition_by and rebalance:
         # Group rows by partition value before writing, so each value gets few
         # files; the rebalance hint lets adaptive execution split a hot value
         # (one month may hold a large share of the rows) over several tasks.
@@ -71,17 +71,19 @@ def _write(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
             sort_by: Sequence[str] = (), options: dict[str, str] | None = None,
-            discard_replaced: bool = False) -> str:
+            discard_replaced: bool = False, fmt: str = "parquet",
+            rebalance: bool = True) -> str:
     """Write ``df`` to a staged folder, then make it the table at ``path``.
 
     An existing table at ``path`` is moved aside (or dropped when
     ``discard_replaced`` and the caller created it in this run).  ``df`` may
     read the table it replaces, since the old files stay in place until the
-    new ones are complete.  Returns ``path``.
+    new ones are complete.  ``rebalance=False`` keeps the caller's
+    partitioning (one writer task per partition value).  Returns ``path``.
     """
     spark = df.sparkSession
     staged = _staged_name(path)
-    _write(df, staged, partition_by, sort_by, options=options)
+    _write(df, staged, partition_by, sort_by, fmt=fmt, options=options, rebalance=rebalance)
     if exists(spark, path):
         parent, _, name = path.rstrip("/").rpartition("/")
         aside = f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:12]}"
