@@ -126,7 +126,7 @@ _REASON_SQL = {
 QUARANTINE_FAULTY_ROWS_SQL = f"""WITH r AS (
   SELECT file_name, line_no, saleid,
          list_filter([{', '.join(f"CASE WHEN {t} THEN '{n}' END" for n, t in _REASON_SQL.items())}],
-                     x -> x IS NOT NULL) AS reasons
+                     lambda x: x IS NOT NULL) AS reasons
   FROM sales_feed)
 SELECT file_name, line_no, saleid, reasons, len(reasons) > 0 AS quarantined FROM r"""
 FEED_FILE_AUDIT_SQL = f"""WITH c AS (

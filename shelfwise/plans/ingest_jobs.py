@@ -75,6 +75,9 @@ SELECT {_KEY} AS saleid, productid, productname, brand, category, retailerid, re
 UNION ALL
 SELECT * FROM sales_stored WHERE NOT (SELECT ok FROM a)"""
 QUARANTINE_COLUMNS = ["file_name", "line_no", "saleid", "reasons", "quarantined"]
+# Round trips: the files read back equal what was written.
+READ_FEED_CSV_SQL = "SELECT DISTINCT * FROM sales_feed"
+WRITE_CLEAN_CSV_SQL = f"SELECT {CLEAN_COLUMNS_SQL} FROM sales_feed"
 
 
 def ingest_replace_raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,7 +119,10 @@ def quarantine_faulty_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "quarantine")
     flagged = feed_quality.fault_reasons(tables.sales_feed(spark, base_dir))
     storage.publish(flagged, f"{work}/rows", partition_by=["quarantined"])
-    return spark.read.parquet(f"{work}/rows").select(*QUARANTINE_COLUMNS)
+    back = spark.read.parquet(f"{work}/rows")
+    # Partition values are read back as text; restore the flag's type.
+    return back.withColumn("quarantined", F.col("quarantined").cast("boolean")) \
+        .select(*QUARANTINE_COLUMNS)
 
 
 def first_requested_file(spark: SparkSession, base_dir: str) -> str | None:
