@@ -255,3 +255,24 @@ class IngestLog:
         storage.publish(to_raw(kept), path)
         new_rows = report["rows_read"] if run["replace_table"] else table_rows + report["rows_read"]
         return {**entry, "status": status, "table_rows": new_rows, "batch_path": path}
+
+
+def merge_feed(clean_keyed: DataFrame, file_times: DataFrame, stored: DataFrame) -> DataFrame:
+    """Upsert feed rows into the raw table by key, the latest delivered version winning.
+
+    ``clean_keyed`` holds cleaned feed rows with a readable integer ``sale_key``
+    and their ``file_name`` and ``line_no``; ``file_times`` gives each merged
+    file its time (files without one are not merged).  The winner of a key is
+    the row from the latest file (then file name), then the highest line
+    number; the choice is a grouped maximum, combined map-side, so a key sent
+    very many times does not skew a task.  Stored rows whose key has a winner
+    are replaced, never duplicated.
+    """
+    rows = clean_keyed.join(file_times.select("file_name", "file_time"), "file_name")
+    value_cols = [f.name for f in schemas.RAW_SCHEMA.fields[1:]]
+    winners = (rows.groupBy("sale_key")
+               .agg(F.max(F.struct("file_time", "file_name", "line_no", *value_cols))
+                    .alias("_w"))
+               .select(F.col("sale_key").alias("saleid"), *[F.col(f"_w.{c}") for c in value_cols]))
+    kept = stored.join(winners.select("saleid"), "saleid", "left_anti")
+    return kept.unionByName(winners.select(*schemas.SALE_COLUMNS))

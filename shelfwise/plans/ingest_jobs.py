@@ -75,6 +75,20 @@ SELECT {_KEY} AS saleid, productid, productname, brand, category, retailerid, re
 UNION ALL
 SELECT * FROM sales_stored WHERE NOT (SELECT ok FROM a)"""
 QUARANTINE_COLUMNS = ["file_name", "line_no", "saleid", "reasons", "quarantined"]
+_MERGE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in
+                        ["file_time", "file_name", "line_no", "productid", "productname",
+                         "brand", "category", "retailerid", "retailername", "channel",
+                         "location", "quantity", "price", "date"])
+MERGE_FEED_INTO_RAW_SQL = f"""WITH t AS (
+  SELECT file_name, MIN(requested_at) AS file_time FROM ingest_runs GROUP BY 1),
+c AS (SELECT {_KEY} AS sale_key, {CLEAN_COLUMNS_SQL}, f.file_name, f.line_no, t.file_time
+      FROM sales_feed f JOIN t USING (file_name)),
+w AS (SELECT * FROM c WHERE sale_key IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY sale_key ORDER BY {_MERGE_ORDER}) = 1)
+SELECT * FROM sales_stored WHERE saleid NOT IN (SELECT sale_key FROM w)
+UNION ALL
+SELECT sale_key, productid, productname, brand, category, retailerid, retailername, channel,
+       location, quantity, price, date FROM w"""
 # Round trips: the files read back equal what was written.
 READ_FEED_CSV_SQL = "SELECT DISTINCT * FROM sales_feed"
 WRITE_CLEAN_CSV_SQL = f"SELECT {CLEAN_COLUMNS_SQL} FROM sales_feed"
@@ -114,6 +128,14 @@ def conform_raw_schema(spark: SparkSession, base_dir: str) -> DataFrame:
         return spark.createDataFrame([], schemas.RAW_SCHEMA)
 
 
+def merge_feed_into_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert the whole feed into the raw table by sale id; the latest delivery wins."""
+    keyed = feed_quality.keyed_clean_rows(tables.sales_feed(spark, base_dir))
+    times = tables.ingest_runs(spark, base_dir).groupBy("file_name") \
+        .agg(F.min("requested_at").alias("file_time"))
+    return ingest.merge_feed(keyed, times, tables.sales_stored(spark, base_dir))
+
+
 def quarantine_faulty_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows with their fault reasons; quarantined and loadable rows stored apart."""
     work = new_work_dir(spark, "quarantine")
