@@ -77,14 +77,16 @@ SELECT * FROM products1 UNION ALL
 SELECT p.product_id, p.product_name, c.category_id, b.brand_id, p.category AS category_name,
        DATE '2025-01-02' AS start_date, CAST(NULL AS DATE) AS end_date, TRUE AS is_current
 FROM (SELECT DISTINCT product_id, product_name, category, brand FROM delta
-      WHERE product_id NOT IN (SELECT product_id FROM products1)) p
+      WHERE NOT EXISTS (SELECT 1 FROM products1 s
+                        WHERE s.product_id IS NOT DISTINCT FROM delta.product_id)) p
 LEFT JOIN categories2 c ON p.category = c.category_name
 LEFT JOIN brands2 b ON p.brand = b.brand_name"""
 DIM_RETAILERS_INCREMENTAL_SQL = f"""WITH {_INCREMENTAL_CTES}
 SELECT * FROM retailers1 UNION ALL
 SELECT DISTINCT retailer_id, retailer_name, NULLIF(channel, 'None') AS channel,
        NULLIF(location, 'None') AS location, CAST(NULL AS DATE) AS end_date, TRUE AS is_current
-FROM delta WHERE retailer_id NOT IN (SELECT retailer_id FROM retailers1)"""
+FROM delta WHERE NOT EXISTS (SELECT 1 FROM retailers1 s
+                             WHERE s.retailer_id IS NOT DISTINCT FROM delta.retailer_id)"""
 GOLD_REFRESH_MONTHS_SQL = f"""WITH {warehouse_ctes_over(_HISTORY, '1')},
 {warehouse_ctes_over('SELECT * FROM sales_stored', '2')},
 touched AS (SELECT DISTINCT CAST(year(date) AS INTEGER) AS year,
@@ -96,6 +98,53 @@ UNION ALL
 SELECT * FROM gold2 g WHERE EXISTS
   (SELECT 1 FROM touched t WHERE t.year = g.year AND t.month = g.month)"""
 
+INCREMENTAL_VS_FULL_DIFF_SQL = f"""WITH {_INCREMENTAL_CTES},
+{warehouse_ctes_over('SELECT * FROM sales_stored', '3')},
+products2 AS (
+  SELECT product_id, product_name FROM products1
+  UNION ALL
+  SELECT product_id, product_name FROM (
+    SELECT DISTINCT product_id, product_name, category, brand FROM delta
+    WHERE NOT EXISTS (SELECT 1 FROM products1 s
+                      WHERE s.product_id IS NOT DISTINCT FROM delta.product_id))),
+retailers2 AS (
+  SELECT retailer_id, retailer_name, channel FROM retailers1
+  UNION ALL
+  SELECT retailer_id, retailer_name, channel FROM (
+    SELECT DISTINCT retailer_id, retailer_name, NULLIF(channel, 'None') AS channel,
+           NULLIF(location, 'None') AS location FROM delta
+    WHERE NOT EXISTS (SELECT 1 FROM retailers1 s
+                      WHERE s.retailer_id IS NOT DISTINCT FROM delta.retailer_id))),
+fact2 AS (SELECT DISTINCT {FACT_COLS_SQL} FROM stg2),
+touched AS (SELECT DISTINCT CAST(year(sale_date) AS INTEGER) AS y,
+                   CAST(month(sale_date) AS INTEGER) AS m FROM delta),
+gold_inc AS (
+  SELECT * FROM gold1 g
+  WHERE NOT EXISTS (SELECT 1 FROM touched t WHERE t.y = g.year AND t.m = g.month)
+  UNION ALL
+  SELECT CAST(year(f.sale_date) AS INTEGER), CAST(month(f.sale_date) AS INTEGER),
+         p.product_name, r.retailer_name, r.channel, CAST(SUM(f.quantity) AS BIGINT),
+         CAST(SUM(f.total) AS DECIMAL(38,4))
+  FROM fact2 f JOIN products2 p ON f.product_id = p.product_id
+  JOIN retailers2 r ON f.retailer_id = r.retailer_id
+  WHERE f.quantity > 0 AND f.total > 0
+    AND EXISTS (SELECT 1 FROM touched t
+                WHERE t.y = year(f.sale_date) AND t.m = month(f.sale_date))
+  GROUP BY 1, 2, 3, 4, 5)
+SELECT COALESCE(a.year, b.year) AS year, COALESCE(a.month, b.month) AS month,
+       COALESCE(a.product_name, b.product_name) AS product_name,
+       COALESCE(a.retailer_name, b.retailer_name) AS retailer_name,
+       COALESCE(a.channel, b.channel) AS channel,
+       a.total_quantity AS quantity_incremental, a.total_revenue AS revenue_incremental,
+       b.total_quantity AS quantity_full, b.total_revenue AS revenue_full
+FROM gold_inc a FULL JOIN gold3 b
+  ON a.year = b.year AND a.month = b.month
+ AND a.product_name IS NOT DISTINCT FROM b.product_name
+ AND a.retailer_name IS NOT DISTINCT FROM b.retailer_name
+ AND a.channel IS NOT DISTINCT FROM b.channel
+WHERE a.year IS NULL OR b.year IS NULL OR a.total_quantity <> b.total_quantity
+   OR a.total_revenue <> b.total_revenue"""
+
 
 def default_cut(stored: DataFrame) -> int:
     """Nine tenths of the way through the stored sale id range (one-row aggregate)."""
