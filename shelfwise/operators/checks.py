@@ -109,16 +109,22 @@ REPORT_SCHEMA = T.StructType([
 
 def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame],
                rules: Sequence[Rule]) -> list[tuple[Rule, int]]:
-    """Failures of every rule whose table is in ``tables``; one small collect per table."""
-    results: list[tuple[Rule, int]] = []
+    """Failures of every rule whose table is in ``tables``.
+
+    All tables' checks form one plan and one small collect (a row per rule),
+    so independent checks run as parallel stages of a single job.
+    """
+    parts, checked = [], []
     for name, df in tables.items():
         mine = [r for r in rules if r.model_name == name]
-        if not mine:
-            continue
-        counts = {int(row["rule_id"]): int(row["failures"])
-                  for row in check_failures(df, mine).collect()}
-        results.extend((r, counts[r.rule_id]) for r in mine)
-    return results
+        if mine:
+            parts.append(check_failures(df, mine))
+            checked.extend(mine)
+    if not parts:
+        return []
+    counts = {int(row["rule_id"]): int(row["failures"])
+              for row in reduce(DataFrame.unionByName, parts).collect()}
+    return [(r, counts[r.rule_id]) for r in checked]
 
 
 def report_frame(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:

@@ -111,7 +111,9 @@ def build_full(spark: SparkSession, raw: DataFrame, rules: Sequence[checks.Rule]
     """Rebuild all seven models from ``raw`` and check each after it is stored.
 
     With ``gate`` a model is skipped when a check failed on a table it is
-    built from (directly or through skipped tables).  Returns report rows
+    built from (directly or through skipped tables), so each table is checked
+    as soon as it is stored; without it all checks run together at the end.
+    Returns report rows
     ``(rule_id, model_name, column_name, check_name, failures, status)``.
     """
     outcome: dict[int, int | None] = {}
@@ -124,17 +126,24 @@ def build_full(spark: SparkSession, raw: DataFrame, rules: Sequence[checks.Rule]
             if failures:
                 failed.add(name)
 
-    check(RAW, raw)
     unique_rules = [r for r in rules if r.check_name == checks.UNIQUE
                     and ((r.model_name, r.column_name) in
                          {(RAW, "saleid"), ("stg_sales_data", "sale_id")})]
+    if gate:
+        check(RAW, raw)
     for name in MODEL_ORDER:
         if gate and any(dep in failed or dep in skipped for dep in INPUTS[name]):
             skipped.add(name)
             continue
         key_is_unique = any(outcome.get(r.rule_id) == 0 for r in unique_rules)
         warehouse.write(name, _model_plan(spark, warehouse, name, raw, as_of, key_is_unique))
-        check(name, warehouse.read(spark, name))
+        if gate:
+            check(name, warehouse.read(spark, name))
+    if not gate:
+        # Nothing depends on the outcome: every table's checks run as one job.
+        stored = {RAW: raw, **{n: warehouse.read(spark, n) for n in MODEL_ORDER}}
+        for rule, failures in checks.run_checks(spark, stored, rules):
+            outcome[rule.rule_id] = failures
     rows = []
     for rule in rules:
         failures = outcome.get(rule.rule_id)

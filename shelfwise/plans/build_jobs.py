@@ -210,7 +210,8 @@ def _incremental_run(spark: SparkSession, base_dir: str, cut: int | None = None,
     wh = Warehouse(f"{work}/warehouse", discard_replaced=True)
     raw_path = f"{work}/sales_data_raw"
     storage.publish(history, raw_path)
-    build.build_full(spark, spark.read.parquet(raw_path), rules, wh, as_of1, gate=False)
+    # The history build only sets the warehouse up; the incremental run is checked.
+    build.build_full(spark, spark.read.parquet(raw_path), [], wh, as_of1, gate=False)
     storage.append(new_rows, raw_path)
     raw = spark.read.schema(schemas.RAW_SCHEMA).parquet(raw_path)
     result = build.build_incremental(spark, raw, rules, wh, as_of2)

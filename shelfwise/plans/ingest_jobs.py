@@ -63,10 +63,10 @@ SELECT {_KEY} AS saleid, productid, productname, brand, category, retailerid, re
        channel, location, quantity, price, date
 FROM c WHERE NOT EXISTS (SELECT 1 FROM sales_feed WHERE ({_KEY}) IS NULL)"""
 # The file whose batch the guarded replacement uses by default: the first one requested.
-FIRST_REQUESTED_FILE_SQL = ("(SELECT file_name FROM ingest_runs "
+FIRST_FILE_SUBQUERY = ("(SELECT file_name FROM ingest_runs "
                             "ORDER BY requested_at, run_id LIMIT 1)")
 FULL_REFRESH_EMPTY_GUARD_SQL = f"""WITH b AS (
-  SELECT {CLEAN_COLUMNS_SQL} FROM sales_feed WHERE file_name = {FIRST_REQUESTED_FILE_SQL}),
+  SELECT {CLEAN_COLUMNS_SQL} FROM sales_feed WHERE file_name = {FIRST_FILE_SUBQUERY}),
 g AS (SELECT {_KEY} AS k, COUNT(*) AS n FROM b GROUP BY 1),
 a AS (SELECT COALESCE(SUM(n), 0) > 0 AND COALESCE(SUM(n) FILTER (WHERE k IS NULL), 0) = 0
              AND COALESCE(SUM(n) FILTER (WHERE k IS NOT NULL AND n > 1), 0) = 0 AS ok FROM g)

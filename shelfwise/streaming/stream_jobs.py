@@ -9,31 +9,31 @@ from shelfwise.sources import tables
 from shelfwise.streaming.feed_stream import FeedStream, run_feed_stream
 
 
-def _stream(spark: SparkSession, base_dir: str) -> FeedStream:
+def _stream(spark: SparkSession, base_dir: str, outputs: tuple[str, ...]) -> FeedStream:
     return run_feed_stream(spark, tables.sales_feed(spark, base_dir),
                            tables.ingest_runs(spark, base_dir),
                            tables.sales_stored(spark, base_dir),
-                           new_work_dir(spark, "feed_stream"))
+                           new_work_dir(spark, "feed_stream"), outputs=outputs)
 
 
 def stream_ingest_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw table after streaming every requested file: each new sale inserted once."""
-    return _stream(spark, base_dir).raw_table(tables.sales_stored(spark, base_dir))
+    return _stream(spark, base_dir, ("inserted", "set_aside")).raw_table(tables.sales_stored(spark, base_dir))
 
 
 def stream_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly units and revenue of the streamed inserts, kept current per micro-batch."""
-    return _stream(spark, base_dir).monthly_table()
+    return _stream(spark, base_dir, ("monthly",)).monthly_table()
 
 
 def stream_dedupe_sale_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """First arrival and copy count of every readable sale id in the stream."""
-    return _stream(spark, base_dir).first_arrivals()
+    return _stream(spark, base_dir, ("arrivals",)).first_arrivals()
 
 
 def stream_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arriving file, lines older than a one-week event-time watermark."""
-    return _stream(spark, base_dir).late_report()
+    return _stream(spark, base_dir, ("late",)).late_report()
 
 
 # Reference SQL for the final state of each stream, over the input tables.
