@@ -19,7 +19,7 @@ from shelfwise.functions import month_start
 from shelfwise.operators import checks, dimensional, incremental, keys
 from shelfwise.plans import build, ingest, models
 from shelfwise.plans.build import Warehouse
-from shelfwise.plans.warehouse_jobs import WAREHOUSE_CTES
+from shelfwise.plans.warehouse_jobs import RAW_KEY_UNIQUE, WAREHOUSE_CTES
 from shelfwise.session import new_work_dir
 from shelfwise.sources import storage, tables
 
@@ -237,7 +237,7 @@ def incremental_vs_full_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows where the incrementally kept monthly table differs from a full rebuild."""
     wh, raw, _ = _incremental_run(spark, base_dir)
     inc = wh.read(spark, "year_month_product_sales")
-    full = models.build_all(raw)["year_month_product_sales"]
+    full = models.build_all(raw, key_is_unique=RAW_KEY_UNIQUE)["year_month_product_sales"]
     a = inc.select(*[F.col(k).alias(f"a_{k}") for k in schemas.GOLD_KEY],
                    F.col("total_quantity").alias("quantity_incremental"),
                    F.col("total_revenue").alias("revenue_incremental"))
@@ -317,9 +317,10 @@ def gold_refresh_months(spark: SparkSession, base_dir: str, cut: int | None = No
     """Monthly table with the months touched by new facts recomputed, others as stored."""
     stored, history, new_rows = _split(spark, base_dir, cut)
     wh = Warehouse(new_work_dir(spark, "gold_refresh"), discard_replaced=True)
-    wh.write("year_month_product_sales", models.build_all(history)["year_month_product_sales"])
+    wh.write("year_month_product_sales",
+             models.build_all(history, key_is_unique=RAW_KEY_UNIQUE)["year_month_product_sales"])
     months = incremental.touched_months(new_rows, "date")
-    everything = models.build_all(stored)
+    everything = models.build_all(stored, key_is_unique=RAW_KEY_UNIQUE)
     starts = [_dt.date(y, m, 1) for y, m in months]
     recomputed = models.monthly_sales(
         everything["fact_sales"].where(month_start("sale_date").isin(starts)),

@@ -112,14 +112,20 @@ def monthly_sales(fact: DataFrame, products: DataFrame, retailers: DataFrame) ->
                     F.col("total_revenue").cast(schemas.TOTAL)))
 
 
-def build_all(raw: DataFrame, as_of: _dt.date | None = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """All seven models as lazy plans over ``raw`` (no checks, nothing stored)."""
+def build_all(raw: DataFrame, as_of: _dt.date | None = DEFAULT_AS_OF,
+              key_is_unique: bool = False) -> dict[str, DataFrame]:
+    """All seven models as lazy plans over ``raw`` (no checks, nothing stored).
+
+    ``key_is_unique`` tells that ``raw`` is keyed by ``saleid`` (as the raw
+    table is: the ingest rejects any batch with a repeated or stored key), so
+    the fact needs no de-duplicating shuffle.
+    """
     stg = staging(raw)
     brands = dim_brands(stg, as_of)
     categories = dim_categories(stg, as_of)
     products = dim_products(stg, brands, categories, as_of)
     retailers = dim_retailers(stg)
-    fact = fact_sales(stg)
+    fact = fact_sales(stg, key_is_unique=key_is_unique)
     gold = monthly_sales(fact, products, retailers)
     return {"stg_sales_data": stg, "dim_brands": brands, "dim_categories": categories,
             "dim_products": products, "dim_retailers": retailers, "fact_sales": fact,

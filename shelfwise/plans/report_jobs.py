@@ -8,6 +8,7 @@ from shelfwise.operators import cleaning
 from shelfwise.plans import models, reports
 from shelfwise.plans.warehouse_jobs import (
     BRANDS_CTE,
+    RAW_KEY_UNIQUE,
     STAGING_CTE,
     WAREHOUSE_CTES,
     monthly_sales_plan,
@@ -212,7 +213,7 @@ def latest_day_slice(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_month_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facts from the first day of the latest sale month onward."""
     stg = _stg(spark, base_dir)
-    return reports.latest_month_slice(models.fact_sales(stg), stg)
+    return reports.latest_month_slice(models.fact_sales(stg, RAW_KEY_UNIQUE), stg)
 
 
 def conflicting_product_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,7 +227,7 @@ def conflicting_retailer_attributes(spark: SparkSession, base_dir: str) -> DataF
 
 
 def _model_set(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    return models.build_all(tables.sales_stored(spark, base_dir))
+    return models.build_all(tables.sales_stored(spark, base_dir), key_is_unique=RAW_KEY_UNIQUE)
 
 
 def reconcile_gold_to_fact(spark: SparkSession, base_dir: str) -> DataFrame:

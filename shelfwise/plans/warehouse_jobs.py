@@ -18,6 +18,9 @@ from shelfwise.session import new_work_dir
 from shelfwise.sources import tables
 
 AS_OF_SQL = "DATE '2025-01-01'"  # models.DEFAULT_AS_OF
+# The stored raw table is keyed by saleid (the ingest rejects repeated and
+# already stored keys), so its fact rows are distinct without a shuffle.
+RAW_KEY_UNIQUE = True
 
 # Shared SQL building blocks over the raw table ``sales_stored``.
 STAGING_CTE = """stg AS (
@@ -119,14 +122,15 @@ def dim_retailers(spark: SparkSession, base_dir: str) -> DataFrame:
 def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales fact, stored partitioned by sale month and read back."""
     wh = Warehouse(new_work_dir(spark, "fact_sales"), discard_replaced=True)
-    wh.write("fact_sales", models.fact_sales(_staging(spark, base_dir)))
+    wh.write("fact_sales", models.fact_sales(_staging(spark, base_dir), RAW_KEY_UNIQUE))
     return wh.read(spark, "fact_sales")
 
 
 def year_month_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagship monthly table, stored partitioned by (year, month) and read back."""
     d = _dims(spark, base_dir)
-    gold = models.monthly_sales(models.fact_sales(d["stg"]), d["products"], d["retailers"])
+    gold = models.monthly_sales(models.fact_sales(d["stg"], RAW_KEY_UNIQUE), d["products"],
+                                d["retailers"])
     wh = Warehouse(new_work_dir(spark, "monthly_sales"), discard_replaced=True)
     wh.write("year_month_product_sales", gold)
     return wh.read(spark, "year_month_product_sales")
@@ -135,13 +139,14 @@ def year_month_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_sales_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monthly table as a lazy plan (nothing stored)."""
     d = _dims(spark, base_dir)
-    return models.monthly_sales(models.fact_sales(d["stg"]), d["products"], d["retailers"])
+    return models.monthly_sales(models.fact_sales(d["stg"], RAW_KEY_UNIQUE), d["products"],
+                                d["retailers"])
 
 
 def denormalized_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each sale joined to every product and retailer row of its ids (no value filter)."""
     d = _dims(spark, base_dir)
-    fact = models.fact_sales(d["stg"])
+    fact = models.fact_sales(d["stg"], RAW_KEY_UNIQUE)
     products = d["products"].select("product_id", "product_name", "brand_id", "category_id",
                                     "category_name")
     retailers = d["retailers"].select("retailer_id", "retailer_name", "channel", "location")
