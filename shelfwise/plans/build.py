@@ -16,7 +16,8 @@ not built and its checks are reported as skipped.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,9 @@ INPUTS = {
     "dim_products": ["stg_sales_data", "dim_brands", "dim_categories"],
     "year_month_product_sales": ["fact_sales", "dim_products", "dim_retailers"],
 }
+# Models built side by side: each level reads only tables of earlier levels.
+LEVELS = [["stg_sales_data"], ["dim_brands", "dim_categories", "dim_retailers", "fact_sales"],
+          ["dim_products"], ["year_month_product_sales"]]
 # Storage layout per table: partition columns, and how to derive them.
 MONTH_PARTITIONED = {"stg_sales_data": "sale_date", "fact_sales": "sale_date"}
 GOLD_PARTITIONS = ["year", "month"]
@@ -83,6 +87,19 @@ class Warehouse:
         self.tables[name] = self.path(name)
 
 
+def run_side_by_side(tasks: Sequence[Callable[[], object]]) -> list:
+    """Run independent build steps concurrently; Spark schedules their jobs together.
+
+    Each step submits its own Spark jobs from a driver thread, so independent
+    tables are written by overlapping stages instead of one after another.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def _model_plan(spark: SparkSession, wh: Warehouse, name: str, raw: DataFrame,
                 as_of: _dt.date | None, key_is_unique: bool) -> DataFrame:
     if name == "stg_sales_data":
@@ -131,14 +148,28 @@ def build_full(spark: SparkSession, raw: DataFrame, rules: Sequence[checks.Rule]
                          {(RAW, "saleid"), ("stg_sales_data", "sale_id")})]
     if gate:
         check(RAW, raw)
-    for name in MODEL_ORDER:
-        if gate and any(dep in failed or dep in skipped for dep in INPUTS[name]):
-            skipped.add(name)
-            continue
+
+    def build_one(name: str, key_is_unique: bool) -> Callable[[], tuple]:
+        def step() -> tuple:
+            warehouse.write(name, _model_plan(spark, warehouse, name, raw, as_of, key_is_unique))
+            found = checks.run_checks(spark, {name: warehouse.read(spark, name)}, rules) \
+                if gate else []
+            return name, found
+        return step
+
+    for level in LEVELS:
+        todo = []
+        for name in level:
+            if gate and any(dep in failed or dep in skipped for dep in INPUTS[name]):
+                skipped.add(name)
+            else:
+                todo.append(name)
         key_is_unique = any(outcome.get(r.rule_id) == 0 for r in unique_rules)
-        warehouse.write(name, _model_plan(spark, warehouse, name, raw, as_of, key_is_unique))
-        if gate:
-            check(name, warehouse.read(spark, name))
+        for name, found in run_side_by_side([build_one(n, key_is_unique) for n in todo]):
+            for rule, failures in found:
+                outcome[rule.rule_id] = failures
+                if failures:
+                    failed.add(name)
     if not gate:
         # Nothing depends on the outcome: every table's checks run as one job.
         stored = {RAW: raw, **{n: warehouse.read(spark, n) for n in MODEL_ORDER}}
@@ -195,45 +226,56 @@ def build_incremental(spark: SparkSession, raw: DataFrame, rules: Sequence[check
 
     months: list[tuple[int, int]] = []
     if delta_rows:
-        brands = _continue_name_dimension(
-            warehouse.read(spark, "dim_brands"), delta.select(F.col("brand").alias("brand_name")),
-            "brand_name", "brand_id", as_of)
-        warehouse.write("dim_brands", brands)
-        check("dim_brands")
-        categories = _continue_name_dimension(
-            warehouse.read(spark, "dim_categories"),
-            delta.select(F.col("category").alias("category_name")),
-            "category_name", "category_id", as_of)
-        warehouse.write("dim_categories", categories)
-        check("dim_categories")
-
-        stored_products = warehouse.read(spark, "dim_products")
-        new_products = dimensional.new_members(
-            models.product_rows(delta, warehouse.read(spark, "dim_brands"),
-                                warehouse.read(spark, "dim_categories"), as_of),
-            stored_products, "product_id")
-        warehouse.write("dim_products", stored_products.unionByName(new_products))
-        check("dim_products")
-
-        stored_retailers = warehouse.read(spark, "dim_retailers")
-        new_retailers = dimensional.new_members(models.dim_retailers(delta), stored_retailers,
-                                                "retailer_id")
-        warehouse.write("dim_retailers", stored_retailers.unionByName(new_retailers))
-        check("dim_retailers")
-
-        fact_delta = delta.select(*schemas.FACT_COLUMNS)
-        touched = incremental.upsert_partitioned(
-            spark, warehouse.path("fact_sales"), fact_delta, "sale_id", ["sale_month"],
-            {"sale_month": month_start("sale_date")}, sort_by=SORT_BY["fact_sales"],
-            discard_replaced=warehouse.discard_replaced)
-        check("fact_sales")
+        def brands_step() -> None:
+            brands = _continue_name_dimension(
+                warehouse.read(spark, "dim_brands"),
+                delta.select(F.col("brand").alias("brand_name")), "brand_name", "brand_id", as_of)
+            warehouse.write("dim_brands", brands)
+            check("dim_brands")
+
+        def categories_step() -> None:
+            categories = _continue_name_dimension(
+                warehouse.read(spark, "dim_categories"),
+                delta.select(F.col("category").alias("category_name")),
+                "category_name", "category_id", as_of)
+            warehouse.write("dim_categories", categories)
+            check("dim_categories")
+
+        def retailers_step() -> None:
+            stored_retailers = warehouse.read(spark, "dim_retailers")
+            new_retailers = dimensional.new_members(models.dim_retailers(delta), stored_retailers,
+                                                    "retailer_id")
+            warehouse.write("dim_retailers", stored_retailers.unionByName(new_retailers))
+            check("dim_retailers")
+
+        def fact_step() -> list:
+            touched = incremental.upsert_partitioned(
+                spark, warehouse.path("fact_sales"), delta.select(*schemas.FACT_COLUMNS),
+                "sale_id", ["sale_month"], {"sale_month": month_start("sale_date")},
+                sort_by=SORT_BY["fact_sales"], discard_replaced=warehouse.discard_replaced)
+            check("fact_sales")
+            return touched
+
+        def products_step() -> None:
+            stored_products = warehouse.read(spark, "dim_products")
+            new_products = dimensional.new_members(
+                models.product_rows(delta, warehouse.read(spark, "dim_brands"),
+                                    warehouse.read(spark, "dim_categories"), as_of),
+                stored_products, "product_id")
+            warehouse.write("dim_products", stored_products.unionByName(new_products))
+            check("dim_products")
+
+        touched = run_side_by_side([brands_step, categories_step, retailers_step, fact_step])[3]
+        products_step()
 
         months = sorted({(m.year, m.month) for (m,) in touched})
-        fact = warehouse.read(spark, "fact_sales")
+        # Only the touched months of the fact are read: the filter is on the
+        # partition column, so every other month's files are pruned.
         month_starts = [_dt.date(y, m, 1) for y, m in months]
+        fact = (spark.read.parquet(warehouse.path("fact_sales"))
+                .where(F.col("sale_month").isin(month_starts)).drop("sale_month"))
         recomputed = models.monthly_sales(
-            fact.where(month_start("sale_date").isin(month_starts)),
-            warehouse.read(spark, "dim_products"), warehouse.read(spark, "dim_retailers"))
+            fact, warehouse.read(spark, "dim_products"), warehouse.read(spark, "dim_retailers"))
         incremental.replace_partitions(
             spark, warehouse.path("year_month_product_sales"), recomputed, GOLD_PARTITIONS,
             months, sort_by=SORT_BY["year_month_product_sales"],

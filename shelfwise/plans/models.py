@@ -56,7 +56,7 @@ def dim_categories(stg: DataFrame, as_of: _dt.date | None = DEFAULT_AS_OF) -> Da
 def product_rows(stg: DataFrame, brands: DataFrame, categories: DataFrame,
                  as_of: _dt.date | None = DEFAULT_AS_OF) -> DataFrame:
     """Distinct product attribute sets of ``stg`` with their brand and category keys."""
-    members = dimensional.distinct_rows(stg, ["product_id", "product_name", "category", "brand"])
+    members = product_members(stg)
     with_cat = dimensional.lookup(members, categories, "category", "category_name", "category_id")
     with_brand = dimensional.lookup(with_cat, brands, "brand", "brand_name", "brand_id")
     out = with_brand.select("product_id", "product_name", "category_id", "brand_id",
@@ -64,6 +64,15 @@ def product_rows(stg: DataFrame, brands: DataFrame, categories: DataFrame,
     return dimensional.with_validity(out, as_of)
 
 
+def product_members(stg: DataFrame) -> DataFrame:
+    """The product dimension's rows without their keys: distinct (id, name, category, brand).
+
+    Enough for the monthly table, which uses only ids and names; it spares
+    numbering brands and categories when no key is needed.
+    """
+    return dimensional.distinct_rows(stg, ["product_id", "product_name", "category", "brand"])
+
+
 def dim_products(stg: DataFrame, brands: DataFrame, categories: DataFrame,
                  as_of: _dt.date | None = DEFAULT_AS_OF) -> DataFrame:
     """Each distinct (id, name, category, brand); a repeated id gives several rows."""

@@ -126,11 +126,14 @@ def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.read(spark, "fact_sales")
 
 
+def _monthly(stg: DataFrame) -> DataFrame:
+    return models.monthly_sales(models.fact_sales(stg, RAW_KEY_UNIQUE),
+                                models.product_members(stg), models.dim_retailers(stg))
+
+
 def year_month_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagship monthly table, stored partitioned by (year, month) and read back."""
-    d = _dims(spark, base_dir)
-    gold = models.monthly_sales(models.fact_sales(d["stg"], RAW_KEY_UNIQUE), d["products"],
-                                d["retailers"])
+    gold = _monthly(_staging(spark, base_dir))
     wh = Warehouse(new_work_dir(spark, "monthly_sales"), discard_replaced=True)
     wh.write("year_month_product_sales", gold)
     return wh.read(spark, "year_month_product_sales")
@@ -138,9 +141,7 @@ def year_month_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_sales_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monthly table as a lazy plan (nothing stored)."""
-    d = _dims(spark, base_dir)
-    return models.monthly_sales(models.fact_sales(d["stg"], RAW_KEY_UNIQUE), d["products"],
-                                d["retailers"])
+    return _monthly(_staging(spark, base_dir))
 
 
 def denormalized_sales(spark: SparkSession, base_dir: str) -> DataFrame:
