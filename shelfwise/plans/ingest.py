@@ -205,15 +205,18 @@ class IngestLog:
         table_rows = log[-1]["table_rows"] if log else \
             self.spark.read.parquet(self.base_path).count()
         seq = log[-1]["seq"] + 1 if log else 0
-        ordered = runs.orderBy("requested_at", "run_id").collect()
-        files = {r["file_name"] for r in feed.select("file_name").distinct().collect()}
+        # One row per request (the control table), tagged in Spark with whether
+        # its file was delivered; the feed's file list never reaches the driver.
+        delivered = feed.select("file_name").distinct().withColumn("_delivered", F.lit(True))
+        ordered = (runs.join(delivered, "file_name", "left")
+                   .orderBy("requested_at", "run_id").collect())
         applied = 0
         for run in ordered:
             if run["run_id"] in done:
                 continue
             if max_runs is not None and applied >= max_runs:
                 break
-            entry = self._apply(run, feed, files, table_rows, log)
+            entry = self._apply(run, feed, table_rows, log)
             if before_commit is not None:
                 before_commit(run["run_id"])
             entry["seq"] = seq
@@ -225,10 +228,10 @@ class IngestLog:
             applied += 1
         return applied
 
-    def _apply(self, run, feed: DataFrame, files: set, table_rows: int, log: list) -> dict:
+    def _apply(self, run, feed: DataFrame, table_rows: int, log: list) -> dict:
         entry = {"run_id": run["run_id"], "replace_table": bool(run["replace_table"]),
                  "batch_path": None, "rows_read": 0, "rows_kept": 0}
-        if run["file_name"] not in files:
+        if not run["_delivered"]:
             return {**entry, "status": "missing_file", "table_rows": table_rows}
         batch = feed.where(F.col("file_name") == F.lit(run["file_name"])).distinct()
         clean = cleaning.clean_sales_rows(batch.select(*schemas.SALE_COLUMNS))

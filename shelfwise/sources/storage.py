@@ -17,31 +17,32 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop FileSystem holding ``path``, and ``path`` as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, jsrc = _fs(spark, src)
-    jdst = _path(spark, dst)
+    fs, jsrc = filesystem(spark, src)
+    jdst = hadoop_path(spark, dst)
     fs.mkdirs(jdst.getParent())
     if not fs.rename(jsrc, jdst):
         raise OSError(f"could not publish {src} as {dst}")
 
 
 def _remove(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     fs.delete(jpath, True)
 
 
@@ -105,7 +106,7 @@ def append(df: DataFrame, path: str) -> str:
         return publish(df, path)
     staged = _staged_name(path)
     _write(df, staged)
-    fs, jstaged = _fs(spark, staged)
+    fs, jstaged = filesystem(spark, staged)
     batch = uuid.uuid4().hex[:12]
     for status in fs.listStatus(jstaged):
         name = status.getPath().getName()
@@ -121,16 +122,16 @@ def swap_partitions(spark: SparkSession, path: str, staged: str,
     ``partitions`` are relative folder names such as ``sale_month=2024-01-01``.
     A partition missing from ``staged`` is emptied (its old folder moved aside).
     """
-    fs, _ = _fs(spark, path)
+    fs, _ = filesystem(spark, path)
     aside_root = f"{path.rstrip('/')}/_replaced/{uuid.uuid4().hex[:12]}"
     for part in partitions:
         old = f"{path.rstrip('/')}/{part}"
         new = f"{staged.rstrip('/')}/{part}"
-        if fs.exists(_path(spark, old)):
+        if fs.exists(hadoop_path(spark, old)):
             _rename(spark, old, f"{aside_root}/{part}")
-        if fs.exists(_path(spark, new)):
+        if fs.exists(hadoop_path(spark, new)):
             _rename(spark, new, old)
-    if discard_replaced and fs.exists(_path(spark, aside_root)):
+    if discard_replaced and fs.exists(hadoop_path(spark, aside_root)):
         _remove(spark, aside_root)
 
 
