@@ -52,6 +52,11 @@ SORT_BY = {
     "fact_sales": ["product_id", "retailer_id", "sale_date"],
     "year_month_product_sales": ["product_name", "retailer_name", "channel"],
 }
+# Bloom filters for equality lookups on a column the files are not sorted by.
+WRITE_OPTIONS = {
+    "fact_sales": {"parquet.bloom.filter.enabled#sale_id": "true"},
+    "stg_sales_data": {"parquet.bloom.filter.enabled#sale_id": "true"},
+}
 
 
 @dataclass
@@ -78,7 +83,8 @@ class Warehouse:
         if name in MONTH_PARTITIONED:
             data = df.withColumn("sale_month", month_start(MONTH_PARTITIONED[name]))
             storage.publish(data, self.path(name), partition_by=["sale_month"],
-                            sort_by=SORT_BY.get(name, ()), discard_replaced=self.discard_replaced)
+                            sort_by=SORT_BY.get(name, ()), options=WRITE_OPTIONS.get(name),
+                            discard_replaced=self.discard_replaced)
         elif name == "year_month_product_sales":
             storage.publish(df, self.path(name), partition_by=GOLD_PARTITIONS,
                             sort_by=SORT_BY[name], discard_replaced=self.discard_replaced)

@@ -28,14 +28,33 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for a large cluster (about 100 TB of input, ~1000 executors):
+# 256 MB input splits and shuffle partitions keep tasks in executor memory;
+# the initial shuffle partition count is high and adaptive execution
+# coalesces it to ~256 MB per reducer, or splits skewed partitions (one
+# retailer or month can hold a large share of the rows) into ~256 MB pieces.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "shelfwise",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``cluster=True`` adds ``CLUSTER_CONF``, the sizing for large inputs.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
