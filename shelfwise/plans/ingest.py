@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from shelfwise import schemas
 from shelfwise.functions import parsing
 from shelfwise.operators import cleaning, profiling
-from shelfwise.sources import storage
+from shelfwise.sources import csv_files, storage
 
 
 class BatchRejected(Exception):
@@ -279,3 +279,25 @@ def merge_feed(clean_keyed: DataFrame, file_times: DataFrame, stored: DataFrame)
                .select(F.col("sale_key").alias("saleid"), *[F.col(f"_w.{c}") for c in value_cols]))
     kept = stored.join(winners.select("saleid"), "saleid", "left_anti")
     return kept.unionByName(winners.select(*schemas.SALE_COLUMNS))
+
+
+def ingest_csv(spark: SparkSession, csv_path: str, table: str, replace: bool = False,
+               filter_column: str | None = None, filter_value: str | None = None) -> dict:
+    """Ingest delivered CSV files into the raw table at ``table``: the command-line job.
+
+    Reads the files with every column as text (bound by header name), profiles
+    the uncleaned batch, cleans it, applies the optional equality filter, checks
+    the keys and then replaces or appends.  Returns the profile and load report.
+    """
+    feed = csv_files.read_csv(spark, csv_path, columns=schemas.SALE_COLUMNS)
+    batch = feed.select(*schemas.SALE_COLUMNS).persist()
+    try:
+        profile = profiling.batch_profile(batch).first().asDict()
+        if replace or not storage.exists(spark, table):
+            result = ingest_replace(spark, batch, table, filter_column, filter_value)
+        else:
+            stored = spark.read.schema(schemas.RAW_SCHEMA).parquet(table)
+            result = ingest_append(spark, batch, stored, table, filter_column, filter_value)
+        return {**profile, **result.report}
+    finally:
+        batch.unpersist()

@@ -127,3 +127,25 @@ def test_duplicate_product_id_fails_and_blocks_gold(spark, tmp_path):
     assert report[1] == (1, "fail")
     assert report[2] == (None, "skip")
     assert not (tmp_path / "warehouse" / "year_month_product_sales").exists()
+
+
+def test_ingest_csv_replace_then_append(spark, tmp_path):
+    first = tmp_path / "first.csv"
+    first.write_text(FIRST)
+    second = tmp_path / "second.csv"
+    second.write_text(SECOND)
+    table = str(tmp_path / "sales_data_raw")
+    report = ingest.ingest_csv(spark, str(first), table, replace=True)
+    assert report["accepted"] and report["rows_loaded"] == 8
+    report = ingest.ingest_csv(spark, str(second), table)
+    assert report["accepted"] and report["rows_loaded"] == 4
+    # The same file again repeats stored keys: rejected, table unchanged.
+    report = ingest.ingest_csv(spark, str(second), table)
+    assert not report["accepted"] and report["stored_key_rows"] == 4
+    assert spark.read.parquet(table).count() == 12
+    # A header-only file leaves the table in place.
+    empty = tmp_path / "empty.csv"
+    empty.write_text(FIRST.splitlines()[0] + "\n")
+    report = ingest.ingest_csv(spark, str(empty), table, replace=True)
+    assert not report["accepted"]
+    assert spark.read.parquet(table).count() == 12
