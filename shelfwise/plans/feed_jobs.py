@@ -1,6 +1,6 @@
 """Jobs over the delivered feed lines: cleaning, profiling, key faults and audits.
 
-Reference SQL uses the same strict shapes as ``shelfwise.functions.parsing``:
+The SQL statements use the same strict shapes as ``shelfwise.functions.parsing``:
 the regular expression decides whether a text reads at all, the cast then
 gives its value.
 """

@@ -1,4 +1,4 @@
-"""Report jobs over the stored raw table, with reference SQL for each exact report."""
+"""Report jobs over the stored raw table, each exact report also stated as plain SQL."""
 
 from __future__ import annotations
 

@@ -36,7 +36,7 @@ def stream_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stream(spark, base_dir, ("late",)).late_report()
 
 
-# Reference SQL for the final state of each stream, over the input tables.
+# The final state of each stream stated as plain SQL over the input tables.
 def _arrivals_sql() -> str:
     from shelfwise.plans.feed_jobs import CLEAN_COLUMNS_SQL, _int_sql
     tie_break = ", ".join(f"{c} NULLS FIRST" for c in

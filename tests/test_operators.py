@@ -1,4 +1,4 @@
-"""Laws of the operators without reference SQL: dense keys at any size, sketches within
+"""Laws of the operators without a SQL statement: dense keys at any size, sketches within
 their error bounds, connected components, per-file samples, storage swaps and plans."""
 
 from __future__ import annotations
