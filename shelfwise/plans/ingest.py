@@ -14,11 +14,10 @@ be restarted without applying a run twice or exposing a partial batch.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,23 +191,73 @@ class IngestLog:
     def log_frame(self) -> DataFrame:
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.log_path)
 
+    def prepare(self, runs: DataFrame, feed: DataFrame) -> DataFrame:
+        """Per-request batch statistics and typed batches, for all requests in one pass.
+
+        Each request is joined to the distinct rows of its file (a file asked
+        for twice is read for both requests), cleaned, and its filter is
+        evaluated as one column expression over every possible column.  The
+        kept rows are written per request to ``prepared/batches`` (loading a
+        request later only records that folder), and one row per request
+        gives rows read and kept, unreadable and repeated keys, and how many
+        kept keys the base table already holds.  Stored in the state folder,
+        so a restart reuses it.
+        """
+        stats_path = f"{self.state_dir}/prepared/stats"
+        if storage.exists(self.spark, stats_path):
+            return self.spark.read.parquet(stats_path)
+        requests = runs.select("run_id", "file_name", "replace_table", "filter_column",
+                               "filter_value")
+        asked = {r["filter_column"].lower() for r in
+                 requests.select("filter_column").distinct().collect()
+                 if r["filter_column"]}
+        unknown = asked - set(schemas.SALE_COLUMNS)
+        if unknown:
+            raise ValueError(f"unknown filter column(s) {sorted(unknown)}")
+        rows = requests.join(feed.distinct(), "file_name")
+        clean = cleaning.clean_sales_rows(rows)
+        keyed = (clean.withColumn("_kept", _request_filter())
+                 .withColumn("_k", parsing.parse_long(schemas.KEY_COLUMN)))
+        kept_rows = keyed.where("_kept").select(
+            F.col("_k").alias("saleid"), *[F.col(f.name) for f in schemas.RAW_SCHEMA.fields[1:]],
+            "run_id")
+        storage.publish(kept_rows, f"{self.state_dir}/prepared/batches", partition_by=["run_id"])
+        per_key = keyed.groupBy("run_id", "_k").agg(
+            F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_kept"), True)).alias("_nk"))
+        base_keys = (self.spark.read.parquet(self.base_path).select(F.col("saleid").alias("_k"))
+                     .distinct().withColumn("_base", F.lit(True)))
+        flagged = per_key.join(base_keys, "_k", "left")
+        stats = flagged.groupBy("run_id").agg(
+            F.sum("_n").cast("bigint").alias("rows_read"),
+            F.sum("_nk").cast("bigint").alias("rows_kept"),
+            F.sum(F.when(F.col("_k").isNull(), F.col("_nk")).otherwise(0))
+            .cast("bigint").alias("bad_keys"),
+            F.sum(F.when(F.col("_k").isNotNull() & (F.col("_nk") > 1), F.col("_nk"))
+                  .otherwise(0)).cast("bigint").alias("repeated_key_rows"),
+            F.sum(F.when(F.col("_base") & (F.col("_nk") > 0), F.col("_nk")).otherwise(0))
+            .cast("bigint").alias("base_key_rows"))
+        storage.publish(stats, stats_path)
+        return self.spark.read.parquet(stats_path)
+
     def run(self, runs: DataFrame, feed: DataFrame, max_runs: int | None = None,
             before_commit: Callable[[int], None] | None = None) -> int:
         """Apply the unfinished runs in (requested_at, run_id) order; returns how many ran.
 
-        ``max_runs`` stops early (a planned stop); ``before_commit`` is called
-        with the run id after the batch is written and before the run is
-        recorded (an interruption there leaves the run unfinished).
+        Everything but the stored-key check of appending runs is prepared in
+        bulk.  That check depends on which earlier runs loaded, so it runs per
+        appending request, against the base table (prepared) and the batches
+        loaded since the last replacing run.  ``max_runs`` stops early (a
+        planned stop); ``before_commit`` is called with the run id before the
+        run is recorded (an interruption there leaves the run unfinished).
         """
         log = self.finished()
         done = {r["run_id"] for r in log}
         table_rows = log[-1]["table_rows"] if log else \
             self.spark.read.parquet(self.base_path).count()
         seq = log[-1]["seq"] + 1 if log else 0
-        # One row per request (the control table), tagged in Spark with whether
-        # its file was delivered; the feed's file list never reaches the driver.
-        delivered = feed.select("file_name").distinct().withColumn("_delivered", F.lit(True))
-        ordered = (runs.join(delivered, "file_name", "left")
+        stats = self.prepare(runs, feed)
+        ordered = (runs.select("run_id", "requested_at", "replace_table")
+                   .join(stats, "run_id", "left")
                    .orderBy("requested_at", "run_id").collect())
         applied = 0
         for run in ordered:
@@ -216,7 +265,7 @@ class IngestLog:
                 continue
             if max_runs is not None and applied >= max_runs:
                 break
-            entry = self._apply(run, feed, table_rows, log)
+            entry = self._decide(run, table_rows, log)
             if before_commit is not None:
                 before_commit(run["run_id"])
             entry["seq"] = seq
@@ -228,36 +277,67 @@ class IngestLog:
             applied += 1
         return applied
 
-    def _apply(self, run, feed: DataFrame, table_rows: int, log: list) -> dict:
-        entry = {"run_id": run["run_id"], "replace_table": bool(run["replace_table"]),
-                 "batch_path": None, "rows_read": 0, "rows_kept": 0}
-        if not run["_delivered"]:
-            return {**entry, "status": "missing_file", "table_rows": table_rows}
-        batch = feed.where(F.col("file_name") == F.lit(run["file_name"])).distinct()
-        clean = cleaning.clean_sales_rows(batch.select(*schemas.SALE_COLUMNS))
-        kept = cleaning.filter_equals(clean, run["filter_column"], run["filter_value"])
-        stored = None if run["replace_table"] else \
-            self.spark.read.schema(schemas.RAW_SCHEMA).parquet(*self.table_paths(log)) \
-                .select("saleid")
-        rows_read = batch.count()
-        report = key_report(kept, stored).first().asDict()
-        entry.update(rows_read=rows_read, rows_kept=report["rows_read"])
-        if report["rows_read"] == 0:
+    def _decide(self, run, table_rows: int, log: list) -> dict:
+        replace = bool(run["replace_table"])
+        entry = {"run_id": run["run_id"], "replace_table": replace, "batch_path": None,
+                 "rows_read": run["rows_read"] or 0, "rows_kept": run["rows_kept"] or 0}
+        if run["rows_read"] is None:
+            status = "missing_file"
+        elif not run["rows_kept"]:
             status = "empty"
-        elif report["bad_keys"]:
+        elif run["bad_keys"]:
             status = "bad_key"
-        elif report["repeated_key_rows"]:
+        elif run["repeated_key_rows"]:
             status = "repeated_key"
-        elif report["stored_key_rows"]:
+        elif not replace and self._holds_keys(run, log):
             status = "stored_key"
         else:
             status = "loaded"
         if status != "loaded":
             return {**entry, "status": status, "table_rows": table_rows}
-        path = f"{self.state_dir}/batches/run-{run['run_id']}-{uuid.uuid4().hex[:8]}"
-        storage.publish(to_raw(kept), path)
-        new_rows = report["rows_read"] if run["replace_table"] else table_rows + report["rows_read"]
-        return {**entry, "status": status, "table_rows": new_rows, "batch_path": path}
+        path = f"{self.state_dir}/prepared/batches/run_id={run['run_id']}"
+        kept = run["rows_kept"]
+        return {**entry, "status": status, "batch_path": path,
+                "table_rows": kept if replace else table_rows + kept}
+
+    def _holds_keys(self, run, log: list) -> bool:
+        """Whether the raw table before this run already holds one of its keys."""
+        paths = self.table_paths(log)
+        if paths[0] == self.base_path:
+            if run["base_key_rows"]:
+                return True
+            paths = paths[1:]
+        if not paths:
+            return False
+        mine = self.spark.read.parquet(
+            f"{self.state_dir}/prepared/batches/run_id={run['run_id']}").select("saleid")
+        loaded = self.spark.read.schema(schemas.RAW_SCHEMA).parquet(*paths).select("saleid")
+        return mine.join(loaded, "saleid", "left_semi").limit(1).count() > 0
+
+
+def _request_filter() -> Column:
+    """Whether a cleaned row passes its own request's filter (one expression for all).
+
+    No filter when the column or the value is missing or empty; otherwise the
+    value is read with the named column's cleaning rule and compared exactly.
+    """
+    name = F.lower(F.col("filter_column"))
+    value = F.col("filter_value")
+    test = F.lit(None).cast("boolean")
+    for c in schemas.SALE_COLUMNS:
+        if c in schemas.INTEGER_COLUMNS:
+            target = parsing.parse_long(value)
+        elif c == schemas.PRICE_COLUMN:
+            target = parsing.parse_decimal(value)
+        elif c == schemas.DATE_COLUMN:
+            target = parsing.parse_date(value)
+        else:
+            target = value
+        test = F.when(name == F.lit(c), F.coalesce(F.col(c) == target, F.lit(False))) \
+            .otherwise(test)
+    no_filter = (F.col("filter_column").isNull() | (F.col("filter_column") == "")
+                 | value.isNull() | (value == ""))
+    return F.when(no_filter, F.lit(True)).otherwise(F.coalesce(test, F.lit(False)))
 
 
 def merge_feed(clean_keyed: DataFrame, file_times: DataFrame, stored: DataFrame) -> DataFrame:
