@@ -20,59 +20,59 @@ DEC_RE = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 DATE_RE = "'[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}'"
 
 
-def _int_sql(c: str, dtype: str = "BIGINT") -> str:
+def int_sql(c: str, dtype: str = "BIGINT") -> str:
     return f"CASE WHEN regexp_full_match({c}, {INT_RE}) THEN TRY_CAST({c} AS {dtype}) END"
 
 
-def _dec_sql(c: str) -> str:
+def decimal_sql(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, {DEC_RE}) THEN TRY_CAST({c} AS DECIMAL(18,4)) END"
 
 
-def _date_sql(c: str) -> str:
+def date_sql(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, {DATE_RE}) THEN TRY_CAST({c} AS DATE) END"
 
 
-def _text_sql(c: str) -> str:
+def text_sql(c: str) -> str:
     return f"CASE WHEN {c} IS NULL OR {c} = '' THEN 'Unknown' ELSE {c} END"
 
 
-CLEAN_COLUMNS_SQL = f"""saleid, COALESCE({_int_sql('productid')}, 0) AS productid,
-       {_text_sql('productname')} AS productname, {_text_sql('brand')} AS brand,
-       {_text_sql('category')} AS category, COALESCE({_int_sql('retailerid')}, 0) AS retailerid,
-       {_text_sql('retailername')} AS retailername, {_text_sql('channel')} AS channel, location,
-       COALESCE({_int_sql('quantity')}, 0) AS quantity,
-       COALESCE({_dec_sql('price')}, 0) AS price,
-       COALESCE({_date_sql('date')}, DATE '1970-01-01') AS date"""
+CLEAN_COLUMNS_SQL = f"""saleid, COALESCE({int_sql('productid')}, 0) AS productid,
+       {text_sql('productname')} AS productname, {text_sql('brand')} AS brand,
+       {text_sql('category')} AS category, COALESCE({int_sql('retailerid')}, 0) AS retailerid,
+       {text_sql('retailername')} AS retailername, {text_sql('channel')} AS channel, location,
+       COALESCE({int_sql('quantity')}, 0) AS quantity,
+       COALESCE({decimal_sql('price')}, 0) AS price,
+       COALESCE({date_sql('date')}, DATE '1970-01-01') AS date"""
 CLEAN_CTE = f"clean AS (SELECT {CLEAN_COLUMNS_SQL}, file_name, line_no FROM sales_feed)"
-KEYED_CTE = f"keyed AS (SELECT {_int_sql('saleid')} AS sale_key, * FROM clean)"
+KEYED_CTE = f"keyed AS (SELECT {int_sql('saleid')} AS sale_key, * FROM clean)"
 SALE_COLS_SQL = ", ".join(schemas.SALE_COLUMNS)
 OTHER_COLS_SQL = ", ".join(feed_quality.OTHER_COLUMNS)
 
 CLEAN_SALES_ROWS_SQL = f"WITH {CLEAN_CTE}\nSELECT * FROM clean"
-CLEAN_SALES_ROWS_NARROW_SQL = f"""SELECT saleid, COALESCE({_int_sql('productid', 'TINYINT')}, 0)
+CLEAN_SALES_ROWS_NARROW_SQL = f"""SELECT saleid, COALESCE({int_sql('productid', 'TINYINT')}, 0)
          AS productid,
-       {_text_sql('productname')} AS productname, {_text_sql('brand')} AS brand,
-       {_text_sql('category')} AS category,
-       COALESCE({_int_sql('retailerid', 'TINYINT')}, 0) AS retailerid,
-       {_text_sql('retailername')} AS retailername, {_text_sql('channel')} AS channel, location,
-       COALESCE({_int_sql('quantity', 'TINYINT')}, 0) AS quantity,
-       COALESCE(CASE WHEN {_dec_sql('price')} IS NOT NULL
+       {text_sql('productname')} AS productname, {text_sql('brand')} AS brand,
+       {text_sql('category')} AS category,
+       COALESCE({int_sql('retailerid', 'TINYINT')}, 0) AS retailerid,
+       {text_sql('retailername')} AS retailername, {text_sql('channel')} AS channel, location,
+       COALESCE({int_sql('quantity', 'TINYINT')}, 0) AS quantity,
+       COALESCE(CASE WHEN {decimal_sql('price')} IS NOT NULL
                 THEN TRY_CAST(CAST(CAST(price AS FLOAT) AS VARCHAR) AS DECIMAL(18,4)) END, 0)
          AS price,
-       COALESCE({_date_sql('date')}, DATE '1970-01-01') AS date, file_name, line_no
+       COALESCE({date_sql('date')}, DATE '1970-01-01') AS date, file_name, line_no
 FROM sales_feed"""
-FILL_BLANK_TEXT_SQL = f"""SELECT saleid, productid, {_text_sql('productname')} AS productname,
-       {_text_sql('brand')} AS brand, {_text_sql('category')} AS category, retailerid,
-       {_text_sql('retailername')} AS retailername, {_text_sql('channel')} AS channel, location,
+FILL_BLANK_TEXT_SQL = f"""SELECT saleid, productid, {text_sql('productname')} AS productname,
+       {text_sql('brand')} AS brand, {text_sql('category')} AS category, retailerid,
+       {text_sql('retailername')} AS retailername, {text_sql('channel')} AS channel, location,
        quantity, price, date, file_name, line_no
 FROM sales_feed"""
-COERCE_INTEGERS_SQL = f"""SELECT file_name, line_no, COALESCE({_int_sql('productid')}, 0) AS productid,
-       COALESCE({_int_sql('retailerid')}, 0) AS retailerid,
-       COALESCE({_int_sql('quantity')}, 0) AS quantity
+COERCE_INTEGERS_SQL = f"""SELECT file_name, line_no, COALESCE({int_sql('productid')}, 0) AS productid,
+       COALESCE({int_sql('retailerid')}, 0) AS retailerid,
+       COALESCE({int_sql('quantity')}, 0) AS quantity
 FROM sales_feed"""
-COERCE_PRICES_SQL = (f"SELECT file_name, line_no, COALESCE({_dec_sql('price')}, 0) AS price "
+COERCE_PRICES_SQL = (f"SELECT file_name, line_no, COALESCE({decimal_sql('price')}, 0) AS price "
                      "FROM sales_feed")
-COERCE_DATES_SQL = (f"SELECT file_name, line_no, COALESCE({_date_sql('date')}, "
+COERCE_DATES_SQL = (f"SELECT file_name, line_no, COALESCE({date_sql('date')}, "
                     "DATE '1970-01-01') AS date FROM sales_feed")
 DUPLICATE_ROW_COUNT_SQL = f"""SELECT CAST(COALESCE(SUM(n), 0) AS BIGINT) AS duplicate_rows
 FROM (SELECT COUNT(*) AS n FROM sales_feed GROUP BY {SALE_COLS_SQL}) WHERE n > 1"""
@@ -97,8 +97,8 @@ FROM keyed k JOIN sales_stored s ON k.sale_key = s.saleid
 GROUP BY 1"""
 KEY_VIOLATIONS_SQL = f"""WITH k AS (
   SELECT CASE WHEN saleid IS NULL THEN 'null_key'
-              WHEN ({_int_sql('saleid')}) IS NULL THEN 'bad_key' END AS status,
-         {_int_sql('saleid')} AS sale_key
+              WHEN ({int_sql('saleid')}) IS NULL THEN 'bad_key' END AS status,
+         {int_sql('saleid')} AS sale_key
   FROM sales_feed),
 g AS (SELECT sale_key, COUNT(*) AS rows FROM k WHERE status IS NULL GROUP BY 1)
 SELECT status AS violation, CAST(NULL AS BIGINT) AS sale_key, COUNT(*) AS rows
@@ -108,20 +108,20 @@ UNION ALL SELECT 'stored', sale_key, rows FROM g
           WHERE sale_key IN (SELECT saleid FROM sales_stored)"""
 _FLAG_SQL = {
     **{c: f"({c} IS NULL OR {c} = '')" for c in schemas.TEXT_COLUMNS},
-    **{c: f"({_int_sql(c)}) IS NULL" for c in schemas.INTEGER_COLUMNS},
-    "price": f"({_dec_sql('price')}) IS NULL",
-    "date": f"({_date_sql('date')}) IS NULL",
+    **{c: f"({int_sql(c)}) IS NULL" for c in schemas.INTEGER_COLUMNS},
+    "price": f"({decimal_sql('price')}) IS NULL",
+    "date": f"({date_sql('date')}) IS NULL",
 }
 CLEANING_FAULT_REPORT_SQL = " UNION ALL ".join(
     f"SELECT file_name, '{c}' AS \"column\", COUNT(*) AS defaulted FROM sales_feed "
     f"WHERE {flag} GROUP BY file_name" for c, flag in _FLAG_SQL.items())
 _REASON_SQL = {
-    "bad_date": f"({_date_sql('date')}) IS NULL",
-    "bad_key": f"({_int_sql('saleid')}) IS NULL",
-    "bad_price": f"({_dec_sql('price')}) IS NULL",
-    "bad_product": f"({_int_sql('productid')}) IS NULL",
-    "bad_quantity": f"({_int_sql('quantity')}) IS NULL",
-    "bad_retailer": f"({_int_sql('retailerid')}) IS NULL",
+    "bad_date": f"({date_sql('date')}) IS NULL",
+    "bad_key": f"({int_sql('saleid')}) IS NULL",
+    "bad_price": f"({decimal_sql('price')}) IS NULL",
+    "bad_product": f"({int_sql('productid')}) IS NULL",
+    "bad_quantity": f"({int_sql('quantity')}) IS NULL",
+    "bad_retailer": f"({int_sql('retailerid')}) IS NULL",
 }
 QUARANTINE_FAULTY_ROWS_SQL = f"""WITH r AS (
   SELECT file_name, line_no, saleid,
@@ -130,7 +130,7 @@ QUARANTINE_FAULTY_ROWS_SQL = f"""WITH r AS (
   FROM sales_feed)
 SELECT file_name, line_no, saleid, reasons, len(reasons) > 0 AS quarantined FROM r"""
 FEED_FILE_AUDIT_SQL = f"""WITH c AS (
-  SELECT file_name, line_no, COALESCE({_date_sql('date')}, DATE '1970-01-01') AS d,
+  SELECT file_name, line_no, COALESCE({date_sql('date')}, DATE '1970-01-01') AS d,
          CAST(strptime(regexp_extract(file_name, 'sales_([0-9]{{8}})', 1), '%Y%m%d') AS DATE)
            AS file_day
   FROM sales_feed),

@@ -18,12 +18,12 @@ from shelfwise.plans.feed_jobs import (
     FILTER_COLUMN,
     FILTER_VALUE,
     SALE_COLS_SQL,
-    _int_sql,
+    int_sql,
 )
 from shelfwise.session import new_work_dir
 from shelfwise.sources import csv_files, storage, tables
 
-_KEY = _int_sql("saleid")
+_KEY = int_sql("saleid")
 INGEST_REPLACE_RAW_SQL = f"""WITH d AS (
   SELECT COUNT(*) AS n, BOOL_OR({' OR '.join(f'{c} IS NULL' for c in schemas.SALE_COLUMNS)})
          AS has_null

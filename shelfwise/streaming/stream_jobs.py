@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.plans.feed_jobs import CLEAN_COLUMNS_SQL, int_sql
 from shelfwise.session import new_work_dir
 from shelfwise.sources import tables
 from shelfwise.streaming.feed_stream import FeedStream, run_feed_stream
@@ -38,7 +39,6 @@ def stream_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # The final state of each stream stated as plain SQL over the input tables.
 def _arrivals_sql() -> str:
-    from shelfwise.plans.feed_jobs import CLEAN_COLUMNS_SQL, _int_sql
     tie_break = ", ".join(f"{c} NULLS FIRST" for c in
                           ["saleid", "productid", "productname", "brand", "category",
                            "retailerid", "retailername", "channel", "location", "quantity",
@@ -48,7 +48,7 @@ def _arrivals_sql() -> str:
   WHERE file_name IN (SELECT file_name FROM sales_feed) GROUP BY 1),
 seq AS (SELECT file_name, arrival, row_number() OVER (ORDER BY arrival, file_name) AS s FROM arr),
 clean AS (SELECT {CLEAN_COLUMNS_SQL}, file_name, line_no FROM sales_feed),
-arrived AS (SELECT c.*, q.s, q.arrival, {_int_sql('c.saleid')} AS sale_key
+arrived AS (SELECT c.*, q.s, q.arrival, {int_sql('c.saleid')} AS sale_key
             FROM clean c JOIN seq q USING (file_name)),
 keyed AS (SELECT * FROM arrived WHERE sale_key IS NOT NULL),
 firsts AS (SELECT * FROM keyed QUALIFY row_number() OVER (
