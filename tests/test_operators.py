@@ -3,16 +3,19 @@ their error bounds, connected components, per-file samples, storage swaps and pl
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import duck
+from shelfwise import schemas
 from shelfwise.operators import feed_quality, keys
-from shelfwise.plans import analytics, feed_jobs, report_jobs, warehouse_jobs
+from shelfwise.plans import analytics, feed_jobs, models, report_jobs, warehouse_jobs
 from shelfwise.session import new_work_dir
 from shelfwise.sources import storage, tables
 from shelfwise.streaming import feed_stream
@@ -217,3 +220,37 @@ def test_scan_prunes_columns(spark, small_dir):
     text = plan_text(report_jobs.first_sale_per_product(spark, small_dir))
     read_schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "productname" not in read_schema and "date" in read_schema
+
+
+@pytest.mark.parametrize("job", [report_jobs.top_products_per_month,
+                                 report_jobs.retailer_running_revenue,
+                                 report_jobs.month_over_month_growth,
+                                 warehouse_jobs.monthly_sales_plan,
+                                 feed_jobs.audit_sample_per_file])
+def test_no_single_task_exchange(spark, small_dir, job):
+    """Windows and rankings are partitioned: no step gathers all rows into one task."""
+    assert "SinglePartition" not in plan_text(job(spark, small_dir))
+
+
+def test_monthly_table_sums_before_joining(spark, small_dir):
+    text = plan_text(warehouse_jobs.monthly_sales_plan(spark, small_dir))
+    first_join = min(i for i in (text.find("BroadcastHashJoin"), text.find("SortMergeJoin"))
+                     if i >= 0)
+    assert text.find("partial_sum(quantity") > first_join  # the pre-sum lies below the join
+
+
+def test_monthly_table_with_one_hot_retailer(spark):
+    """One retailer carries a third of the sales (made-up rows); the sums stay exact."""
+    rows = []
+    for i in range(3000):
+        retailer = 7 if i % 3 == 0 else 100 + i % 50
+        rows.append((i, i % 40, f"P{i % 40}", "B", "C", retailer, f"R{retailer}", "Online",
+                     "None", 1 + i % 4, Decimal("2.5000"), dt.date(2024, 1 + i % 12, 1)))
+    raw = spark.createDataFrame(rows, schemas.RAW_SCHEMA)
+    gold = models.build_all(raw, key_is_unique=True)["year_month_product_sales"]
+    hot = gold.where("retailer_name = 'R7'").agg(F.sum("total_quantity"), F.sum("total_revenue"))
+    qty, revenue = hot.first()
+    expected_qty = sum(1 + i % 4 for i in range(0, 3000, 3))
+    assert qty == expected_qty
+    assert revenue == Decimal("2.5") * expected_qty
+    assert gold.agg(F.sum("total_quantity")).first()[0] == sum(1 + i % 4 for i in range(3000))
