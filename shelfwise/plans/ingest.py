@@ -14,6 +14,7 @@ be restarted without applying a run twice or exposing a partial batch.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -197,13 +198,15 @@ class IngestLog:
         Each request is joined to the distinct rows of its file (a file asked
         for twice is read for both requests), cleaned, and its filter is
         evaluated as one column expression over every possible column.  The
-        kept rows are written per request to ``prepared/batches`` (loading a
-        request later only records that folder), and one row per request
-        gives rows read and kept, unreadable and repeated keys, and how many
-        kept keys the base table already holds.  Stored in the state folder,
-        so a restart reuses it.
+        kept rows are written per request to ``batches`` (loading a request
+        later only records that folder), and one row per request gives rows
+        read and kept, unreadable and repeated keys, and how many kept keys the
+        base table already holds.  Stored in the state folder under a
+        fingerprint of the request list, so a restart with the same requests
+        reuses it and a longer list is prepared afresh.
         """
-        stats_path = f"{self.state_dir}/prepared/stats"
+        prepared = self._prepared_dir(runs)
+        stats_path = f"{prepared}/stats"
         if storage.exists(self.spark, stats_path):
             return self.spark.read.parquet(stats_path)
         requests = runs.select("run_id", "file_name", "replace_table", "filter_column",
@@ -221,7 +224,7 @@ class IngestLog:
         kept_rows = keyed.where("_kept").select(
             F.col("_k").alias("saleid"), *[F.col(f.name) for f in schemas.RAW_SCHEMA.fields[1:]],
             "run_id")
-        storage.publish(kept_rows, f"{self.state_dir}/prepared/batches", partition_by=["run_id"])
+        storage.publish(kept_rows, f"{prepared}/batches", partition_by=["run_id"])
         per_key = keyed.groupBy("run_id", "_k").agg(
             F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_kept"), True)).alias("_nk"))
         base_keys = (self.spark.read.parquet(self.base_path).select(F.col("saleid").alias("_k"))
@@ -239,6 +242,12 @@ class IngestLog:
         storage.publish(stats, stats_path)
         return self.spark.read.parquet(stats_path)
 
+    def _prepared_dir(self, runs: DataFrame) -> str:
+        listed = sorted((r["run_id"], r["file_name"]) for r in
+                        runs.select("run_id", "file_name").collect())
+        digest = hashlib.sha256(repr(listed).encode()).hexdigest()[:16]
+        return f"{self.state_dir}/prepared/{digest}"
+
     def run(self, runs: DataFrame, feed: DataFrame, max_runs: int | None = None,
             before_commit: Callable[[int], None] | None = None) -> int:
         """Apply the unfinished runs in (requested_at, run_id) order; returns how many ran.
@@ -256,6 +265,7 @@ class IngestLog:
             self.spark.read.parquet(self.base_path).count()
         seq = log[-1]["seq"] + 1 if log else 0
         stats = self.prepare(runs, feed)
+        batches = f"{self._prepared_dir(runs)}/batches"
         ordered = (runs.select("run_id", "requested_at", "replace_table")
                    .join(stats, "run_id", "left")
                    .orderBy("requested_at", "run_id").collect())
@@ -265,7 +275,7 @@ class IngestLog:
                 continue
             if max_runs is not None and applied >= max_runs:
                 break
-            entry = self._decide(run, table_rows, log)
+            entry = self._decide(run, table_rows, log, batches)
             if before_commit is not None:
                 before_commit(run["run_id"])
             entry["seq"] = seq
@@ -277,7 +287,7 @@ class IngestLog:
             applied += 1
         return applied
 
-    def _decide(self, run, table_rows: int, log: list) -> dict:
+    def _decide(self, run, table_rows: int, log: list, batches: str) -> dict:
         replace = bool(run["replace_table"])
         entry = {"run_id": run["run_id"], "replace_table": replace, "batch_path": None,
                  "rows_read": run["rows_read"] or 0, "rows_kept": run["rows_kept"] or 0}
@@ -289,18 +299,18 @@ class IngestLog:
             status = "bad_key"
         elif run["repeated_key_rows"]:
             status = "repeated_key"
-        elif not replace and self._holds_keys(run, log):
+        elif not replace and self._holds_keys(run, log, batches):
             status = "stored_key"
         else:
             status = "loaded"
         if status != "loaded":
             return {**entry, "status": status, "table_rows": table_rows}
-        path = f"{self.state_dir}/prepared/batches/run_id={run['run_id']}"
+        path = f"{batches}/run_id={run['run_id']}"
         kept = run["rows_kept"]
         return {**entry, "status": status, "batch_path": path,
                 "table_rows": kept if replace else table_rows + kept}
 
-    def _holds_keys(self, run, log: list) -> bool:
+    def _holds_keys(self, run, log: list, batches: str) -> bool:
         """Whether the raw table before this run already holds one of its keys."""
         paths = self.table_paths(log)
         if paths[0] == self.base_path:
@@ -309,8 +319,7 @@ class IngestLog:
             paths = paths[1:]
         if not paths:
             return False
-        mine = self.spark.read.parquet(
-            f"{self.state_dir}/prepared/batches/run_id={run['run_id']}").select("saleid")
+        mine = self.spark.read.parquet(f"{batches}/run_id={run['run_id']}").select("saleid")
         loaded = self.spark.read.schema(schemas.RAW_SCHEMA).parquet(*paths).select("saleid")
         return mine.join(loaded, "saleid", "left_semi").limit(1).count() > 0
 

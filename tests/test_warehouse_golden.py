@@ -149,3 +149,23 @@ def test_ingest_csv_replace_then_append(spark, tmp_path):
     report = ingest.ingest_csv(spark, str(empty), table, replace=True)
     assert not report["accepted"]
     assert spark.read.parquet(table).count() == 12
+
+
+def test_scheduled_run_builds_after_an_accepted_ingest(spark, tmp_path, small_dir):
+    """A clean feed (the made-up first batch) is loaded, then the warehouse is built."""
+    from shelfwise.plans import build_jobs
+
+    lines = FIRST.strip().splitlines()[1:]
+    feed = [tuple(line.split(",")) + ("incoming/sales_20240301_a.csv", i + 2)
+            for i, line in enumerate(lines)]
+    feed_df = spark.createDataFrame([tuple(None if v == "" else v for v in row[:12]) + row[12:]
+                                     for row in feed], schemas.FEED_SCHEMA)
+    base = tmp_path / "tables"
+    feed_df.write.parquet(str(base / "sales_feed.parquet"))
+    for name in ("sales_stored", "check_rules"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(
+            str(base / f"{name}.parquet"))
+    report = {r["rule_id"]: r for r in build_jobs.ingest_then_build(spark, str(base)).collect()}
+    assert len(report) == 37
+    # The batch is clean, so every table is built and every check passes.
+    assert {r["status"] for r in report.values()} == {"pass"}
