@@ -145,6 +145,89 @@ FROM gold_inc a FULL JOIN gold3 b
 WHERE a.year IS NULL OR b.year IS NULL OR a.total_quantity <> b.total_quantity
    OR a.total_revenue <> b.total_revenue"""
 
+# Every model as (model, row, column, value as text): declared rules then
+# read their column, and a conditional rule the same row's other column.
+_MODEL_CTES = {"sales_data_raw": "sales_stored", "stg_sales_data": "stg",
+               "dim_brands": "brands", "dim_categories": "categories",
+               "dim_products": "products", "dim_retailers": "retailers",
+               "fact_sales": "fact", "year_month_product_sales": "gold"}
+_MODEL_COLUMNS = {
+    "sales_data_raw": schemas.SALE_COLUMNS,
+    "stg_sales_data": schemas.STAGING_COLUMNS,
+    "dim_brands": ["brand_id", "brand_name", "start_date", "end_date", "is_current"],
+    "dim_categories": ["category_id", "category_name", "start_date", "end_date", "is_current"],
+    "dim_products": ["product_id", "product_name", "category_id", "brand_id", "category_name",
+                     "start_date", "end_date", "is_current"],
+    "dim_retailers": ["retailer_id", "retailer_name", "channel", "location", "end_date",
+                      "is_current"],
+    "fact_sales": schemas.FACT_COLUMNS,
+    "year_month_product_sales": schemas.GOLD_COLUMNS,
+}
+_CELLS = "\nUNION ALL\n".join(
+    f"SELECT '{model}' AS model, rid, name AS col, value AS val FROM "
+    f"(SELECT row_number() OVER () AS rid, CAST(COLUMNS(*) AS VARCHAR) FROM {cte}) "
+    f"UNPIVOT INCLUDE NULLS (value FOR name IN ({', '.join(_MODEL_COLUMNS[model])}))"
+    for model, cte in _MODEL_CTES.items())
+CHECK_SUITE_SQL = f"""WITH {WAREHOUSE_CTES},
+cells AS ({_CELLS}),
+uniq AS (SELECT model, col, COUNT(*) AS failures FROM (
+           SELECT model, col, val FROM cells WHERE val IS NOT NULL
+           GROUP BY model, col, val HAVING COUNT(*) > 1) GROUP BY model, col),
+nulls AS (SELECT model, col, COUNT(*) AS failures FROM cells WHERE val IS NULL
+          GROUP BY model, col),
+failures AS (
+  SELECT r.rule_id,
+         CASE r.check_name
+           WHEN 'unique' THEN COALESCE((SELECT failures FROM uniq u
+                                        WHERE u.model = r.model_name AND u.col = r.column_name), 0)
+           WHEN 'not_null' THEN COALESCE((SELECT failures FROM nulls n
+                                          WHERE n.model = r.model_name
+                                            AND n.col = r.column_name), 0)
+           WHEN 'not_null_where' THEN (
+             SELECT COUNT(*) FROM cells c JOIN cells w
+               ON w.model = c.model AND w.rid = c.rid
+             WHERE c.model = r.model_name AND c.col = r.column_name AND c.val IS NULL
+               AND w.col = r.when_column AND w.val = r.when_value)
+           WHEN 'allowed_values' THEN (
+             SELECT COUNT(*) FROM (SELECT DISTINCT val FROM cells c
+                                   WHERE c.model = r.model_name AND c.col = r.column_name)
+             WHERE val IS NULL OR NOT list_contains(r.allowed_values, val))
+         END AS failures
+  FROM check_rules r)
+SELECT r.rule_id, r.model_name, r.column_name, r.check_name,
+       CAST(f.failures AS BIGINT) AS failures, f.failures = 0 AS passed
+FROM check_rules r JOIN failures f USING (rule_id)"""
+
+# The gated build: a model is skipped when a table it is built from failed a
+# check or was skipped itself; skipped models report no failures.
+BUILD_WAREHOUSE_FULL_SQL = f"""WITH suite AS ({CHECK_SUITE_SQL}),
+f AS (SELECT
+  COALESCE(BOOL_OR(failures > 0) FILTER (WHERE model_name = 'sales_data_raw'), FALSE) AS raw,
+  COALESCE(BOOL_OR(failures > 0) FILTER (WHERE model_name = 'stg_sales_data'), FALSE) AS stg,
+  COALESCE(BOOL_OR(failures > 0) FILTER (WHERE model_name = 'dim_brands'), FALSE) AS brands,
+  COALESCE(BOOL_OR(failures > 0) FILTER (WHERE model_name = 'dim_categories'), FALSE) AS cats,
+  COALESCE(BOOL_OR(failures > 0) FILTER (WHERE model_name = 'dim_retailers'), FALSE) AS rets,
+  COALESCE(BOOL_OR(failures > 0) FILTER (WHERE model_name = 'fact_sales'), FALSE) AS fact,
+  COALESCE(BOOL_OR(failures > 0) FILTER (WHERE model_name = 'dim_products'), FALSE) AS prods
+  FROM suite),
+s1 AS (SELECT *, raw AS skip_stg FROM f),
+s2 AS (SELECT *, skip_stg OR stg AS skip_level2 FROM s1),
+s3 AS (SELECT *, skip_level2 OR brands OR cats AS skip_prods FROM s2),
+s4 AS (SELECT *, skip_level2 OR fact OR rets OR skip_prods OR prods AS skip_gold FROM s3),
+skipped AS (
+  SELECT 'stg_sales_data' AS model_name, skip_stg AS skip FROM s4
+  UNION ALL SELECT 'dim_brands', skip_level2 FROM s4
+  UNION ALL SELECT 'dim_categories', skip_level2 FROM s4
+  UNION ALL SELECT 'dim_retailers', skip_level2 FROM s4
+  UNION ALL SELECT 'fact_sales', skip_level2 FROM s4
+  UNION ALL SELECT 'dim_products', skip_prods FROM s4
+  UNION ALL SELECT 'year_month_product_sales', skip_gold FROM s4)
+SELECT u.rule_id, u.model_name, u.column_name, u.check_name,
+       CASE WHEN COALESCE(k.skip, FALSE) THEN NULL ELSE u.failures END AS failures,
+       CASE WHEN COALESCE(k.skip, FALSE) THEN 'skip'
+            WHEN u.failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM suite u LEFT JOIN skipped k USING (model_name)"""
+
 
 def default_cut(stored: DataFrame) -> int:
     """Nine tenths of the way through the stored sale id range (one-row aggregate)."""
