@@ -19,6 +19,7 @@ from shelfwise.functions import month_start
 from shelfwise.operators import checks, dimensional, incremental, keys
 from shelfwise.plans import build, ingest, models
 from shelfwise.plans.build import Warehouse
+from shelfwise.plans.feed_jobs import CLEAN_COLUMNS_SQL, int_sql
 from shelfwise.plans.warehouse_jobs import RAW_KEY_UNIQUE, WAREHOUSE_CTES
 from shelfwise.session import new_work_dir
 from shelfwise.sources import storage, tables
@@ -228,6 +229,18 @@ SELECT u.rule_id, u.model_name, u.column_name, u.check_name,
             WHEN u.failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM suite u LEFT JOIN skipped k USING (model_name)"""
 
+# The scheduled run: the raw table becomes the cleaned feed when the feed's
+# keys are all readable and distinct, and the gated build runs on it.
+_NEW_RAW = (f"SELECT {int_sql('saleid')} AS saleid, * EXCLUDE (saleid) FROM "
+            f"(SELECT {CLEAN_COLUMNS_SQL} FROM sales_feed)")
+_ACCEPTED = f"""(SELECT COUNT(*) > 0 AND COUNT(*) FILTER (WHERE k IS NULL) = 0
+        AND COUNT(*) = COUNT(DISTINCT k)
+ FROM (SELECT {int_sql('saleid')} AS k FROM sales_feed))"""
+INGEST_THEN_BUILD_SQL = (
+    "SELECT * FROM ("
+    + BUILD_WAREHOUSE_FULL_SQL.replace("FROM sales_stored)", f"FROM ({_NEW_RAW}) AS new_raw)")
+    + f") WHERE {_ACCEPTED}")
+
 
 def default_cut(stored: DataFrame) -> int:
     """Nine tenths of the way through the stored sale id range (one-row aggregate)."""

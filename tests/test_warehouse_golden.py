@@ -10,6 +10,8 @@ from decimal import Decimal
 
 import pytest
 
+from conftest import as_bag, sql_rows
+
 from shelfwise import schemas
 from shelfwise.operators import checks, cleaning
 from shelfwise.plans import build, ingest, models
@@ -165,7 +167,11 @@ def test_scheduled_run_builds_after_an_accepted_ingest(spark, tmp_path, small_di
     for name in ("sales_stored", "check_rules"):
         spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(
             str(base / f"{name}.parquet"))
-    report = {r["rule_id"]: r for r in build_jobs.ingest_then_build(spark, str(base)).collect()}
+    result = build_jobs.ingest_then_build(spark, str(base))
+    report = {r["rule_id"]: r for r in result.collect()}
     assert len(report) == 37
+    cols, expected = sql_rows(str(base), build_jobs.INGEST_THEN_BUILD_SQL)
+    assert result.columns == cols
+    assert as_bag(result.collect()) == as_bag(expected)
     # The batch is clean, so every table is built and every check passes.
     assert {r["status"] for r in report.values()} == {"pass"}
