@@ -118,6 +118,8 @@ def test_identity_groups_match_union_find(spark, table_dir):
         "SELECT DISTINCT productid, productname FROM sales_stored WHERE productid <> 0 "
         "AND productname IS NOT NULL AND productname <> 'Unknown'").fetchall()
     assert got == union_find_groups(pairs)
+    closure = duck(table_dir).execute(analytics.PRODUCT_IDENTITY_GROUPS_SQL).fetchall()
+    assert got == {p: (g, n) for p, g, n in closure}
 
 
 def test_sample_per_file_laws(spark, table_dir):
