@@ -33,7 +33,12 @@ def dense_keys(values: DataFrame, order_by: str, key: str, offset: int | Column
     ``values`` must already be distinct on ``order_by``.  ``offset`` is added to
     every key (use the largest existing key to continue a sequence).  Returns
     ``values`` with a bigint ``key`` column.
+
+    The values are checkpointed first (to ``spark.checkpoint.dir``): the plan
+    that produced them (often a distinct over a large table) runs once, and
+    the count, the sample and the numbering all read the small result.
     """
+    values = values.checkpoint()
     n = values.count()
     offset_col = offset if isinstance(offset, Column) else F.lit(offset)
     if n <= single_task_limit:
