@@ -1,11 +1,16 @@
-"""Connected components of a bipartite id-name graph, as iterated DataFrame joins.
-
-Min-label propagation: every id starts labelled with itself; each round a
-name takes the smallest label of its ids and every id the smallest label of
-its names.  Rounds stop when no label changes, so the number of rounds is the
-graph's diameter.  Both steps are grouped minimums (combined map-side), so a
-name shared by very many ids does not skew a task.  Labels are checkpointed
-every few rounds to keep the plan short and recovery cheap.
+"""Connected components of very large graphs, as iterated DataFrame joins.
+
+Two alternating star steps (Kiveris et al., "Connected Components in MapReduce
+and Beyond"): the large-star step links every larger neighbour of a node to the
+node's smallest neighbour, the small-star step does so with the smaller ones.
+Distances to the smallest node of a component halve about every round, so a
+chain of thousands of nodes takes a dozen rounds.  Rounds go on until no link
+changes; there is no limit on their number.
+
+Every step is a grouped minimum (combined before the shuffle) and a join back
+on the node, which adaptive execution splits where one node has very many
+links.  Links are checkpointed to ``spark.checkpoint.dir`` each round, so a
+lost executor never costs more than one round.
 """
 
 from __future__ import annotations
@@ -13,31 +18,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
-MAX_ROUNDS = 1000
 
+def _state(links: DataFrame) -> tuple:
+    """The number of links and a checksum over them: equal when no link changed."""
+    row = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")),
+                    F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
+    return tuple(row)
 
-def connected_components(edges: DataFrame, node: str, other: str,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component) where component is the smallest node id linked to it.
 
-    ``edges`` holds (node, other) pairs; ``other`` values only link nodes.
+def _downwards(links: DataFrame) -> DataFrame:
+    """Each link once, from its larger node ``u`` to its smaller node ``v``."""
+    return links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")) \
+        .where(F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")) \
+        .select("u", F.least("u", "m").alias("m"))
+    return both.where(F.col("v") > F.col("u")).join(least, "u") \
+        .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    others = links.join(least, "u").where(F.col("v") != F.col("m")) \
+        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return others.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node with a link; component is its smallest node.
+
+    ``links`` holds pairs of nodes of one orderable type; repeated pairs, pairs
+    in both directions, a node linked to itself and NULLs are allowed (the last
+    two link nothing).  Nodes without a link to another node are left out.
     """
-    e = edges.select(F.col(node).alias("n"), F.col(other).alias("o")).distinct().persist()
-    labels = e.select("n").distinct().withColumn("label", F.col("n"))
-    for round_no in range(1, max_rounds + 1):
-        other_min = e.join(labels, "n").groupBy("o").agg(F.min("label").alias("label"))
-        node_min = (e.join(other_min, "o").groupBy("n").agg(F.min("label").alias("new")))
-        updated = (labels.join(node_min, "n", "left")
-                   .select("n", F.least("label", F.coalesce("new", "label")).alias("label")))
-        # A reliable checkpoint (to spark.checkpoint.dir) every few rounds bounds
-        # the lineage a lost executor has to recompute.
-        updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "n") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = updated
-        if not changed:
+    current = _downwards(links.select(F.col(a).alias("u"), F.col(b).alias("v"))
+                         .where(F.col("u").isNotNull() & F.col("v").isNotNull())).checkpoint()
+    state = _state(current)
+    while state[0]:
+        current = _small_star(_large_star(current)).checkpoint()
+        previous, state = state, _state(current)
+        if state == previous:
             break
-    e.unpersist()
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    tops = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return current.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(tops)
+
+
+def connected_components(edges: DataFrame, node: str, other: str) -> DataFrame:
+    """(node, component) where component is the smallest node id linked to it.
+
+    ``edges`` holds (node, other) pairs; ``other`` values only link nodes.  The
+    nodes of one ``other`` value are linked through the smallest of them, so a
+    value shared by many nodes never makes pairs.
+    """
+    pairs = edges.select(F.col(node).alias("n"), F.col(other).alias("o")) \
+        .where(F.col("n").isNotNull()).distinct()
+    hubs = pairs.where(F.col("o").isNotNull()).groupBy("o").agg(F.min("n").alias("hub"))
+    found = linked_components(pairs.join(hubs, "o"), "n", "hub")
+    return pairs.select("n").distinct() \
+        .join(found, F.col("n") == F.col("node"), "left") \
+        .select(F.col("n").alias(node), F.coalesce("component", "n").alias("component"))

@@ -8,10 +8,15 @@ executor never loses a published table.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+PACKAGE = os.path.dirname(os.path.abspath(__file__))
+
 # Settings every shelfwise job relies on.  AQE re-plans joins from runtime
 # sizes (small dimensions become broadcast joins only when they really are
 # small) and splits skewed partitions, which matters because one retailer
@@ -86,3 +91,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/shelfwise/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python processes.
+
+    Spark serves the archive to every executor, also to those that join later.
+    It is sent once per application.
+    """
+    name = f"shelfwise-{spark.sparkContext.applicationId}.zip"
+    if any(path.endswith(name) for path in spark.sparkContext.listFiles):
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="shelfwise-"), name)
+    with zipfile.ZipFile(archive, "w") as out:
+        for folder, _, files in os.walk(PACKAGE):
+            for file in files:
+                if file.endswith(".py"):
+                    path = os.path.join(folder, file)
+                    out.write(path, os.path.relpath(path, os.path.dirname(PACKAGE)))
+    spark.sparkContext.addPyFile(archive)
