@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (byte_bpe, divergence, licenses, mixing, quality, secret_tags, simhash,
-                           topk_search)
+                           suffix_dedup, topk_search)
 from shelfwise.sources.tables import read_table
 
 # One in so many vectors is a query of the vector search.
@@ -112,3 +112,10 @@ def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the long passages that stand elsewhere too."""
+    kept = suffix_dedup.remove_repeats(read_table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
