@@ -132,7 +132,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
     found = texts.select("row", "text").mapInArrow(
         to_units, "row long, first int, last int, sampled long, whole long")
     alike, same = Window.partitionBy("sampled"), Window.partitionBy("sampled", "whole")
-    shared = found.withColumn("times", F.count(F.lit(1)).over(same)) \
+    # Dealt by the sampled bytes once, which serves both windows.
+    shared = found.repartition("sampled").withColumn("times", F.count(F.lit(1)).over(same)) \
         .withColumn("one", F.row_number().over(same.orderBy("row", "first")) == 1) \
         .withColumn("all", F.count(F.lit(1)).over(alike)) \
         .withColumn("fewest", F.min("times").over(alike)) \
