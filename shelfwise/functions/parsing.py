@@ -15,10 +15,10 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shapes accepted by the feed parsers.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# Shapes accepted by the feed parsers.  \z is the very end: $ also matches before a last line end.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 DATE_FORMAT = "yyyy-M-d"
 
 DEFAULT_DATE = _dt.date(1970, 1, 1)
@@ -49,8 +49,13 @@ def parse_float32_decimal(c: str | Column, dtype: str = "decimal(18,4)") -> Colu
     """
     c = _col(c)
     as_float = c.try_cast("float")
+    # Nine significant digits always read back as the same float; fewer do for most.
+    spellings = [F.format_string(f"%.{digits - 1}e", as_float.cast("double"))
+                 for digits in range(6, 10)]
+    shortest = F.coalesce(*[F.when(text.try_cast("float") == as_float, text)
+                            for text in spellings])
     return F.when(c.rlike(DECIMAL_PATTERN) & parse_decimal(c, dtype).isNotNull(),
-                  as_float.cast("string").try_cast(dtype))
+                  shortest.try_cast(dtype))
 
 
 def parse_date(c: str | Column, fmt: str = DATE_FORMAT) -> Column:

@@ -92,7 +92,7 @@ def feed_file_audit(feed: DataFrame) -> DataFrame:
     """Per delivered file: lines, repeats, covered days and lines arriving late."""
     clean_date = cleaning.coerce_date(feed.select("file_name", "line_no", "date"))
     real = F.col("date") != F.lit(DEFAULT_DATE)
-    file_day = F.to_date(F.regexp_extract("file_name", r"sales_([0-9]{8})", 1), "yyyyMMdd")
+    file_day = F.try_to_date(F.regexp_extract("file_name", r"sales_([0-9]{8})", 1), "yyyyMMdd")
     rows = clean_date.withColumn("_day", file_day)
     late = real & (F.datediff(F.col("_day"), F.col("date")) > 31)
     per_line = rows.groupBy("file_name", "line_no").agg(

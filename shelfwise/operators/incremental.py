@@ -84,7 +84,7 @@ def upsert_partitioned(spark: SparkSession, path: str, delta: DataFrame, key: st
     and swapped in; a touched partition left without rows disappears.
     Returns the touched partition values.
     """
-    stored = spark.read.parquet(path)
+    stored = storage.read_parquet(spark, path)
     delta_p = delta.withColumns(partition_exprs)
     delta_keys = delta.select(key).distinct()
     old_parts = stored.join(delta_keys, key, "left_semi").select(*partition_cols)

@@ -1,11 +1,9 @@
 """Surrogate keys and key constraints.
 
 ``dense_keys`` numbers distinct values 1..n in a total order.  Spark's plain
-``row_number().over(Window.orderBy(...))`` moves every row into one task, so
-it is used only below a checked size.  Above it, the values are cut into
-ranges by boundaries taken from a deterministic hash sample; each range is
-numbered in its own task and shifted by the sizes of the ranges before it
-(one small row per range).  The result is exact whatever the sample.
+``row_number().over(Window.orderBy(...))`` moves every row into one task, so the
+values are dealt into ranges first; each range is numbered in its own task and
+shifted by the sizes of the ranges before it.
 """
 
 from __future__ import annotations
@@ -15,59 +13,30 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import parsing
 
-# Distinct values numbered in one task at most (a few hundred MB of names).
-SINGLE_TASK_LIMIT = 2_000_000
-# Target number of values per range when the input is cut into ranges.
-VALUES_PER_RANGE = 500_000
 
-
-def _order(c: str, nulls_last: bool = True) -> Column:
-    return F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first()
-
-
-def dense_keys(values: DataFrame, order_by: str, key: str, offset: int | Column = 0,
-               single_task_limit: int = SINGLE_TASK_LIMIT,
-               values_per_range: int = VALUES_PER_RANGE) -> DataFrame:
+def dense_keys(values: DataFrame, order_by: str, key: str, offset: int | Column = 0) -> DataFrame:
     """Number the distinct rows of ``values`` 1..n by ``order_by`` (binary order, NULL last).
 
     ``values`` must already be distinct on ``order_by``.  ``offset`` is added to
     every key (use the largest existing key to continue a sequence).  Returns
     ``values`` with a bigint ``key`` column.
 
-    The values are checkpointed first (to ``spark.checkpoint.dir``): the plan
-    that produced them (often a distinct over a large table) runs once, and
-    the count, the sample and the numbering all read the small result.
+    The ranges are checkpointed (to ``spark.checkpoint.dir``): the plan that produced
+    the values (often a distinct over a large table) runs once, and a task that runs
+    again finds its values in the same range.
     """
-    values = values.checkpoint()
-    n = values.count()
-    offset_col = offset if isinstance(offset, Column) else F.lit(offset)
-    if n <= single_task_limit:
-        w = Window.orderBy(_order(order_by))
-        return values.withColumn(key, (F.row_number().over(w) + offset_col).cast("bigint"))
-
-    # Boundaries from a deterministic sample (hash of the value), bounded in size.
-    ranges = max(2, -(-n // values_per_range))
-    sample_every = max(1, n // (ranges * 20))
-    sample = (values.where(F.col(order_by).isNotNull()
-                           & (F.abs(F.xxhash64(order_by)) % sample_every == 0))
-              .select(order_by).orderBy(order_by).collect())
-    picks = [sample[(i * len(sample)) // ranges][0] for i in range(1, ranges)] if sample else []
-    bounds = sorted(set(picks))
-    # range id: how many boundaries are <= the value; NULLs go to the last range.
-    bound_arr = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<string>")
-    range_id = F.when(F.col(order_by).isNull(), F.lit(len(bounds) + 1)).otherwise(
-        F.size(F.filter(bound_arr, lambda b: b <= F.col(order_by))))
-    tagged = values.withColumn("_range", range_id)
-    sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    starts = sizes.withColumn(
-        "_start", F.coalesce(F.sum("_size").over(
-            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    local = Window.partitionBy("_range").orderBy(_order(order_by))
-    numbered = tagged.withColumn("_local", F.row_number().over(local))
-    # ``starts`` has one row per range (bounded by n / values_per_range): broadcast it.
-    return (numbered.join(F.broadcast(starts.select("_range", "_start")), "_range")
-            .withColumn(key, (F.col("_start") + F.col("_local") + offset_col).cast("bigint"))
-            .drop("_range", "_start", "_local"))
+    order = F.col(order_by).asc_nulls_last()
+    ranged = values.repartitionByRange(order).withColumn("_range", F.spark_partition_id()) \
+        .checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size")) \
+        .select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(order))
+    offset = offset if isinstance(offset, Column) else F.lit(offset)
+    # ``starts`` has one row for each shuffle partition: broadcast it.
+    return ranged.withColumn("_place", place).join(F.broadcast(starts), "_range") \
+        .withColumn(key, (F.col("_start") + F.col("_place") + offset).cast("bigint")) \
+        .drop("_range", "_start", "_place")
 
 
 def max_key(df: DataFrame, key: str) -> int:

@@ -71,7 +71,7 @@ class Warehouse:
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """A stored table in its model columns (partition helpers dropped)."""
-        df = spark.read.parquet(self.path(name))
+        df = storage.read_parquet(spark, self.path(name))
         if name in MONTH_PARTITIONED:
             return df.drop("sale_month")
         if name == "year_month_product_sales":
@@ -278,7 +278,7 @@ def build_incremental(spark: SparkSession, raw: DataFrame, rules: Sequence[check
         # Only the touched months of the fact are read: the filter is on the
         # partition column, so every other month's files are pruned.
         month_starts = [_dt.date(y, m, 1) for y, m in months]
-        fact = (spark.read.parquet(warehouse.path("fact_sales"))
+        fact = (storage.read_parquet(spark, warehouse.path("fact_sales"))
                 .where(F.col("sale_month").isin(month_starts)).drop("sale_month"))
         recomputed = models.monthly_sales(
             fact, warehouse.read(spark, "dim_products"), warehouse.read(spark, "dim_retailers"))

@@ -287,7 +287,7 @@ def ingest_then_build(spark: SparkSession, base_dir: str) -> DataFrame:
     if not result.accepted:
         return spark.createDataFrame([], checks.REPORT_SCHEMA)
     wh = Warehouse(f"{work}/warehouse", discard_replaced=True)
-    rows = build.build_full(spark, spark.read.parquet(raw_path), _rules(spark, base_dir), wh)
+    rows = build.build_full(spark, storage.read_parquet(spark, raw_path), _rules(spark, base_dir), wh)
     return _report(spark, rows)
 
 
@@ -307,7 +307,7 @@ def _incremental_run(spark: SparkSession, base_dir: str, cut: int | None = None,
     raw_path = f"{work}/sales_data_raw"
     storage.publish(history, raw_path)
     # The history build only sets the warehouse up; the incremental run is checked.
-    build.build_full(spark, spark.read.parquet(raw_path), [], wh, as_of1, gate=False)
+    build.build_full(spark, storage.read_parquet(spark, raw_path), [], wh, as_of1, gate=False)
     storage.append(new_rows, raw_path)
     raw = spark.read.schema(schemas.RAW_SCHEMA).parquet(raw_path)
     result = build.build_incremental(spark, raw, rules, wh, as_of2)

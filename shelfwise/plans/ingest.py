@@ -143,7 +143,7 @@ def replace_if_valid(spark: SparkSession, clean: DataFrame, current: DataFrame,
     if not _accepts(keys, check_stored=False):
         return current
     storage.publish(to_raw(clean), target)
-    return spark.read.parquet(target)
+    return storage.read_parquet(spark, target)
 
 
 # ---------------------------------------------------------------- replay of ingest requests
@@ -208,7 +208,7 @@ class IngestLog:
         prepared = self._prepared_dir(runs)
         stats_path = f"{prepared}/stats"
         if storage.exists(self.spark, stats_path):
-            return self.spark.read.parquet(stats_path)
+            return storage.read_parquet(self.spark, stats_path)
         requests = runs.select("run_id", "file_name", "replace_table", "filter_column",
                                "filter_value")
         asked = {r["filter_column"].lower() for r in
@@ -227,7 +227,7 @@ class IngestLog:
         storage.publish(kept_rows, f"{prepared}/batches", partition_by=["run_id"])
         per_key = keyed.groupBy("run_id", "_k").agg(
             F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_kept"), True)).alias("_nk"))
-        base_keys = (self.spark.read.parquet(self.base_path).select(F.col("saleid").alias("_k"))
+        base_keys = (storage.read_parquet(self.spark, self.base_path).select(F.col("saleid").alias("_k"))
                      .distinct().withColumn("_base", F.lit(True)))
         flagged = per_key.join(base_keys, "_k", "left")
         stats = flagged.groupBy("run_id").agg(
@@ -240,7 +240,7 @@ class IngestLog:
             F.sum(F.when(F.col("_base") & (F.col("_nk") > 0), F.col("_nk")).otherwise(0))
             .cast("bigint").alias("base_key_rows"))
         storage.publish(stats, stats_path)
-        return self.spark.read.parquet(stats_path)
+        return storage.read_parquet(self.spark, stats_path)
 
     def _prepared_dir(self, runs: DataFrame) -> str:
         listed = sorted((r["run_id"], r["file_name"]) for r in
@@ -262,7 +262,7 @@ class IngestLog:
         log = self.finished()
         done = {r["run_id"] for r in log}
         table_rows = log[-1]["table_rows"] if log else \
-            self.spark.read.parquet(self.base_path).count()
+            storage.read_parquet(self.spark, self.base_path).count()
         seq = log[-1]["seq"] + 1 if log else 0
         stats = self.prepare(runs, feed)
         batches = f"{self._prepared_dir(runs)}/batches"
@@ -319,7 +319,7 @@ class IngestLog:
             paths = paths[1:]
         if not paths:
             return False
-        mine = self.spark.read.parquet(f"{batches}/run_id={run['run_id']}").select("saleid")
+        mine = storage.read_parquet(self.spark, f"{batches}/run_id={run['run_id']}").select("saleid")
         loaded = self.spark.read.schema(schemas.RAW_SCHEMA).parquet(*paths).select("saleid")
         return mine.join(loaded, "saleid", "left_semi").limit(1).count() > 0
 

@@ -141,7 +141,7 @@ def quarantine_faulty_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "quarantine")
     flagged = feed_quality.fault_reasons(tables.sales_feed(spark, base_dir))
     storage.publish(flagged, f"{work}/rows", partition_by=["quarantined"])
-    back = spark.read.parquet(f"{work}/rows")
+    back = storage.read_parquet(spark, f"{work}/rows")
     # Partition values are read back as text; restore the flag's type.
     return back.withColumn("quarantined", F.col("quarantined").cast("boolean")) \
         .select(*QUARANTINE_COLUMNS)

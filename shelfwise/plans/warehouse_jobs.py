@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.plans import models
 from shelfwise.plans.build import Warehouse
 from shelfwise.session import new_work_dir
-from shelfwise.sources import tables
+from shelfwise.sources import storage, tables
 
 AS_OF_SQL = "DATE '2025-01-01'"  # models.DEFAULT_AS_OF
 # The stored raw table is keyed by saleid (the ingest rejects repeated and
@@ -169,6 +169,6 @@ def gold_by_month_layout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_fact_month(spark: SparkSession, fact_path: str, month) -> DataFrame:
     """One month of a stored fact table; the partition filter prunes every other month."""
-    return (spark.read.parquet(fact_path).where(F.col("sale_month") == F.lit(month))
+    return (storage.read_parquet(spark, fact_path).where(F.col("sale_month") == F.lit(month))
             .drop("sale_month"))
 

@@ -7,14 +7,24 @@ overwritten by a plan that reads it, and readers never see a half-written
 table.  Replaced data is moved aside into a hidden ``_replaced`` folder of the
 table (ignored by Spark's file listing) rather than destroyed; callers that
 created the table in the same run may drop it with ``discard_replaced``.
+
+Where a change takes several renames, they are written down first (in a hidden
+``_moves`` folder beside the table).  If a run stops midway, the next read or
+write of the table through this module finishes them.  A table also keeps its
+schema (in a hidden file), so that one without rows can be read.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+SCHEMA_FILE = "_schema.json"
 
 
 def filesystem(spark: SparkSession, path: str):
@@ -46,6 +56,54 @@ def _remove(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that it is there as a whole or not at all."""
+    fs, _ = filesystem(spark, path)
+    parent, _, name = path.rpartition("/")
+    draft = f"{parent}/_draft-{name}-{uuid.uuid4().hex[:12]}"
+    out = fs.create(hadoop_path(spark, draft), True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    _rename(spark, draft, path)
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = filesystem(spark, path)
+    source = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
+def _record_path(path: str) -> str:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_moves/{name}.json"
+
+
+def _carry_out(spark: SparkSession, moves: Sequence[Sequence[str]]) -> None:
+    """Make the moves that were not made yet, in order."""
+    for source, target in moves:
+        if exists(spark, source) and not exists(spark, target):
+            _rename(spark, source, target)
+
+
+def _move(spark: SparkSession, path: str, moves: Sequence[Sequence[str]]) -> None:
+    """Change the table at ``path`` by renames that a later run finishes if this one stops."""
+    record = _record_path(path)
+    _write_text(spark, record, json.dumps(list(moves)))
+    _carry_out(spark, moves)
+    _remove(spark, record)
+
+
+def settle(spark: SparkSession, path: str) -> None:
+    """Finish the renames of a run that stopped while it changed the table at ``path``."""
+    record = _record_path(path)
+    if exists(spark, record):
+        _carry_out(spark, json.loads(_read_text(spark, record)))
+        _rename(spark, record, f"{record}.done-{uuid.uuid4().hex[:12]}")
+
+
 def _staged_name(path: str) -> str:
     parent, _, name = path.rstrip("/").rpartition("/")
     return f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
@@ -68,6 +126,8 @@ def _write(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    if fmt == "parquet":
+        _write_text(df.sparkSession, f"{path}/{SCHEMA_FILE}", df.schema.json())
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -83,35 +143,38 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     partitioning (one writer task per partition value).  Returns ``path``.
     """
     spark = df.sparkSession
+    settle(spark, path)
     staged = _staged_name(path)
     _write(df, staged, partition_by, sort_by, fmt=fmt, options=options, rebalance=rebalance)
     if exists(spark, path):
         parent, _, name = path.rstrip("/").rpartition("/")
         aside = f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:12]}"
-        _rename(spark, path, aside)
+        _move(spark, path, [(path, aside), (staged, path)])
         if discard_replaced:
             _remove(spark, aside)
-    _rename(spark, staged, path)
+    else:
+        _rename(spark, staged, path)
     return path
 
 
 def append(df: DataFrame, path: str) -> str:
     """Append ``df`` to the table at ``path`` (created if missing), all files at once.
 
-    New files are written to a staged folder and then moved into the table,
-    so a failed write leaves no partial batch visible.
+    New files are written to a staged folder and then moved into the table, so a
+    failed write leaves no part of the batch; a stop during the moves is made good
+    by the next use of the table.
     """
     spark = df.sparkSession
+    settle(spark, path)
     if not exists(spark, path):
         return publish(df, path)
     staged = _staged_name(path)
     _write(df, staged)
     fs, jstaged = filesystem(spark, staged)
     batch = uuid.uuid4().hex[:12]
-    for status in fs.listStatus(jstaged):
-        name = status.getPath().getName()
-        if name.startswith("part-"):
-            _rename(spark, f"{staged}/{name}", f"{path.rstrip('/')}/{batch}-{name}")
+    names = [status.getPath().getName() for status in fs.listStatus(jstaged)]
+    _move(spark, path, [(f"{staged}/{name}", f"{path.rstrip('/')}/{batch}-{name}")
+                        for name in names if name.startswith("part-")])
     return path
 
 
@@ -123,14 +186,16 @@ def swap_partitions(spark: SparkSession, path: str, staged: str,
     A partition missing from ``staged`` is emptied (its old folder moved aside).
     """
     fs, _ = filesystem(spark, path)
+    moves = []
     aside_root = f"{path.rstrip('/')}/_replaced/{uuid.uuid4().hex[:12]}"
     for part in partitions:
         old = f"{path.rstrip('/')}/{part}"
         new = f"{staged.rstrip('/')}/{part}"
         if fs.exists(hadoop_path(spark, old)):
-            _rename(spark, old, f"{aside_root}/{part}")
+            moves.append((old, f"{aside_root}/{part}"))
         if fs.exists(hadoop_path(spark, new)):
-            _rename(spark, new, old)
+            moves.append((new, old))
+    _move(spark, path, moves)
     if discard_replaced and fs.exists(hadoop_path(spark, aside_root)):
         _remove(spark, aside_root)
 
@@ -143,8 +208,11 @@ def write_staged_partitions(df: DataFrame, path: str, partition_by: Sequence[str
     return staged
 
 
-def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path``, also if it has no rows or its last change was cut short."""
+    settle(spark, path)
+    described = f"{path.rstrip('/')}/{SCHEMA_FILE}"
+    if not exists(spark, described):
+        return spark.read.parquet(path)
+    schema = StructType.fromJson(json.loads(_read_text(spark, described)))
+    return spark.read.schema(schema).parquet(path)

@@ -9,7 +9,7 @@ from decimal import Decimal, InvalidOperation
 
 import pytest
 
-from conftest import duck
+from sales_tables import duck
 from shelfwise.plans import build_jobs, ingest
 from shelfwise.plans.feed_jobs import CLEAN_COLUMNS_SQL
 from shelfwise.plans.warehouse_jobs import WAREHOUSE_CTES

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import duck
+from sales_tables import duck
 from shelfwise import schemas
 from shelfwise.operators import feed_quality, keys
 from shelfwise.plans import analytics, feed_jobs, models, report_jobs, warehouse_jobs
@@ -21,17 +21,14 @@ from shelfwise.sources import storage, tables
 from shelfwise.streaming import feed_stream
 
 
-def test_dense_keys_ranges_match_single_task(spark, small_dir):
+def test_dense_keys_number_names_in_order(spark, small_dir):
     names = (tables.sales_feed(spark, small_dir).select(F.col("productname").alias("name"))
              .unionByName(spark.createDataFrame([(None,)], "name string")).distinct())
-    single = keys.dense_keys(names, "name", "k", offset=5)
-    ranged = keys.dense_keys(names, "name", "k", offset=5, single_task_limit=10,
-                             values_per_range=40)
-    a = sorted((r["k"], r["name"]) for r in single.collect())
-    b = sorted((r["k"], r["name"]) for r in ranged.collect())
-    assert a == b
-    assert [k for k, _ in a] == list(range(6, 6 + len(a)))
-    assert a[-1][1] is None  # NULL sorts last
+    got = sorted((r["k"], r["name"]) for r in keys.dense_keys(names, "name", "k", offset=5).collect())
+    assert [k for k, _ in got] == list(range(6, 6 + len(got)))
+    assert got[-1][1] is None  # NULL sorts last
+    texts = [name.encode() for _, name in got if name is not None]
+    assert texts == sorted(texts)
 
 
 def test_approx_distinct_within_three_percent(spark, table_dir):

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import as_bag, sql_rows
+from sales_tables import as_bag, sql_rows
 
 from shelfwise import schemas
 from shelfwise.operators import checks, cleaning
