@@ -15,7 +15,7 @@ bytes matters here, not the order of suffixes:
 4. Merge the rest.  Only in units that share their sampled bytes with different units are
    the single strings named and compared.
 
-Names are 64-bit hashes.  Texts are read three times, and moved twice.
+Names are 64-bit hashes.  Texts are read twice and moved once.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import prepare_python
 from shelfwise.llm.words import text_bytes
+from shelfwise.session import new_work_dir
 
 LENGTH = 200
 SEED = 64
@@ -139,7 +140,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
         .withColumn("fewest", F.min("times").over(alike)) \
         .where(F.col("all") > 1) \
         .select("row", "first", "last", "times",
-                (F.col("one") & (F.col("fewest") == 1)).alias("compare")).checkpoint()
+                (F.col("one") & (F.col("fewest") == 1)).alias("compare"))
+    # Read several times; as Parquet it takes a fraction of a checkpoint's room.
+    path = new_work_dir(docs.sparkSession, "repeats")
+    shared.write.parquet(path)
+    shared = docs.sparkSession.read.parquet(path)
 
     # Single strings of the units that differ though they share their sampled bytes.
     open_units = shared.where("compare").groupBy("row").agg(
@@ -157,17 +162,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
             text = np.repeat(np.repeat(np.arange(len(own)), own), count)
             place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
             start = at[text] + place
+            # Strings of units that are known to be repeated are only compared with.
+            known = ~np.repeat(flat.field(2).to_numpy(zero_copy_only=False), count)
+            rows = batch.column(0).to_numpy()[text]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.of(start, start + length).view(np.int64)),
-                 batch.column(0).take(pa.array(text)), pa.array(place.astype(np.int32)),
-                 pa.array(np.repeat(flat.field(2).to_numpy(zero_copy_only=False), count))],
-                names=["name", "row", "place", "open"])
+                 pa.array(rows, mask=known), pa.array(place.astype(np.int32), mask=known)],
+                names=["name", "row", "place"])
 
-    once = texts.select("row", "text").join(open_units, "row").dropDuplicates(["row"])
-    strings = once.select("row", "text", "units").mapInArrow(
-        to_strings, "name long, row long, place int, open boolean")
+    # With the same columns as below, so that one shuffle of the texts serves both joins.
+    once = texts.join(open_units, "row").dropDuplicates(["row"])
+    strings = once.select("row", "text", "units", "doc_id").mapInArrow(
+        to_strings, "name long, row long, place int")
     repeated = strings.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("name"))) \
-        .where(F.col("open") & (F.col("times") > 1))
+        .where(F.col("row").isNotNull() & (F.col("times") > 1))
 
     spans = _spans(shared.where(F.col("times") > 1).withColumn("end", F.col("last") + length),
                    "first", "end") \
