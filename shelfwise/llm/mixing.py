@@ -69,11 +69,12 @@ def repetition_rates(docs: DataFrame, weights: DataFrame) -> DataFrame:
                                    F.col("s.source").eqNullSafe(F.col("w.source"))) \
         .select("s.source", F.coalesce("chars", F.lit(0)).alias("chars"),
                 F.greatest("weight", F.lit(0.0)).alias("weight"))
-    whole = joined.agg(F.sum("chars").alias("all_chars"),
-                       F.sum(F.when(F.col("chars") > 0, F.col("weight"))).alias("all_weight"))
-    return joined.crossJoin(F.broadcast(whole)).select(  # one row of totals
-        "source", F.when(F.col("chars") > 0, F.col("weight") / F.col("all_weight")
-                         * F.col("all_chars") / F.col("chars")).alias("rate"))
+    chars, weight = joined.agg(F.sum("chars"), F.sum(F.when(F.col("chars") > 0, F.col("weight")))) \
+        .first()
+    known = (F.col("chars") > 0) & F.lit(bool(weight))
+    return joined.select("source", F.when(known, F.col("weight") / F.lit(float(weight or 1))
+                                          * F.lit(float(chars or 0)) / F.col("chars"))
+                         .alias("rate"))
 
 
 def mix(docs: DataFrame, weights: DataFrame, seed: int = 17) -> DataFrame:
