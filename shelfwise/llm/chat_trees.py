@@ -82,12 +82,13 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
             .select("tree", "branch", "id", F.col("depth").alias("place"))
     # A message at place p stands for all above it.  The longest links go first: each
     # round adds the message that many places up, so every place is reached once.
-    path = best
+    # Each round uses the path twice, so it is stored to keep the plan from doubling.
+    path = best.checkpoint()
     for k in range(len(links) - 1, -1, -1):
         above = path.join(links[k], ["tree", "id"]) \
             .select("tree", "branch", F.col("up").alias("id"),
                     (F.col("place") - F.lit(1 << k)).alias("place"))
-        path = path.unionByName(above)
+        path = path.unionByName(above).checkpoint()
     return path
 
 
