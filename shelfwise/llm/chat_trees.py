@@ -53,10 +53,13 @@ def _reach(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         links.append(start.where(F.col("up").isNotNull()).select("tree", "id", "up"))
         above = start.select("tree", F.col("id").alias("up"), F.col("up").alias("next"),
                              F.col("total").alias("more"), F.col("depth").alias("further"))
-        start = start.join(above, ["tree", "up"], "left").select(
+        # Messages that have reached their root are done and are only looked up.
+        done = start.where(F.col("up").isNull())
+        start = start.where(F.col("up").isNotNull()).join(above, ["tree", "up"], "left").select(
             "tree", "id", F.col("next").alias("up"),
             (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")).checkpoint()
+            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")) \
+            .unionByName(done).checkpoint()
 
 
 def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
