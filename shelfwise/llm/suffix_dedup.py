@@ -15,6 +15,10 @@ bytes matters here, not the order of suffixes:
 4. Merge the rest.  Only in units that share their sampled bytes with different units are
    the single strings named and compared.
 
+Each batch of texts first compares its own units and strings.  Only one unit of each
+sampled name, and one string of each name, is then compared with other batches, standing
+for all of them; so a passage that a third of all documents share fills no single task.
+
 Names are 64-bit hashes.  Texts are read twice and moved once.
 """
 
@@ -38,6 +42,10 @@ PLACE_BITS = 31
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 MIX = np.uint64(0xD6E8FEB86659FD93)
+# What a batch knows of a unit.  ASKED and MIXED ones stand for their batch, MIXED where it has
+# different units with the same sampled bytes.  The others are settled: a COPY is repeated, so is
+# a MODEL, with which open units are compared, and an OPEN one has its strings compared.
+ASKED, MIXED, COPY, MODEL, OPEN = range(5)
 BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -87,6 +95,33 @@ def units(data: np.ndarray, texts: np.ndarray, length: int, seed: int):
     return text[first], first - texts[text[first]], last - texts[text[first]], names[picked], whole
 
 
+def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each row of sorted keys is the first of its group, and the group's number."""
+    first = np.ones(len(keys[0]), dtype=bool)
+    first[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return first, np.cumsum(first) - 1
+
+
+def settle_units(sampled: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What a batch knows of each unit, and for how many equal ones it stands (settled: 0)."""
+    order = np.lexsort((whole, sampled))
+    leads, seed = _groups(sampled[order])
+    first, unit = _groups(sampled[order], whole[order])
+    count = np.bincount(unit)[unit]
+    mixed = np.bincount(seed, weights=first)[seed] > 1
+    state, weight = np.empty(len(order), dtype=np.int8), np.empty(len(order), dtype=np.int32)
+    state[order] = np.select([leads & mixed, leads, ~first, count > 1],
+                             [MIXED, ASKED, COPY, MODEL], OPEN)
+    weight[order] = np.where(leads, count, 0)
+    return state, weight
+
+
+def _dealt(names: np.ndarray, weight: np.ndarray, rows: np.ndarray, places: np.ndarray) -> pa.Array:
+    """The names that rows are shuffled by; settled ones are spread evenly."""
+    spread = (rows.view(np.uint64) ^ places.astype(np.uint64)) * MIX
+    return pa.array(np.where(weight > 0, names, spread).view(np.int64))
+
+
 def _spans(repeated: DataFrame, start: str, end: str) -> DataFrame:
     return repeated.select("row", F.struct(F.col(start).cast("int").alias("start"),
                                            F.col(end).cast("int").alias("end")).alias("span"))
@@ -114,7 +149,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
     documents, and all are judged on the texts as given.  ``docs`` needs doc_id and text;
     other columns are ignored.  Returns doc_id, n_bytes, n_removed, n_spans (runs of
     removed bytes) and kept (binary).  NULL texts count as empty; rows repeated whole are
-    copies of each other; an empty table gives an empty result.
+    copies of each other; an empty table gives an empty result.  ``docs`` should come from
+    a stored table, so that a task that runs again sees the same batches.
     """
     prepare_python(docs.sparkSession)
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"),
@@ -124,23 +160,29 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
         for batch in batches:
             data, at = text_bytes(batch.column(1))
             text, first, last, sampled, whole = units(data, at, length, seed)
+            state, weight = settle_units(sampled, whole)
+            rows = batch.column(0).to_numpy()[text]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(text)), pa.array(first.astype(np.int32)),
-                 pa.array(last.astype(np.int32)), pa.array(sampled.view(np.int64)),
-                 pa.array(whole.view(np.int64))],
-                names=["row", "first", "last", "sampled", "whole"])
+                [pa.array(rows), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)),
+                 _dealt(sampled, weight, rows, first), pa.array(whole.view(np.int64)),
+                 pa.array(state), pa.array(weight)],
+                names=["row", "first", "last", "sampled", "whole", "state", "weight"])
 
     found = texts.select("row", "text").mapInArrow(
-        to_units, "row long, first int, last int, sampled long, whole long")
+        to_units, "row long, first int, last int, sampled long, whole long, state byte, weight int")
     alike, same = Window.partitionBy("sampled"), Window.partitionBy("sampled", "whole")
+    mixed, settled = F.col("state") == MIXED, F.col("weight") == 0
     # Dealt by the sampled bytes once, which serves both windows.
-    shared = found.repartition("sampled").withColumn("times", F.count(F.lit(1)).over(same)) \
+    shared = found.repartition("sampled").withColumn("times", F.sum("weight").over(same)) \
         .withColumn("one", F.row_number().over(same.orderBy("row", "first")) == 1) \
-        .withColumn("all", F.count(F.lit(1)).over(alike)) \
-        .withColumn("fewest", F.min("times").over(alike)) \
-        .where(F.col("all") > 1) \
-        .select("row", "first", "last", "times",
-                (F.col("one") & (F.col("fewest") == 1)).alias("compare"))
+        .withColumn("all", F.sum(F.col("weight") + mixed.cast("int")).over(alike)) \
+        .withColumn("fewest", F.min(F.when(mixed, 1).otherwise(F.col("times"))).over(alike)) \
+        .where(settled | (F.col("all") > 1)) \
+        .select("row", "first", "last",
+                F.when(settled, F.col("state") != OPEN).otherwise(F.col("times") > 1)
+                .alias("repeated"),
+                F.when(settled, F.col("state") != COPY)
+                .otherwise(F.col("one") & (F.col("fewest") <= 1)).alias("compare"))
     # Read several times; as Parquet it takes a fraction of a checkpoint's room.
     path = new_work_dir(docs.sparkSession, "repeats")
     shared.write.parquet(path)
@@ -148,7 +190,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
 
     # Single strings of the units that differ though they share their sampled bytes.
     open_units = shared.where("compare").groupBy("row").agg(
-        F.collect_list(F.struct("first", "last", (F.col("times") == 1).alias("open")))
+        F.collect_list(F.struct("first", "last", (~F.col("repeated")).alias("open")))
         .alias("units"))
 
     def to_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,20 +206,24 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
             start = at[text] + place
             # Strings of units that are known to be repeated are only compared with.
             known = ~np.repeat(flat.field(2).to_numpy(zero_copy_only=False), count)
+            names = hashes.of(start, start + length)
+            order = np.argsort(names, kind="stable")
+            leads, name = _groups(names[order])
+            weight = np.zeros(len(order), dtype=np.int32)
+            weight[order[leads]] = np.bincount(name)
             rows = batch.column(0).to_numpy()[text]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.of(start, start + length).view(np.int64)),
-                 pa.array(rows, mask=known), pa.array(place.astype(np.int32), mask=known)],
-                names=["name", "row", "place"])
-
+                [_dealt(names, weight, rows, place), pa.array(rows, mask=known),
+                 pa.array(place.astype(np.int32), mask=known), pa.array(weight)],
+                names=["name", "row", "place", "weight"]).filter(pa.array(~known | (weight > 0)))
     # With the same columns as below, so that one shuffle of the texts serves both joins.
     once = texts.join(open_units, "row").dropDuplicates(["row"])
     strings = once.select("row", "text", "units", "doc_id").mapInArrow(
-        to_strings, "name long, row long, place int")
-    repeated = strings.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("name"))) \
-        .where(F.col("row").isNotNull() & (F.col("times") > 1))
+        to_strings, "name long, row long, place int, weight int")
+    repeated = strings.withColumn("times", F.sum("weight").over(Window.partitionBy("name"))) \
+        .where(F.col("row").isNotNull() & (settled | (F.col("times") > 1)))
 
-    spans = _spans(shared.where(F.col("times") > 1).withColumn("end", F.col("last") + length),
+    spans = _spans(shared.where("repeated").withColumn("end", F.col("last") + length),
                    "first", "end") \
         .unionByName(_spans(repeated.withColumn("end", F.col("place") + length), "place", "end")) \
         .groupBy("row").agg(F.collect_set("span").alias("spans"))
