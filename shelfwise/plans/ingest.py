@@ -192,7 +192,7 @@ class IngestLog:
     def log_frame(self) -> DataFrame:
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.log_path)
 
-    def prepare(self, runs: DataFrame, feed: DataFrame) -> DataFrame:
+    def prepare(self, runs: DataFrame, feed: DataFrame, prepared: str | None = None) -> DataFrame:
         """Per-request batch statistics and typed batches, for all requests in one pass.
 
         Each request is joined to the distinct rows of its file (a file asked
@@ -202,17 +202,17 @@ class IngestLog:
         later only records that folder), and one row per request gives rows
         read and kept, unreadable and repeated keys, and how many kept keys the
         base table already holds.  Stored in the state folder under a
-        fingerprint of the request list, so a restart with the same requests
-        reuses it and a longer list is prepared afresh.
+        fingerprint of the requests and the feed, so a restart with the same ones
+        reuses it, and changed or added requests or feed rows are prepared afresh.
         """
-        prepared = self._prepared_dir(runs)
+        prepared = prepared or self._prepared_dir(runs, feed)
         stats_path = f"{prepared}/stats"
         if storage.exists(self.spark, stats_path):
             return storage.read_parquet(self.spark, stats_path)
         requests = runs.select("run_id", "file_name", "replace_table", "filter_column",
                                "filter_value")
         asked = {r["filter_column"].lower() for r in
-                 requests.select("filter_column").distinct().collect()
+                 requests.where("filter_value <> ''").select("filter_column").distinct().collect()
                  if r["filter_column"]}
         unknown = asked - set(schemas.SALE_COLUMNS)
         if unknown:
@@ -242,10 +242,13 @@ class IngestLog:
         storage.publish(stats, stats_path)
         return storage.read_parquet(self.spark, stats_path)
 
-    def _prepared_dir(self, runs: DataFrame) -> str:
-        listed = sorted((r["run_id"], r["file_name"]) for r in
-                        runs.select("run_id", "file_name").collect())
-        digest = hashlib.sha256(repr(listed).encode()).hexdigest()[:16]
+    def _prepared_dir(self, runs: DataFrame, feed: DataFrame) -> str:
+        def content(rows: DataFrame) -> tuple:
+            """The number of rows and the sum of their hashes, which their order leaves as it is."""
+            row_hash = F.xxhash64(F.to_json(F.struct(*rows.columns)))
+            return tuple(rows.agg(F.count(F.lit(1)), F.sum(row_hash.cast("decimal(38,0)"))).first())
+
+        digest = hashlib.sha256(repr((content(runs), content(feed))).encode()).hexdigest()[:16]
         return f"{self.state_dir}/prepared/{digest}"
 
     def run(self, runs: DataFrame, feed: DataFrame, max_runs: int | None = None,
@@ -264,8 +267,9 @@ class IngestLog:
         table_rows = log[-1]["table_rows"] if log else \
             storage.read_parquet(self.spark, self.base_path).count()
         seq = log[-1]["seq"] + 1 if log else 0
-        stats = self.prepare(runs, feed)
-        batches = f"{self._prepared_dir(runs)}/batches"
+        prepared = self._prepared_dir(runs, feed)
+        stats = self.prepare(runs, feed, prepared)
+        batches = f"{prepared}/batches"
         ordered = (runs.select("run_id", "requested_at", "replace_table")
                    .join(stats, "run_id", "left")
                    .orderBy("requested_at", "run_id").collect())

@@ -10,6 +10,7 @@ from decimal import Decimal, InvalidOperation
 import pytest
 
 from sales_tables import duck
+from shelfwise import schemas
 from shelfwise.plans import build_jobs, ingest
 from shelfwise.plans.feed_jobs import CLEAN_COLUMNS_SQL
 from shelfwise.plans.warehouse_jobs import WAREHOUSE_CTES
@@ -178,3 +179,32 @@ def test_resume_after_stops_gives_the_same_table(spark, small_dir):
     assert sorted(tuple(r) for r in resumed.table().collect()) == expected
     assert [r["status"] for r in resumed.finished()] == \
         [r["status"] for r in straight.finished()]
+
+
+def test_filter_amended_before_a_restart_loads_the_new_rows(spark, small_dir):
+    stored = tables.table_path(small_dir, tables.SALES_STORED)
+    text = {c: "1" for c in schemas.SALE_COLUMNS}
+    feed = spark.createDataFrame(
+        [{**text, "saleid": str(-n), "channel": channel, "date": "2024-01-05", "file_name": "a.csv"}
+         for n, channel in ((1, "Online"), (2, "Offline"))])
+
+    def request(column, value):
+        return spark.createDataFrame(
+            [(1, "a.csv", "2024-02-01", True, column, value)],
+            "run_id long, file_name string, requested_at string, replace_table boolean, "
+            "filter_column string, filter_value string")
+
+    log = ingest.IngestLog(spark, new_work_dir(spark, "replay-amended"), stored)
+
+    def crash(run_id):
+        raise Interrupted(run_id)
+
+    with pytest.raises(Interrupted):
+        log.run(request("channel", "Online"), feed, before_commit=crash)
+    log.run(request("channel", "Offline"), feed)
+    assert [r["saleid"] for r in log.table().collect()] == [-2]
+
+    # A column that isn't there does no harm without a value: every row is kept.
+    unfiltered = ingest.IngestLog(spark, new_work_dir(spark, "replay-no-value"), stored)
+    unfiltered.run(request("no such column", ""), feed)
+    assert sorted(r["saleid"] for r in unfiltered.table().collect()) == [-2, -1]
