@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -60,3 +60,23 @@ def new_members(candidates: DataFrame, existing: DataFrame, key: str,
     cond = (F.col(key).eqNullSafe(F.col("_known")) if null_safe
             else F.col(key) == F.col("_known"))
     return candidates.join(right, cond, "left_anti")
+
+
+def versions(rows: DataFrame, key: str, attributes: Sequence[str], day: str,
+             order: str) -> DataFrame:
+    """The history of a dimension: one row for each time that a member's attributes changed.
+
+    A day's attributes are those of its row with the highest ``order``; a version lasts until
+    the day before the next one.  Rows are reduced to one a member and day before they are
+    put in order, so a member with very many rows fills no task.
+    """
+    last = F.max(F.struct(order, *attributes))
+    daily = rows.groupBy(key, day).agg(last.alias("_last")) \
+        .select(key, day, F.struct(*[F.col(f"_last.{c}") for c in attributes]).alias("_now"))
+    by_day = Window.partitionBy(key).orderBy(day)
+    starts = daily.withColumn("_before", F.lag("_now").over(by_day)) \
+        .where(~F.col("_now").eqNullSafe(F.col("_before")))
+    following = F.lead(day).over(by_day)
+    return starts.select(key, "_now.*", F.col(day).alias("start_date"),
+                         F.date_sub(following, 1).alias("end_date"),
+                         following.isNull().alias("is_current"))

@@ -131,6 +131,27 @@ def replace_partitions(spark: SparkSession, path: str, recomputed: DataFrame,
                             discard_replaced=discard_replaced)
 
 
+def differing(old: DataFrame, new: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The values of ``by`` whose rows are not the same in both tables (any order, NULL equal).
+
+    Each group of rows is summed up in its number and two sums of 64-bit row hashes, which
+    are combined map-side: no row is shuffled, and a large group fills no single task.
+    """
+    columns = [F.col(c) for c in new.columns]
+    # A hash passes over NULLs, so which columns are NULL goes into it as well.
+    row = [*columns, *[c.isNull() for c in columns]]
+    sides = old.select(*new.columns, F.lit(-1).alias("_side")).unionByName(
+        new.withColumn("_side", F.lit(1)))
+
+    def balance(value: Column) -> Column:
+        return F.sum(F.col("_side") * value.cast("decimal(20,0)"))
+
+    return (sides.groupBy(*by).agg(F.sum("_side").alias("_n"),
+                                   balance(F.xxhash64(*row)).alias("_a"),
+                                   balance(F.xxhash64(F.lit("second"), *row)).alias("_b"))
+            .where("_n <> 0 OR _a <> 0 OR _b <> 0").select(*by))
+
+
 def touched_months(df: DataFrame, date_col: str) -> list[tuple[int, int]]:
     """Distinct (year, month) of ``date_col`` (a short list, one entry per month)."""
     rows = (df.select(F.year(date_col).cast("int").alias("y"),

@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
-from shelfwise.functions import month_start
+from shelfwise.functions import DEFAULT_DATE, month_start, parse_date
 from shelfwise.operators import checks, dimensional, incremental, keys
-from shelfwise.plans import models
-from shelfwise.sources import storage
+from shelfwise.plans import ingest, models
+from shelfwise.sources import raw_table, storage
 
 RAW = "sales_data_raw"
 MODEL_ORDER = ["stg_sales_data", "dim_brands", "dim_categories", "dim_retailers",
@@ -222,7 +222,7 @@ def build_incremental(spark: SparkSession, raw: DataFrame, rules: Sequence[check
     stg_path = warehouse.path("stg_sales_data")
     stored_stg = warehouse.read(spark, "stg_sales_data")
     mark = incremental.mark_value(stored_stg, "sale_date")
-    delta = models.staging(incremental.after_mark(raw, "date", mark)).persist()
+    delta = models.staging(raw_table.after(raw, mark)).persist()
     delta_rows = delta.count()
     outcome: dict[int, int | None] = {}
 
@@ -305,3 +305,83 @@ def build_incremental(spark: SparkSession, raw: DataFrame, rules: Sequence[check
                        failures, status))
     return IncrementalResult(mark, delta_rows, months, report)
 
+
+def run_day(spark: SparkSession, feed: DataFrame, day: _dt.date, raw_path: str, set_aside: str,
+            rules: Sequence[checks.Rule], warehouse: Warehouse,
+            as_of: _dt.date | None = models.DEFAULT_AS_OF) -> IncrementalResult:
+    """The daily run: load the good feed rows of one day, then build incrementally.
+
+    The day is that of the cleaned date.  Rows that are not loaded are stored at
+    ``set_aside`` with their reasons.  A run that stopped after the load can be repeated:
+    the rows are stored by then, and the build takes them from the raw table.
+    """
+    date = F.coalesce(parse_date(F.col(schemas.DATE_COLUMN)), F.lit(DEFAULT_DATE))
+    ingest.load_good_rows(spark, feed.where(date == F.lit(day)), raw_table.read(spark, raw_path),
+                          raw_path, set_aside)
+    return build_incremental(spark, raw_table.read(spark, raw_path), rules, warehouse, as_of)
+
+
+def _with_first_dates(products: DataFrame, stored: DataFrame) -> DataFrame:
+    """``products`` with the start dates of those that are stored already."""
+    names = ["product_id", "product_name", "category_id", "brand_id", "category_name"]
+    known = stored.select(F.struct(*names).alias("_known"), F.col("start_date").alias("_since"))
+    return products.join(known, F.struct(*names).eqNullSafe(F.col("_known")), "left") \
+        .withColumn("start_date", F.coalesce("_since", "start_date")).select(*products.columns)
+
+
+def sync(spark: SparkSession, raw: DataFrame, warehouse: Warehouse,
+         as_of: _dt.date | None = models.DEFAULT_AS_OF) -> list[tuple]:
+    """Bring the stored warehouse in line with a raw table in which any sales have changed.
+
+    Months are compared by digests, so only those with new, corrected, moved or removed
+    sales are rewritten in staging and fact, and a month without sales left is deleted.
+    Brands and categories keep their keys and unseen ones continue them; products and
+    retailers become those of ``raw``.  The monthly table is recomputed for these months and
+    for those in which changed products or retailers were sold.  Staging is replaced last, so
+    a stopped run can be repeated.  ``raw`` must be keyed by sale id and come from a stored
+    table.  Returns the months (first days) whose sales changed.
+    """
+    by_month = {"sale_month": month_start("sale_date")}
+    staged = models.staging(raw).withColumns(by_month)
+    months = [tuple(r) for r in incremental.differing(
+        storage.read_parquet(spark, warehouse.path("stg_sales_data")), staged,
+        ["sale_month"]).collect()]
+    if not months:
+        return []
+
+    def replace(name: str, rows: DataFrame, by: Sequence[str], touched: Sequence[tuple]) -> None:
+        incremental.replace_partitions(spark, warehouse.path(name), rows, by, touched,
+                                       sort_by=SORT_BY.get(name, ()),
+                                       discard_replaced=warehouse.discard_replaced)
+
+    for table, name in (("dim_brands", "brand"), ("dim_categories", "category")):
+        warehouse.write(table, _continue_name_dimension(
+            warehouse.read(spark, table), staged.select(F.col(name).alias(f"{name}_name")),
+            f"{name}_name", f"{name}_id", as_of))
+    stored_products = warehouse.read(spark, "dim_products")
+    stored_retailers = warehouse.read(spark, "dim_retailers")
+    products = _with_first_dates(
+        models.product_rows(staged, warehouse.read(spark, "dim_brands"),
+                            warehouse.read(spark, "dim_categories"), as_of),
+        stored_products).checkpoint()
+    retailers = models.dim_retailers(staged).checkpoint()
+
+    replace("fact_sales", staged.select(*schemas.FACT_COLUMNS, "sale_month"), ["sale_month"], months)
+    fact = storage.read_parquet(spark, warehouse.path("fact_sales"))
+    sold = [fact.select("sale_month", key).distinct()
+            .join(incremental.differing(old, new, [key]), key, "left_semi").select("sale_month")
+            for key, old, new in (("product_id", stored_products, products),
+                                  ("retailer_id", stored_retailers, retailers))]
+    affected = {r["sale_month"] for r in sold[0].unionByName(sold[1]).distinct().collect()} \
+        | {month for (month,) in months}
+    monthly = models.monthly_sales(fact.where(F.col("sale_month").isin(sorted(affected))),
+                                   products, retailers).checkpoint()
+    stored_monthly = warehouse.read(spark, "year_month_product_sales").where(
+        F.make_date("year", "month", F.lit(1)).isin(sorted(affected)))
+    replace("year_month_product_sales", monthly, GOLD_PARTITIONS, [
+        tuple(r) for r in incremental.differing(stored_monthly, monthly, GOLD_PARTITIONS).collect()])
+
+    warehouse.write("dim_products", products)
+    warehouse.write("dim_retailers", retailers)
+    replace("stg_sales_data", staged, ["sale_month"], months)
+    return months

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.functions import month_start
-from shelfwise.operators import checks, dimensional, incremental, keys
-from shelfwise.plans import build, ingest, models
+from shelfwise.operators import checks, cleaning, dimensional, incremental, keys
+from shelfwise.plans import build, ingest, ingest_jobs, models
 from shelfwise.plans.build import Warehouse
-from shelfwise.plans.feed_jobs import CLEAN_COLUMNS_SQL, int_sql
+from shelfwise.plans.feed_jobs import CLEAN_COLUMNS_SQL, date_sql, int_sql
+from shelfwise.plans.ingest_jobs import GOOD_FEED_ROWS_SQL
 from shelfwise.plans.warehouse_jobs import RAW_KEY_UNIQUE, WAREHOUSE_CTES
 from shelfwise.session import new_work_dir
-from shelfwise.sources import storage, tables
+from shelfwise.sources import raw_table, tables
 
 AS_OF_FIRST = _dt.date(2025, 1, 1)
 AS_OF_SECOND = _dt.date(2025, 1, 2)
@@ -146,6 +147,38 @@ FROM gold_inc a FULL JOIN gold3 b
 WHERE a.year IS NULL OR b.year IS NULL OR a.total_quantity <> b.total_quantity
    OR a.total_revenue <> b.total_revenue"""
 
+SYNC_WAREHOUSE_AFTER_MERGE_SQL = (
+    f"WITH {warehouse_ctes_over(ingest_jobs.MERGE_FEED_INTO_RAW_SQL, '4')}\nSELECT * FROM gold4")
+# The day's good rows are all dated after the stored sales, so they are the delta; ids new
+# to the dimensions bring their attributes, and only the day's month is computed anew.
+DAILY_FEED_RUN_SQL = f"""WITH {warehouse_ctes_over('SELECT * FROM sales_stored', '1')},
+good AS (SELECT * FROM ({GOOD_FEED_ROWS_SQL})),
+day AS (SELECT MIN(d) AS day FROM (SELECT {date_sql('date')} AS d FROM sales_feed)
+        WHERE d > (SELECT MAX(date) FROM sales_stored)),
+delta AS (SELECT * EXCLUDE (n) FROM (
+            SELECT *, COUNT(*) OVER (PARTITION BY saleid) AS n FROM good
+            WHERE date = (SELECT day FROM day))
+          WHERE n = 1 AND saleid NOT IN (SELECT saleid FROM sales_stored)),
+products2 AS (SELECT product_id, product_name FROM products1 UNION ALL
+  SELECT productid, productname FROM (
+    SELECT DISTINCT productid, productname, category, brand FROM delta
+    WHERE productid NOT IN (SELECT product_id FROM products1 WHERE product_id IS NOT NULL))),
+retailers2 AS (SELECT retailer_id, retailer_name, channel FROM retailers1 UNION ALL
+  SELECT retailerid, retailername, channel FROM (
+    SELECT DISTINCT retailerid, retailername, NULLIF(channel, 'None') AS channel,
+           NULLIF(location, 'None') AS location FROM delta
+    WHERE retailerid NOT IN (SELECT retailer_id FROM retailers1 WHERE retailer_id IS NOT NULL))),
+months AS (SELECT DISTINCT date_trunc('month', date) AS m FROM delta),
+sales AS (SELECT saleid, date, productid, retailerid, price, quantity FROM sales_stored
+          UNION ALL SELECT saleid, date, productid, retailerid, price, quantity FROM delta)
+SELECT * FROM gold1 WHERE make_date(year, month, 1) NOT IN (SELECT m FROM months)
+UNION ALL
+SELECT CAST(year(date) AS INTEGER), CAST(month(date) AS INTEGER), product_name, retailer_name,
+       channel, CAST(SUM(quantity) AS BIGINT), CAST(SUM(price * quantity) AS DECIMAL(38,4))
+FROM sales JOIN products2 ON productid = product_id JOIN retailers2 ON retailerid = retailer_id
+WHERE quantity > 0 AND price * quantity > 0 AND date_trunc('month', date) IN (SELECT m FROM months)
+GROUP BY 1, 2, 3, 4, 5"""
+
 # Every model as (model, row, column, value as text): declared rules then
 # read their column, and a conditional rule the same row's other column.
 _MODEL_CTES = {"sales_data_raw": "sales_stored", "stg_sales_data": "stg",
@@ -287,7 +320,7 @@ def ingest_then_build(spark: SparkSession, base_dir: str) -> DataFrame:
     if not result.accepted:
         return spark.createDataFrame([], checks.REPORT_SCHEMA)
     wh = Warehouse(f"{work}/warehouse", discard_replaced=True)
-    rows = build.build_full(spark, storage.read_parquet(spark, raw_path), _rules(spark, base_dir), wh)
+    rows = build.build_full(spark, raw_table.read(spark, raw_path), _rules(spark, base_dir), wh)
     return _report(spark, rows)
 
 
@@ -305,11 +338,11 @@ def _incremental_run(spark: SparkSession, base_dir: str, cut: int | None = None,
     work = new_work_dir(spark, "incremental")
     wh = Warehouse(f"{work}/warehouse", discard_replaced=True)
     raw_path = f"{work}/sales_data_raw"
-    storage.publish(history, raw_path)
+    raw_table.publish(history, raw_path)
     # The history build only sets the warehouse up; the incremental run is checked.
-    build.build_full(spark, storage.read_parquet(spark, raw_path), [], wh, as_of1, gate=False)
-    storage.append(new_rows, raw_path)
-    raw = spark.read.schema(schemas.RAW_SCHEMA).parquet(raw_path)
+    build.build_full(spark, raw_table.read(spark, raw_path), [], wh, as_of1, gate=False)
+    raw_table.append(new_rows, raw_path)
+    raw = raw_table.read(spark, raw_path)
     result = build.build_incremental(spark, raw, rules, wh, as_of2)
     return wh, raw, result
 
@@ -426,3 +459,38 @@ def gold_refresh_months(spark: SparkSession, base_dir: str, cut: int | None = No
                                    sort_by=build.SORT_BY["year_month_product_sales"],
                                    discard_replaced=True)
     return wh.read(spark, "year_month_product_sales")
+
+
+def next_day(stored: DataFrame, feed: DataFrame) -> _dt.date | None:
+    """The first day that the feed has sales of after the latest stored sale."""
+    clean = cleaning.coerce_date(feed.select("date"))
+    return incremental.after_high_water_mark(clean, stored, "date", "date") \
+        .agg(F.min("date")).first()[0]
+
+
+def daily_feed_run(spark: SparkSession, base_dir: str, day: _dt.date | None = None,
+                   as_of1: _dt.date = AS_OF_FIRST, as_of2: _dt.date = AS_OF_SECOND) -> DataFrame:
+    """The monthly table after one day's feed was loaded and folded into the warehouse.
+
+    ``day`` is by default the first one after the stored sales.
+    """
+    stored, feed = tables.sales_stored(spark, base_dir), tables.sales_feed(spark, base_dir)
+    day = day or next_day(stored, feed) or as_of1
+    work = new_work_dir(spark, "daily")
+    wh = Warehouse(f"{work}/warehouse", discard_replaced=True)
+    raw_path = raw_table.publish(stored, f"{work}/sales_data_raw")
+    build.build_full(spark, raw_table.read(spark, raw_path), [], wh, as_of1, gate=False)
+    build.run_day(spark, feed, day, raw_path, f"{work}/set_aside", [], wh, as_of2)
+    return wh.read(spark, "year_month_product_sales")
+
+
+def sync_warehouse_after_merge(spark: SparkSession, base_dir: str, as_of1: _dt.date = AS_OF_FIRST,
+                               as_of2: _dt.date = AS_OF_SECOND) -> DataFrame:
+    """The monthly table after the warehouse took over all changes of a merge into the raw table."""
+    work = new_work_dir(spark, "sync")
+    wh = Warehouse(f"{work}/warehouse", discard_replaced=True)
+    build.build_full(spark, tables.sales_stored(spark, base_dir), [], wh, as_of1, gate=False)
+    raw_path = raw_table.publish(ingest_jobs.merge_feed_into_raw(spark, base_dir),
+                                 f"{work}/sales_data_raw")
+    build.sync(spark, raw_table.read(spark, raw_path), wh, as_of2)
+    return wh.read(spark, "year_month_product_sales")

@@ -123,6 +123,7 @@ _REASON_SQL = {
     "bad_quantity": f"({int_sql('quantity')}) IS NULL",
     "bad_retailer": f"({int_sql('retailerid')}) IS NULL",
 }
+QUARANTINED_SQL = " OR ".join(f"({t})" for t in _REASON_SQL.values())
 QUARANTINE_FAULTY_ROWS_SQL = f"""WITH r AS (
   SELECT file_name, line_no, saleid,
          list_filter([{', '.join(f"CASE WHEN {t} THEN '{n}' END" for n, t in _REASON_SQL.items())}],

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 
 from shelfwise import schemas
 from shelfwise.functions import parsing
-from shelfwise.operators import cleaning, profiling
-from shelfwise.sources import csv_files, storage
+from shelfwise.operators import cleaning, feed_quality, profiling
+from shelfwise.sources import csv_files, raw_table, storage
 
 
 class BatchRejected(Exception):
@@ -108,7 +108,7 @@ def ingest_replace(spark: SparkSession, feed: DataFrame, target: str,
     keys = key_report(clean).first().asDict()
     accepted = _accepts(keys, check_stored=False)
     if accepted:
-        storage.publish(to_raw(clean), target, discard_replaced=discard_replaced)
+        raw_table.publish(to_raw(clean), target, discard_replaced=discard_replaced)
     report = {**prof, "rows_loaded": keys["rows_read"] if accepted else 0, "accepted": accepted}
     return IngestResult(report, accepted, target if accepted else None)
 
@@ -117,17 +117,16 @@ def ingest_append(spark: SparkSession, feed: DataFrame, stored: DataFrame, targe
                   filter_column: str | None = None, filter_value: str | None = None) -> IngestResult:
     """Clean and key-check a batch against itself and ``stored``; append it to ``target`` if it passes.
 
-    ``target`` must hold the rows of ``stored`` (it is created from ``stored``
-    when missing).  A rejected or empty batch leaves it unchanged.
+    ``stored`` is all that the raw table holds so far, in ``target`` or elsewhere; only
+    its keys are read, and nothing of it is copied.  A rejected or empty batch leaves
+    ``target`` unchanged.
     """
     clean = cleaning.filter_equals(cleaning.clean_sales_rows(feed.select(*schemas.SALE_COLUMNS)),
                                    filter_column, filter_value)
     keys = key_report(clean, stored.select("saleid")).first().asDict()
     accepted = _accepts(keys, check_stored=True)
     if accepted:
-        if not storage.exists(spark, target):
-            storage.publish(stored, target)
-        storage.append(to_raw(clean), target)
+        raw_table.append(to_raw(clean), target)
     report = {**keys, "rows_loaded": keys["rows_read"] if accepted else 0, "accepted": accepted}
     return IngestResult(report, accepted, target if accepted else None)
 
@@ -142,8 +141,53 @@ def replace_if_valid(spark: SparkSession, clean: DataFrame, current: DataFrame,
     keys = key_report(clean).first().asDict()
     if not _accepts(keys, check_stored=False):
         return current
-    storage.publish(to_raw(clean), target)
-    return storage.read_parquet(spark, target)
+    raw_table.publish(to_raw(clean), target)
+    return raw_table.read(spark, target).select(*schemas.SALE_COLUMNS)
+
+
+# Parts that the rows of one faulty key are dealt into when they are set aside.
+SHARES = 16
+
+
+def load_good_rows(spark: SparkSession, feed: DataFrame, stored: DataFrame, target: str,
+                   set_aside: str) -> None:
+    """Append the good rows of a dirty batch to ``target`` and store the others with reasons.
+
+    Rows with an unreadable value are set aside with the faults of their values.  Of the
+    others, cleaned rows that are equal count as one.  A key that still has different rows
+    is set aside as a whole ('repeated_key'), and so are keys that ``stored``, the raw table
+    so far, already holds ('stored_key').  The rows at ``set_aside`` are as delivered, with
+    file, line and ``reasons``.  Loading the same batch again adds nothing.
+    """
+    flagged = feed_quality.fault_reasons(feed)
+    sound = flagged.where(~F.col("quarantined")).drop("reasons", "quarantined")
+    row = F.struct(*feed_quality.OTHER_COLUMNS)
+    held = stored.select(F.col("saleid").alias("sale_key"), F.lit(True).alias("held"))
+    # Different rows of a key have a smallest and a largest one, which are found map-side.
+    judged = (feed_quality.keyed_clean_rows(sound).groupBy("sale_key")
+              .agg(F.min(row).alias("row"), F.max(row).alias("other"))
+              .join(held, "sale_key", "left")
+              .select("sale_key", "row", F.array_compact(F.array(
+                  F.when(~F.col("row").eqNullSafe(F.col("other")), F.lit("repeated_key")),
+                  F.when(F.col("held"), F.lit("stored_key")))).alias("reasons"))
+              .checkpoint())
+
+    columns = [*schemas.SALE_COLUMNS, *schemas.FEED_LINEAGE, "reasons"]
+    refused = judged.where(F.size("reasons") > 0).select(
+        "sale_key", "reasons", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    delivered = (sound.withColumn("sale_key", parsing.parse_long(schemas.KEY_COLUMN))
+                 .withColumn("share", F.pmod(F.xxhash64("file_name", "line_no"), F.lit(SHARES))
+                             .cast("int")))
+    storage.publish(flagged.where("quarantined").select(*columns).unionByName(
+        delivered.join(refused, ["sale_key", "share"]).select(*columns)), set_aside)
+
+    good = judged.where(F.size("reasons") == 0).select(F.col("sale_key").alias("saleid"), "row.*")
+    keys = key_report(good.withColumn("saleid", F.col("saleid").cast("string")),
+                      stored.select("saleid")).first()
+    if keys["rows_read"] and not _accepts(keys, check_stored=True):
+        raise BatchRejected("the raw table changed while a batch was loaded")
+    if keys["rows_read"] or not storage.exists(spark, target):
+        raw_table.append(good, target)
 
 
 # ---------------------------------------------------------------- replay of ingest requests
@@ -230,6 +274,13 @@ class IngestLog:
         base_keys = (storage.read_parquet(self.spark, self.base_path).select(F.col("saleid").alias("_k"))
                      .distinct().withColumn("_base", F.lit(True)))
         flagged = per_key.join(base_keys, "_k", "left")
+        # Requests that share keys, from the few different sets of requests that keep a key.
+        sets = (keyed.where("_kept AND _k IS NOT NULL").groupBy("_k")
+                .agg(F.array_sort(F.collect_set("run_id")).alias("runs"))
+                .where(F.size("runs") > 1).select("runs").distinct())
+        shares = (sets.select(F.explode("runs").alias("run_id"), "runs")
+                  .select("run_id", F.explode("runs").alias("other"))
+                  .groupBy("run_id").agg(F.collect_set("other").alias("shares")))
         stats = flagged.groupBy("run_id").agg(
             F.sum("_n").cast("bigint").alias("rows_read"),
             F.sum("_nk").cast("bigint").alias("rows_kept"),
@@ -238,7 +289,7 @@ class IngestLog:
             F.sum(F.when(F.col("_k").isNotNull() & (F.col("_nk") > 1), F.col("_nk"))
                   .otherwise(0)).cast("bigint").alias("repeated_key_rows"),
             F.sum(F.when(F.col("_base") & (F.col("_nk") > 0), F.col("_nk")).otherwise(0))
-            .cast("bigint").alias("base_key_rows"))
+            .cast("bigint").alias("base_key_rows")).join(shares, "run_id", "left")
         storage.publish(stats, stats_path)
         return storage.read_parquet(self.spark, stats_path)
 
@@ -255,77 +306,79 @@ class IngestLog:
             before_commit: Callable[[int], None] | None = None) -> int:
         """Apply the unfinished runs in (requested_at, run_id) order; returns how many ran.
 
-        Everything but the stored-key check of appending runs is prepared in
-        bulk.  That check depends on which earlier runs loaded, so it runs per
-        appending request, against the base table (prepared) and the batches
-        loaded since the last replacing run.  ``max_runs`` stops early (a
-        planned stop); ``before_commit`` is called with the run id before the
-        run is recorded (an interruption there leaves the run unfinished).
+        Which keys are shared between requests, the base table and the batches of
+        earlier calls is found in bulk, so deciding a run needs no Spark job.
+        ``max_runs`` stops early (a planned stop); ``before_commit`` is called with the
+        run id before the run is recorded (an interruption there leaves it unfinished).
         """
-        log = self.finished()
-        done = {r["run_id"] for r in log}
-        table_rows = log[-1]["table_rows"] if log else \
-            storage.read_parquet(self.spark, self.base_path).count()
-        seq = log[-1]["seq"] + 1 if log else 0
-        prepared = self._prepared_dir(runs, feed)
-        stats = self.prepare(runs, feed, prepared)
-        batches = f"{prepared}/batches"
-        ordered = (runs.select("run_id", "requested_at", "replace_table")
-                   .join(stats, "run_id", "left")
-                   .orderBy("requested_at", "run_id").collect())
         applied = 0
-        for run in ordered:
-            if run["run_id"] in done:
-                continue
+        log = self.finished()
+        for entry in self._decisions(runs, feed, log):
             if max_runs is not None and applied >= max_runs:
                 break
-            entry = self._decide(run, table_rows, log, batches)
             if before_commit is not None:
-                before_commit(run["run_id"])
-            entry["seq"] = seq
+                before_commit(entry["run_id"])
+            entry["seq"] = log[-1]["seq"] + 1 + applied if log else applied
             entry["finished_at"] = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
             storage.append(self.spark.createDataFrame([entry], RUN_LOG_SCHEMA), self.log_path)
-            log.append(entry)
-            table_rows = entry["table_rows"]
-            seq += 1
             applied += 1
         return applied
 
-    def _decide(self, run, table_rows: int, log: list, batches: str) -> dict:
-        replace = bool(run["replace_table"])
-        entry = {"run_id": run["run_id"], "replace_table": replace, "batch_path": None,
-                 "rows_read": run["rows_read"] or 0, "rows_kept": run["rows_kept"] or 0}
-        if run["rows_read"] is None:
-            status = "missing_file"
-        elif not run["rows_kept"]:
-            status = "empty"
-        elif run["bad_keys"]:
-            status = "bad_key"
-        elif run["repeated_key_rows"]:
-            status = "repeated_key"
-        elif not replace and self._holds_keys(run, log, batches):
-            status = "stored_key"
-        else:
-            status = "loaded"
-        if status != "loaded":
-            return {**entry, "status": status, "table_rows": table_rows}
-        path = f"{batches}/run_id={run['run_id']}"
-        kept = run["rows_kept"]
-        return {**entry, "status": status, "batch_path": path,
-                "table_rows": kept if replace else table_rows + kept}
-
-    def _holds_keys(self, run, log: list, batches: str) -> bool:
-        """Whether the raw table before this run already holds one of its keys."""
+    def preview(self, runs: DataFrame, feed: DataFrame) -> DataFrame:
+        """(run_id, status) that the unfinished runs would end with; no run is applied."""
+        return self.spark.createDataFrame(
+            [(entry["run_id"], entry["status"])
+             for entry in self._decisions(runs, feed, self.finished())],
+            "run_id long, status string")
+
+    def _decisions(self, runs: DataFrame, feed: DataFrame, log: list) -> Iterator[dict]:
+        """The log entry of each unfinished run, in order, given that all before it were applied."""
+        done = {r["run_id"] for r in log}
+        table_rows = log[-1]["table_rows"] if log else \
+            storage.read_parquet(self.spark, self.base_path).count()
+        prepared = self._prepared_dir(runs, feed)
+        stats = self.prepare(runs, feed, prepared)
+        batches = f"{prepared}/batches"
         paths = self.table_paths(log)
-        if paths[0] == self.base_path:
-            if run["base_key_rows"]:
-                return True
-            paths = paths[1:]
+        on_base = paths[0] == self.base_path
+        # Runs that keep a key of the batches loaded before this call, which stay until replaced.
+        earlier = self._holding_keys_of(paths[1:] if on_base else paths, batches)
+        loaded: set[int] = set()
+        for run in (runs.select("run_id", "requested_at", "replace_table")
+                    .join(stats, "run_id", "left").orderBy("requested_at", "run_id").collect()):
+            if run["run_id"] in done:
+                continue
+            replace = bool(run["replace_table"])
+            if run["rows_read"] is None:
+                status = "missing_file"
+            elif not run["rows_kept"]:
+                status = "empty"
+            elif run["bad_keys"]:
+                status = "bad_key"
+            elif run["repeated_key_rows"]:
+                status = "repeated_key"
+            elif not replace and (on_base and run["base_key_rows"] or run["run_id"] in earlier
+                                  or not loaded.isdisjoint(run["shares"] or ())):
+                status = "stored_key"
+            else:
+                status = "loaded"
+                if replace:
+                    on_base, earlier, loaded, table_rows = False, set(), set(), 0
+                loaded.add(run["run_id"])
+                table_rows += run["rows_kept"]
+            yield {"run_id": run["run_id"], "replace_table": replace, "status": status,
+                   "rows_read": run["rows_read"] or 0, "rows_kept": run["rows_kept"] or 0,
+                   "table_rows": table_rows, "batch_path":
+                   f"{batches}/run_id={run['run_id']}" if status == "loaded" else None}
+
+    def _holding_keys_of(self, paths: list[str], batches: str) -> set[int]:
+        """The runs whose prepared batch has a key of the batches at ``paths``."""
         if not paths:
-            return False
-        mine = storage.read_parquet(self.spark, f"{batches}/run_id={run['run_id']}").select("saleid")
-        loaded = self.spark.read.schema(schemas.RAW_SCHEMA).parquet(*paths).select("saleid")
-        return mine.join(loaded, "saleid", "left_semi").limit(1).count() > 0
+            return set()
+        held = self.spark.read.schema(schemas.RAW_SCHEMA).parquet(*paths).select("saleid")
+        found = storage.read_parquet(self.spark, batches).select("run_id", "saleid") \
+            .join(held, "saleid", "left_semi").select("run_id").distinct().collect()
+        return {r["run_id"] for r in found}
 
 
 def _request_filter() -> Column:
@@ -385,12 +438,11 @@ def ingest_csv(spark: SparkSession, csv_path: str, table: str, replace: bool = F
     feed = csv_files.read_csv(spark, csv_path, columns=schemas.SALE_COLUMNS)
     batch = feed.select(*schemas.SALE_COLUMNS).persist()
     try:
-        profile = profiling.batch_profile(batch).first().asDict()
         if replace or not storage.exists(spark, table):
-            result = ingest_replace(spark, batch, table, filter_column, filter_value)
-        else:
-            stored = spark.read.schema(schemas.RAW_SCHEMA).parquet(table)
-            result = ingest_append(spark, batch, stored, table, filter_column, filter_value)
+            return ingest_replace(spark, batch, table, filter_column, filter_value).report
+        profile = profiling.batch_profile(batch).first().asDict()
+        result = ingest_append(spark, batch, raw_table.read(spark, table), table, filter_column,
+                               filter_value)
         return {**profile, **result.report}
     finally:
         batch.unpersist()

@@ -17,11 +17,12 @@ from shelfwise.plans.feed_jobs import (
     CLEAN_COLUMNS_SQL,
     FILTER_COLUMN,
     FILTER_VALUE,
+    QUARANTINED_SQL,
     SALE_COLS_SQL,
     int_sql,
 )
 from shelfwise.session import new_work_dir
-from shelfwise.sources import csv_files, storage, tables
+from shelfwise.sources import csv_files, raw_table, storage, tables
 
 _KEY = int_sql("saleid")
 INGEST_REPLACE_RAW_SQL = f"""WITH d AS (
@@ -89,7 +90,16 @@ SELECT * FROM sales_stored WHERE saleid NOT IN (SELECT sale_key FROM w)
 UNION ALL
 SELECT sale_key, productid, productname, brand, category, retailerid, retailername, channel,
        location, quantity, price, date FROM w"""
+# Feed rows whose every value reads, cleaned, equal ones once.
+GOOD_FEED_ROWS_SQL = f"""SELECT DISTINCT {_KEY} AS saleid, * EXCLUDE (saleid) FROM (
+  SELECT {CLEAN_COLUMNS_SQL} FROM sales_feed WHERE NOT ({QUARANTINED_SQL}))"""
+LOAD_GOOD_FEED_ROWS_SQL = f"""SELECT * FROM sales_stored
+UNION ALL
+SELECT * EXCLUDE (n) FROM (
+  SELECT *, COUNT(*) OVER (PARTITION BY saleid) AS n FROM ({GOOD_FEED_ROWS_SQL}))
+WHERE n = 1 AND saleid NOT IN (SELECT saleid FROM sales_stored)"""
 # Round trips: the files read back equal what was written.
+WRITE_RAW_BY_MONTH_SQL = "SELECT * FROM sales_stored"
 READ_FEED_CSV_SQL = "SELECT DISTINCT * FROM sales_feed"
 WRITE_CLEAN_CSV_SQL = f"SELECT {CLEAN_COLUMNS_SQL} FROM sales_feed"
 
@@ -147,6 +157,23 @@ def quarantine_faulty_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         .select(*QUARANTINE_COLUMNS)
 
 
+def load_good_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw table after the feed's good rows were loaded and the others set aside."""
+    work = new_work_dir(spark, "good_rows")
+    stored = tables.sales_stored(spark, base_dir)
+    ingest.load_good_rows(spark, tables.sales_feed(spark, base_dir), stored, f"{work}/loaded",
+                          f"{work}/set_aside")
+    return stored.unionByName(raw_table.read(spark, f"{work}/loaded")
+                              .select(*schemas.SALE_COLUMNS))
+
+
+def write_raw_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw table stored by sale month, clustered by product, retailer and date, read back."""
+    path = raw_table.publish(tables.sales_stored(spark, base_dir),
+                             f"{new_work_dir(spark, 'raw_by_month')}/sales_data_raw")
+    return raw_table.read(spark, path).select(*schemas.SALE_COLUMNS)
+
+
 def first_requested_file(spark: SparkSession, base_dir: str) -> str | None:
     first = tables.ingest_runs(spark, base_dir).orderBy("requested_at", "run_id").first()
     return first["file_name"] if first else None
@@ -177,6 +204,13 @@ def replay_ingest_runs(spark: SparkSession, base_dir: str) -> DataFrame:
         "run_id", "rows_read", "rows_kept", "status", "table_rows")
 
 
+def expected_run_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The status each ingest request will end with, worked out without loading any."""
+    log = ingest.IngestLog(spark, new_work_dir(spark, "ingest_preview"),
+                           tables.table_path(base_dir, tables.SALES_STORED))
+    return log.preview(tables.ingest_runs(spark, base_dir), tables.sales_feed(spark, base_dir))
+
+
 def resume_ingest_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw table after all ingest requests, built by the restartable replay."""
     return _replay(spark, base_dir).table()

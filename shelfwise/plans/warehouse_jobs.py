@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions import DEFAULT_DATE
+from shelfwise.operators import dimensional
 from shelfwise.plans import models
 from shelfwise.plans.build import Warehouse
 from shelfwise.session import new_work_dir
@@ -172,3 +174,34 @@ def read_fact_month(spark: SparkSession, fact_path: str, month) -> DataFrame:
     return (storage.read_parquet(spark, fact_path).where(F.col("sale_month") == F.lit(month))
             .drop("sale_month"))
 
+
+def dim_products_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product dimension with its past: a version for each change of name, brand or category.
+
+    Sales with a defaulted date, product or attribute tell nothing of a product and are
+    passed over.
+    """
+    sales = tables.sales_stored(spark, base_dir).select(
+        F.col("productid").alias("product_id"), F.col("productname").alias("product_name"),
+        F.col("brand").alias("brand_name"), F.col("category").alias("category_name"),
+        "date", "saleid")
+    attributes = ["product_name", "brand_name", "category_name"]
+    known = (F.col("product_id") != 0) & (F.col("date") != F.lit(DEFAULT_DATE))
+    for name in attributes:
+        known &= F.col(name) != F.lit("Unknown")
+    return dimensional.versions(sales.where(known), "product_id", attributes, "date", "saleid")
+
+
+DIM_PRODUCTS_HISTORY_SQL = """WITH d AS (
+  SELECT productid AS product_id, date, productname AS product_name, brand AS brand_name,
+         category AS category_name
+  FROM sales_stored
+  WHERE productid <> 0 AND date <> DATE '1970-01-01' AND productname <> 'Unknown'
+    AND brand <> 'Unknown' AND category <> 'Unknown'
+  QUALIFY row_number() OVER (PARTITION BY productid, date ORDER BY saleid DESC) = 1),
+v AS (SELECT * FROM d QUALIFY
+  (product_name, brand_name, category_name) IS DISTINCT FROM
+  lag((product_name, brand_name, category_name)) OVER (PARTITION BY product_id ORDER BY date))
+SELECT product_id, product_name, brand_name, category_name, date AS start_date,
+       CAST(lead(date) OVER w - 1 AS DATE) AS end_date, lead(date) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY product_id ORDER BY date)"""

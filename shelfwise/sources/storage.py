@@ -157,27 +157,41 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return path
 
 
-def append(df: DataFrame, path: str) -> str:
+def append(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+           sort_by: Sequence[str] = ()) -> str:
     """Append ``df`` to the table at ``path`` (created if missing), all files at once.
 
     New files are written to a staged folder and then moved into the table, so a
     failed write leaves no part of the batch; a stop during the moves is made good
-    by the next use of the table.
+    by the next use of the table.  ``partition_by`` must be that of the table.
     """
     spark = df.sparkSession
     settle(spark, path)
     if not exists(spark, path):
-        return publish(df, path)
+        return publish(df, path, partition_by, sort_by)
     staged = _staged_name(path)
-    _write(df, staged)
-    fs, jstaged = filesystem(spark, staged)
+    _write(df, staged, partition_by, sort_by)
     batch = uuid.uuid4().hex[:12]
-    names = [status.getPath().getName() for status in fs.listStatus(jstaged)]
-    _move(spark, path, [(f"{staged}/{name}", f"{path.rstrip('/')}/{batch}-{name}")
-                        for name in names if name.startswith("part-")])
+    moves = []
+    for inner in _files_below(spark, staged):
+        folder, _, name = inner.rpartition("/")
+        if name.startswith("part-"):
+            moves.append((f"{staged}/{inner}",
+                          "/".join(filter(None, [path.rstrip("/"), folder, f"{batch}-{name}"]))))
+    _move(spark, path, moves)
     return path
 
 
+def _files_below(spark: SparkSession, folder: str) -> list[str]:
+    """The files in a folder and its subfolders, as paths relative to it."""
+    fs, jfolder = filesystem(spark, folder)
+    top = f"/{folder.rpartition('/')[2]}/"
+    files, found = fs.listFiles(jfolder, True), []
+    while files.hasNext():
+        found.append(files.next().getPath().toString().split(top, 1)[1])
+    return found
+
+
 def swap_partitions(spark: SparkSession, path: str, staged: str,
                     partitions: Iterable[str], discard_replaced: bool = False) -> None:
     """Replace the partition folders named in ``partitions`` by those of ``staged``.
