@@ -22,6 +22,9 @@ from shelfwise.sources import storage
 # of its content; only an empty unquoted field is.
 NULL_TOKEN = "\u0001"
 
+# The column that takes the text of a record whose fields do not match the header.
+RECORD = "_record"
+
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -52,6 +55,37 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], columns: Sequence[s
     return df
 
 
+def read_ragged_csv(spark: SparkSession, path: str | Sequence[str],
+                    columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Headed CSV files in which records may have too few or too many fields.
+
+    Returns the records with at most as many fields as the header, every column as text,
+    with ``is_short`` (fields are absent, which read as NULL), and the longer ones, their whole
+    text in ``record``.  Both have ``source_file`` and the partition folder values.  Commas, quotes and
+    line breaks within quotes do not count as fields.
+    """
+    paths = path if isinstance(path, str) else list(path)
+    by_lower = {c.lower(): c for c in columns}
+    found = spark.read.option("header", "true").csv(paths).columns
+    # In the files' own order, as the header check asks for it.
+    names = [c for c in found if c.lower() in by_lower]
+    extra = [c for c in found if c.lower() not in by_lower]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*names, RECORD]])
+    rows = (spark.read.schema(schema).option("header", "true").option("escape", '"')
+            .option("nullValue", NULL_TOKEN).option("multiLine", "true")
+            .option("enforceSchema", "false").option("columnPruning", "false")
+            .option("columnNameOfCorruptRecord", RECORD)
+            .csv(paths).withColumn("source_file", F.col("_metadata.file_path")))
+    # Only records whose number of fields is not the header's come with their text.
+    outside_quotes = F.regexp_replace(F.col(RECORD), '"[^"]*"', "")
+    fields = F.length(outside_quotes) - F.length(F.replace(outside_quotes, F.lit(","))) + 1
+    is_long = F.coalesce(fields > len(names), F.lit(False))
+    named = {by_lower[c.lower()]: F.col(c).alias(by_lower[c.lower()]) for c in names}
+    values = [*[named[c] for c in columns], *extra, "source_file"]
+    return (rows.where(~is_long).select(*values, F.col(RECORD).isNotNull().alias("is_short")),
+            rows.where(is_long).select(*values, F.col(RECORD).alias("record")))
+
+
 def with_record_numbers(df: DataFrame, file_col: str = "source_file",
                         name: str = "line_no", first: int = 2) -> DataFrame:
     """Number each file's records in file order (the header is line 1).
