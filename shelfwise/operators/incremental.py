@@ -27,13 +27,6 @@ def mark_value(df: DataFrame, col: str):
     return df.agg(F.max(col)).first()[0]
 
 
-def after_mark(source: DataFrame, source_col: str, mark) -> DataFrame:
-    """Rows strictly after ``mark``; every row when there is no mark."""
-    if mark is None:
-        return source
-    return source.where(F.col(source_col) > F.lit(mark))
-
-
 def after_high_water_mark(source: DataFrame, target: DataFrame, source_col: str,
                           target_col: str) -> DataFrame:
     """Source rows dated strictly after the target's latest date (all rows if it is empty).
