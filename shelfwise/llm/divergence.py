@@ -4,7 +4,9 @@ Beside plain rules on length and repetition, a document's make-up is compared wi
 of its language: the shares of kinds of characters, and the shares of common words.
 The distance is the Jensen-Shannon distance, from 0 (alike) to 1 (nothing shared).
 Short texts have no settled make-up, so the comparison asks for a minimum length, and
-a language with few sound documents has no reference.
+a language with few sound documents has no reference.  How far common words stray depends
+on the language and, as short texts stray further, on the length, so the limit of that
+distance follows from the sound documents of the same language and length.
 
 All of it is column expressions; texts stay in the JVM, and only a small row of counts
 for each document is stored between the passes.
@@ -12,8 +14,6 @@ for each document is stored between the passes.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +34,14 @@ MOST_REPEATED_PERCENT = 50
 # Words a text needs before its make-up is compared, and sound documents a language needs.
 COMPARED_FROM_WORDS = 50
 REFERENCE_DOCUMENTS = 20
-# Distances beyond which a document is unlike its language.
+# Distance beyond which a document's characters are unlike its language.
 MOST_CHARACTER_DISTANCE = 0.3
-MOST_WORD_DISTANCE = 0.6
+# Its words are unlike it from so many interquartile ranges above the upper quartile on, but
+# never below a distance that also a language with hardly any common words has now and then.
+WORD_RANGES = 1.5
+LEAST_WORD_LIMIT = 0.15
+# Each length class reaches to twice the length of the one before; the last is open.
+LAST_LENGTH_CLASS = 4
 
 
 def _repeated_words(hashes: Column, ordered: Column) -> Column:
@@ -118,8 +123,34 @@ def references(counted: DataFrame) -> DataFrame:
         .where(F.col("documents") >= REFERENCE_DOCUMENTS).drop("documents")
 
 
+def _length_class() -> Column:
+    return F.least(F.floor(F.log2(F.col("n_words") / COMPARED_FROM_WORDS)).cast("int"),
+                   F.lit(LAST_LENGTH_CLASS))
+
+
+def word_limits(sound: DataFrame, word_ranges: float = WORD_RANGES) -> DataFrame:
+    """The largest usual word distance of each language, by length class.
+
+    ``sound`` has lang, n_words and word_distance of all sound documents; copies count
+    once.  ``limits`` maps each length class with enough documents to its limit, and -1 to
+    that of all lengths.
+    """
+    low, high = (F.get("quartiles", F.lit(i)) for i in (0, 1))
+    # Rounded, so that the exact quartiles need no more than a thousand counts.
+    return sound.select("lang", "n_words", "word_distance").distinct() \
+        .select("lang", F.explode(F.array(_length_class(), F.lit(-1))).alias("length_class"),
+                F.round("word_distance", 3).alias("distance")) \
+        .groupBy("lang", "length_class").agg(
+            F.percentile("distance", [0.25, 0.75]).alias("quartiles"),
+            F.count(F.lit(1)).alias("documents")) \
+        .where(F.col("documents") >= REFERENCE_DOCUMENTS) \
+        .groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct(
+            "length_class", F.greatest(high + word_ranges * (high - low),
+                                       F.lit(LEAST_WORD_LIMIT))))).alias("limits"))
+
+
 def judge(docs: DataFrame, most_character_distance: float = MOST_CHARACTER_DISTANCE,
-          most_word_distance: float = MOST_WORD_DISTANCE) -> DataFrame:
+          word_ranges: float = WORD_RANGES) -> DataFrame:
     """The counts, distances and verdict of every document.
 
     ``docs`` needs doc_id, text and lang; other columns are ignored.  Returns doc_id,
@@ -138,15 +169,20 @@ def judge(docs: DataFrame, most_character_distance: float = MOST_CHARACTER_DISTA
         .alias("base_failed")).checkpoint()
     known = references(counted).withColumnRenamed("lang", "language")
     compared = F.col("n_words") >= COMPARED_FROM_WORDS
-    joined = counted.join(known, F.col("lang").eqNullSafe(F.col("language")), "left") \
+    measured = counted.join(known, F.col("lang").eqNullSafe(F.col("language")), "left") \
         .withColumn("character_distance", F.when(
             compared, jensen_shannon(F.col("characters"), F.col("language_characters")))) \
         .withColumn("word_distance", F.when(
-            compared, jensen_shannon(F.col("word_shares"), F.col("language_words"))))
-    unlike = reduce(lambda a, b: a | b, [
-        F.coalesce(F.col(name) > limit, F.lit(False)) for name, limit in
-        (("character_distance", most_character_distance), ("word_distance", most_word_distance))])
-    return joined.select(
+            compared, jensen_shannon(F.col("word_shares"), F.col("language_words")))) \
+        .withColumn("unlike", F.coalesce(
+            F.col("character_distance") > most_character_distance, F.lit(False))) \
+        .drop("characters", "word_shares", *known.columns).checkpoint()
+    limits = word_limits(measured.where(
+        ~F.col("base_failed") & ~F.col("unlike") & F.col("word_distance").isNotNull()), word_ranges)
+    limit = F.coalesce(F.col("limits")[_length_class()], F.col("limits")[-1])
+    return measured.join(limits.withColumnRenamed("lang", "language"),
+                         F.col("lang").eqNullSafe(F.col("language")), "left").select(
         "doc_id", "row_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "character_distance", "word_distance",
-        (~F.col("base_failed") & ~unlike).alias("kept"))
+        (~F.col("base_failed") & ~F.col("unlike")
+         & ~F.coalesce(F.col("word_distance") > limit, F.lit(False))).alias("kept"))
