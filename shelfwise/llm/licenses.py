@@ -23,27 +23,32 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import prepare_python, texts
 
+Notice = tuple[str, str] | tuple[str, str, float]
+
 # Phrases whose words, standing consecutively, name a license.
 PHRASES = (("gnu general public license", "gpl"), ("apache license", "apache"),
            ("cc by", "cc-by"), ("mit license", "mit"))
-# Notices as they are put on works, and the label of each.
+# Notices as they are put on works, the label of each and the share of its words that must
+# be there.  Where one word tells a license from another, that is all of them.
 NOTICES = (
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the "
-            "terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the "
-             "terms of the GNU Lesser General Public License"),
+            "terms of the GNU General Public License as published by the Free Software Foundation", 1.0),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3.", 1.0),
+    ("lgpl", "free software; you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License", 1.0),
     ("apache", "Licensed under the Apache License, Version 2.0; you may not use this file except "
-               "in compliance with the License."),
+               "in compliance with the License.", 1.0),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files"),
+            "software and associated documentation files", 0.8),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
-            "permitted provided that the following conditions are met"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
-    ("all-rights-reserved", "All rights reserved."),
+            "permitted provided that the following conditions are met", 0.8),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+     1.0),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0.", 1.0),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0.", 1.0),
+    ("all-rights-reserved", "All rights reserved.", 1.0),
 )
+# For notices that come without a share of their own.
 CONTAINMENT = 0.8
 
 # Words are digits, small letters and all beyond ASCII; A-Z is lower-cased first.
@@ -74,18 +79,18 @@ def phrase_places(words: list[bytes],
 class NoticeIndex:
     """The notices' words, rarest first, and the notices to try for each rare word."""
 
-    def __init__(self, notices: Sequence[tuple[str, str]], frequency: dict[bytes, int],
+    def __init__(self, notices: Sequence[Notice], frequency: dict[bytes, int],
                  containment: float):
-        vocabulary = {word for _, text in notices for word in words_of(text.encode())}
+        vocabulary = {word for _, text, *_ in notices for word in words_of(text.encode())}
         ranked = sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
         self.rank = {word: i for i, word in enumerate(ranked)}
         self.notices = []
         self.tried: dict[bytes, list[int]] = {}
-        for label, text in notices:
+        for label, text, *own in notices:
             words = sorted(set(words_of(text.encode())), key=self.rank.__getitem__)
             if not words:
                 continue
-            need = max(1, math.ceil(containment * len(words) - 1e-9))
+            need = max(1, math.ceil((own or [containment])[0] * len(words) - 1e-9))
             for word in words[:len(words) - need + 1]:
                 self.tried.setdefault(word, []).append(len(self.notices))
             self.notices.append((label, words, need))
@@ -130,16 +135,16 @@ def word_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int
     return {bytes(row["word"]): row["texts"] for row in rows}
 
 
-def scan(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
+def scan(docs: DataFrame, notices: Sequence[Notice] = NOTICES,
          containment: float = CONTAINMENT) -> DataFrame:
     """The license phrases and notices of every document.
 
     Returns doc_id, n_words, places (label and first word of each phrase place) and
-    notices (label, line and share for each line that holds at least ``containment`` of
-    the different words of a notice).  NULL and empty texts have neither; repeated rows
+    notices (label, line and share for each line that holds enough of the different words
+    of a notice: the share that the notice names, or else ``containment``).  NULL and empty texts have neither; repeated rows
     give equal results; other columns are ignored.
     """
-    vocabulary = {word for _, text in notices for word in words_of(text.encode())}
+    vocabulary = {word for _, text, *_ in notices for word in words_of(text.encode())}
     index = NoticeIndex(notices, word_frequencies(docs, vocabulary), containment)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     place = pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64())]))
