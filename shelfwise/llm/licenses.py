@@ -7,6 +7,10 @@ n words must hold one of its n - need + 1 rarest (prefix filter), have at least
 words (length filter) and, from its first common word on, enough words left on both
 sides (position filter).  What passes is counted out, so no match is lost.
 
+Notices are often wrapped, so any run of words across line breaks that is as long as
+the notice is a text block too.  Longer runs would gather the words of a notice from all
+over a text.
+
 The notices are a small table given by the caller; each task joins its texts with it.
 Only the frequencies of the notices' own words are gathered from the corpus.
 """
@@ -85,6 +89,7 @@ class NoticeIndex:
         ranked = sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
         self.rank = {word: i for i, word in enumerate(ranked)}
         self.notices = []
+        self.lengths: list[int] = []
         self.tried: dict[bytes, list[int]] = {}
         for label, text, *own in notices:
             words = sorted(set(words_of(text.encode())), key=self.rank.__getitem__)
@@ -94,11 +99,17 @@ class NoticeIndex:
             for word in words[:len(words) - need + 1]:
                 self.tried.setdefault(word, []).append(len(self.notices))
             self.notices.append((label, words, need))
+            self.lengths.append(len(words_of(text.encode())))
 
     def matches(self, text: bytes) -> list[tuple[str, int, float]]:
-        """(label, line from 0, share of the notice's words) for each notice a line holds."""
+        """(label, line from 0, share of the notice's words) for each place of a notice.
+
+        Those within a line come first, then those that are wrapped, by their first line.
+        """
         found = []
-        for number, line in enumerate(text.translate(_LINE_TABLE).split(b"\n")):
+        whole: set[tuple[int, int]] = set()
+        lines = text.translate(_LINE_TABLE).split(b"\n")
+        for number, line in enumerate(lines):
             block = set(line.split())
             tried = {i for word in block.intersection(self.tried) for i in self.tried[word]}
             if not tried:
@@ -114,9 +125,63 @@ class NoticeIndex:
                 held = sum(word in block for word in words[first:])
                 if held >= need:
                     found.append((label, number, held / len(words)))
+                    whole.add((i, number))
+        return found + self._wrapped(lines, whole) if len(lines) > 1 else found
+
+    def _wrapped(self, lines: list[bytes],
+                 whole: set[tuple[int, int]]) -> list[tuple[str, int, float]]:
+        """Matches across line breaks; ``whole`` has (notice, line) of those within a line."""
+        present = {word for line in lines for word in line.split()}
+        tried = {i for word in present.intersection(self.tried) for i in self.tried[word]}
+        tried = [i for i in sorted(tried)
+                 if len(present.intersection(self.notices[i][1])) >= self.notices[i][2]]
+        if not tried:
+            return []
+        places: dict[bytes, list[tuple[int, int]]] = {}
+        at = 0
+        for number, line in enumerate(lines):
+            inside = line.split()
+            for place, word in enumerate(inside, at):
+                if word in self.rank:
+                    places.setdefault(word, []).append((place, number))
+            at += len(inside)
+        found = []
+        for i in tried:
+            label, words, need = self.notices[i]
+            spots = sorted((*spot, word) for word in words for spot in places.get(word, ()))
+            for first, last, held in _fullest_runs(spots, self.lengths[i], need):
+                if first < last and not any((i, n) in whole for n in range(first, last + 1)):
+                    found.append((label, first, held / len(words)))
         return found
 
 
+def _fullest_runs(spots: list[tuple[int, int, bytes]], length: int,
+                  need: int) -> Iterator[tuple[int, int, int]]:
+    """(first line, last line, different words) of runs of ``length`` words with ``need`` or more.
+
+    ``spots`` are (place, line, word) in order.  Of runs that overlap, the fullest counts.
+    """
+    held: Counter[bytes] = Counter()
+    start, best, best_end = 0, None, -1
+    for place, line, word in spots:
+        held[word] += 1
+        while spots[start][0] <= place - length:
+            gone = spots[start][2]
+            held[gone] -= 1
+            if not held[gone]:
+                del held[gone]
+            start += 1
+        if len(held) < need:
+            continue
+        if best and spots[start][0] > best_end:
+            yield best
+            best = None
+        if not best or len(held) > best[2]:
+            best, best_end = (spots[start][1], line, len(held)), place
+    if best:
+        yield best
+
+
 def word_frequencies(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
     """In how many texts of the whole corpus each word of a small vocabulary stands."""
     prepare_python(docs.sparkSession)
@@ -140,8 +205,8 @@ def scan(docs: DataFrame, notices: Sequence[Notice] = NOTICES,
     """The license phrases and notices of every document.
 
     Returns doc_id, n_words, places (label and first word of each phrase place) and
-    notices (label, line and share for each line that holds enough of the different words
-    of a notice: the share that the notice names, or else ``containment``).  NULL and empty texts have neither; repeated rows
+    notices (label, first line and share for each block that holds enough of the different
+    words of a notice: the share that the notice names, or else ``containment``).  NULL and empty texts have neither; repeated rows
     give equal results; other columns are ignored.
     """
     vocabulary = {word for _, text, *_ in notices for word in words_of(text.encode())}
