@@ -18,7 +18,7 @@ import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -406,6 +406,56 @@ def _request_filter() -> Column:
     return F.when(no_filter, F.lit(True)).otherwise(F.coalesce(test, F.lit(False)))
 
 
+def expected_statuses(runs: DataFrame, feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """(run_id, status) that a replay of all requests on the table ``stored`` must end with.
+
+    Worked out from joins and grouped counts, apart from ``IngestLog``, so that a replay can
+    be checked against it.  A sound replacing run always loads and starts a new stretch of the
+    table.  Within a stretch, an appending run loads once it is the first undecided one for
+    all of its keys, and fails once a loaded run has one of them; each round settles the
+    earliest undecided run of every stretch at least.
+    """
+    requests = runs.withColumn("turn", F.struct("requested_at", "run_id"))
+    asked = requests.select("run_id", "file_name", "filter_column", "filter_value")
+    keys = (cleaning.clean_sales_rows(asked.join(feed.distinct(), "file_name"))
+            .select("run_id", parsing.parse_long(schemas.KEY_COLUMN).alias("key"),
+                    _request_filter().alias("kept"))
+            .groupBy("run_id", "key").agg(F.count_if("kept").alias("kept")).checkpoint())
+    counted = keys.groupBy("run_id").agg(
+        F.sum("kept").alias("kept"),
+        F.count_if(F.col("key").isNull() & (F.col("kept") > 0)).alias("bad"),
+        F.count_if(F.col("key").isNotNull() & (F.col("kept") > 1)).alias("repeated"))
+    judged = requests.join(counted, "run_id", "left").select(
+        "run_id", "turn", F.coalesce("replace_table", F.lit(False)).alias("replaces"),
+        F.when(F.col("kept").isNull(), "missing_file").when(F.col("kept") == 0, "empty")
+        .when(F.col("bad") > 0, "bad_key").when(F.col("repeated") > 0, "repeated_key")
+        .alias("fault"))
+    replaced = F.when(F.col("fault").isNull() & F.col("replaces"), F.col("turn"))
+    # One row for each request, so a single ordered window is small.
+    judged = judged.withColumn("stretch", F.max(replaced).over(Window.orderBy("turn"))).checkpoint()
+
+    claims = (keys.where("kept > 0").join(judged.where("fault IS NULL"), "run_id")
+              .select("run_id", "turn", "stretch", "key").checkpoint())
+    on_stored = (claims.where("stretch IS NULL")
+                 .join(stored.select(F.col("saleid").alias("key")), "key", "left_semi")
+                 .select("run_id", F.lit("stored_key").alias("found")).distinct())
+    state = judged.join(on_stored, "run_id", "left").select("run_id", F.coalesce(
+        "fault", F.when(F.col("replaces"), "loaded"), "found").alias("status")).checkpoint()
+    same_key = Window.partitionBy("stretch", "key")
+    while not state.where("status IS NULL").isEmpty():
+        found = (claims.join(state, "run_id")
+                 .withColumn("held", F.max(F.coalesce(F.col("status") == "loaded", F.lit(False)))
+                             .over(same_key))
+                 .withColumn("next", F.min(F.when(F.col("status").isNull(), F.col("turn")))
+                             .over(same_key))
+                 .where("status IS NULL").groupBy("run_id").agg(
+                     F.when(F.bool_or("held"), "stored_key")
+                     .when(F.bool_and(F.col("next") == F.col("turn")), "loaded").alias("found")))
+        state = state.join(found, "run_id", "left") \
+            .select("run_id", F.coalesce("status", "found").alias("status")).checkpoint()
+    return state
+
+
 def merge_feed(clean_keyed: DataFrame, file_times: DataFrame, stored: DataFrame) -> DataFrame:
     """Upsert feed rows into the raw table by key, the latest delivered version winning.
 

@@ -206,9 +206,9 @@ def replay_ingest_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def expected_run_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The status each ingest request will end with, worked out without loading any."""
-    log = ingest.IngestLog(spark, new_work_dir(spark, "ingest_preview"),
-                           tables.table_path(base_dir, tables.SALES_STORED))
-    return log.preview(tables.ingest_runs(spark, base_dir), tables.sales_feed(spark, base_dir))
+    return ingest.expected_statuses(tables.ingest_runs(spark, base_dir),
+                                    tables.sales_feed(spark, base_dir),
+                                    tables.sales_stored(spark, base_dir))
 
 
 def resume_ingest_runs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from sales_tables import duck
 from shelfwise import schemas
-from shelfwise.plans import build_jobs, ingest
+from shelfwise.plans import build_jobs, ingest, ingest_jobs
 from shelfwise.plans.feed_jobs import CLEAN_COLUMNS_SQL
 from shelfwise.plans.warehouse_jobs import WAREHOUSE_CTES
 from shelfwise.session import new_work_dir
@@ -152,6 +152,15 @@ def test_replay_matches_simulation(spark, name, small_dir):
     assert {r["saleid"] for r in log.table().select("saleid").collect()} == keys
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_expected_statuses_do_not_depend_on_the_replay(spark, name, small_dir, monkeypatch):
+    base_dir = small_dir.replace("sf0.001", name)
+    monkeypatch.setattr(ingest.IngestLog, "_decisions", lambda *_: iter(()))
+    got = {r["run_id"]: r["status"]
+           for r in ingest_jobs.expected_run_statuses(spark, base_dir).collect()}
+    assert got == {run: row[2] for run, row in simulate_replay(base_dir)[0].items()}
+
+
 class Interrupted(Exception):
     """Simulated crash between writing a batch and recording the run."""
 
