@@ -274,13 +274,13 @@ class IngestLog:
         base_keys = (storage.read_parquet(self.spark, self.base_path).select(F.col("saleid").alias("_k"))
                      .distinct().withColumn("_base", F.lit(True)))
         flagged = per_key.join(base_keys, "_k", "left")
-        # Requests that share keys, from the few different sets of requests that keep a key.
+        # Requests share keys if both are in one of the few different sets of requests that keep
+        # a key.  A set is named by its smallest key, as each key has one set.
         sets = (keyed.where("_kept AND _k IS NOT NULL").groupBy("_k")
                 .agg(F.array_sort(F.collect_set("run_id")).alias("runs"))
-                .where(F.size("runs") > 1).select("runs").distinct())
-        shares = (sets.select(F.explode("runs").alias("run_id"), "runs")
-                  .select("run_id", F.explode("runs").alias("other"))
-                  .groupBy("run_id").agg(F.collect_set("other").alias("shares")))
+                .where(F.size("runs") > 1).groupBy("runs").agg(F.min("_k").alias("key_set")))
+        shared = (sets.select(F.explode("runs").alias("run_id"), "key_set")
+                  .groupBy("run_id").agg(F.collect_set("key_set").alias("key_sets")))
         stats = flagged.groupBy("run_id").agg(
             F.sum("_n").cast("bigint").alias("rows_read"),
             F.sum("_nk").cast("bigint").alias("rows_kept"),
@@ -289,7 +289,7 @@ class IngestLog:
             F.sum(F.when(F.col("_k").isNotNull() & (F.col("_nk") > 1), F.col("_nk"))
                   .otherwise(0)).cast("bigint").alias("repeated_key_rows"),
             F.sum(F.when(F.col("_base") & (F.col("_nk") > 0), F.col("_nk")).otherwise(0))
-            .cast("bigint").alias("base_key_rows")).join(shares, "run_id", "left")
+            .cast("bigint").alias("base_key_rows")).join(shared, "run_id", "left")
         storage.publish(stats, stats_path)
         return storage.read_parquet(self.spark, stats_path)
 
@@ -299,7 +299,9 @@ class IngestLog:
             row_hash = F.xxhash64(F.to_json(F.struct(*rows.columns)))
             return tuple(rows.agg(F.count(F.lit(1)), F.sum(row_hash.cast("decimal(38,0)"))).first())
 
-        digest = hashlib.sha256(repr((content(runs), content(feed))).encode()).hexdigest()[:16]
+        # With the name of the layout, so that statistics stored in another one are not read.
+        told = repr(("key_sets", content(runs), content(feed)))
+        digest = hashlib.sha256(told.encode()).hexdigest()[:16]
         return f"{self.state_dir}/prepared/{digest}"
 
     def run(self, runs: DataFrame, feed: DataFrame, max_runs: int | None = None,
@@ -343,7 +345,7 @@ class IngestLog:
         on_base = paths[0] == self.base_path
         # Runs that keep a key of the batches loaded before this call, which stay until replaced.
         earlier = self._holding_keys_of(paths[1:] if on_base else paths, batches)
-        loaded: set[int] = set()
+        loaded: set[int] = set()  # the key sets of the runs loaded since
         for run in (runs.select("run_id", "requested_at", "replace_table")
                     .join(stats, "run_id", "left").orderBy("requested_at", "run_id").collect()):
             if run["run_id"] in done:
@@ -358,13 +360,13 @@ class IngestLog:
             elif run["repeated_key_rows"]:
                 status = "repeated_key"
             elif not replace and (on_base and run["base_key_rows"] or run["run_id"] in earlier
-                                  or not loaded.isdisjoint(run["shares"] or ())):
+                                  or not loaded.isdisjoint(run["key_sets"] or ())):
                 status = "stored_key"
             else:
                 status = "loaded"
                 if replace:
                     on_base, earlier, loaded, table_rows = False, set(), set(), 0
-                loaded.add(run["run_id"])
+                loaded.update(run["key_sets"] or ())
                 table_rows += run["rows_kept"]
             yield {"run_id": run["run_id"], "replace_table": replace, "status": status,
                    "rows_read": run["rows_read"] or 0, "rows_kept": run["rows_kept"] or 0,

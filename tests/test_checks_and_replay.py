@@ -161,6 +161,17 @@ def test_expected_statuses_do_not_depend_on_the_replay(spark, name, small_dir, m
     assert got == {run: row[2] for run, row in simulate_replay(base_dir)[0].items()}
 
 
+def test_requests_for_one_file_are_not_paired(spark, small_dir):
+    feed = tables.sales_feed(spark, small_dir)
+    name = feed.where("try_cast(saleid AS bigint) > 0").first()["file_name"]
+    runs = spark.range(30).selectExpr(
+        "id AS run_id", f"'{name}' AS file_name", "false AS replace_table",
+        "'' AS filter_column", "'' AS filter_value")
+    log = ingest.IngestLog(spark, new_work_dir(spark, "replay-shared"),
+                           tables.table_path(small_dir, tables.SALES_STORED))
+    assert [len(r["key_sets"]) for r in log.prepare(runs, feed).collect()] == [1] * 30
+
+
 class Interrupted(Exception):
     """Simulated crash between writing a batch and recording the run."""
 
