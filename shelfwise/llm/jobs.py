@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (byte_bpe, divergence, licenses, mixing, quality, secret_tags, simhash,
-                           suffix_dedup, topk_search)
+from shelfwise.llm import (byte_bpe, divergence, infill, licenses, mixing, passage_graph, quality,
+                           secret_tags, simhash, source_audit, suffix_dedup, topk_search)
 from shelfwise.sources.tables import read_table
 
 # One in so many vectors is a query of the vector search.
@@ -119,3 +119,65 @@ def without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = suffix_dedup.remove_repeats(read_table(spark, base_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_known_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the long passages of earlier documents."""
+    kept = passage_graph.remove_known_passages(read_table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def source_distances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each apart."""
+    return source_audit.audit(read_table(spark, base_dir, "documents"))
+
+
+SOURCE_DISTANCES_SQL = r"""
+WITH docs AS (
+  SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+         coalesce(text, '') AS text
+  FROM documents),
+terms AS (
+  SELECT doc, lang, source, translate(unnest(regexp_extract_all(
+           text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+           'abcdefghijklmnopqrstuvwxyz') AS term
+  FROM docs),
+kept AS (
+  SELECT lang, term, count(*)::HUGEINT AS n FROM terms GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+groups AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+  SELECT lang, source, term, count(t.doc)::HUGEINT AS n
+  FROM groups JOIN kept USING (lang) LEFT JOIN terms t USING (lang, source, term) GROUP BY ALL),
+shares AS (
+  SELECT lang, source, term, n, 1 + 1000000000 * (n + 1) // (
+           sum(n) OVER (PARTITION BY lang, source) + count(*) OVER (PARTITION BY lang, source)) AS p
+  FROM counts),
+language AS (
+  SELECT lang, term, 1 + 1000000000 * (n + 1) // (
+           sum(n) OVER (PARTITION BY lang) + count(*) OVER (PARTITION BY lang)) AS q
+  FROM kept),
+pairs AS (
+  SELECT a.lang, a.source, b.source AS item,
+         coalesce(sum((x.p - y.p) * (x.p - y.p) // y.p), 0) AS value
+  FROM groups a JOIN groups b ON a.lang = b.lang AND a.source <> b.source
+  LEFT JOIN shares x ON x.lang = a.lang AND x.source = a.source
+  LEFT JOIN shares y ON y.lang = b.lang AND y.source = b.source AND y.term = x.term
+  WHERE x.term IS NULL OR y.term IS NOT NULL GROUP BY ALL),
+found AS (
+  SELECT lang, source, 'pair' AS part, item, value FROM pairs
+  UNION ALL
+  SELECT lang, source, 'term', term, (p - q) * (p - q) // q
+  FROM shares JOIN language USING (lang, term) WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value, row_number() OVER (
+         PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM found QUALIFY part = 'pair' OR rank <= 200
+"""
+
+
+def infill_forms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document made ready for fill-in-the-middle training, and restored from that."""
+    made = infill.transform(read_table(spark, base_dir, "documents"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars",
+                       "middle_chars", _sha256(F.col("output")).alias("output_sha256"),
+                       _sha256(infill.restore(F.col("output"), F.col("form")))
+                       .alias("restored_sha256"))
