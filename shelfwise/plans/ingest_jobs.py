@@ -218,14 +218,10 @@ def resume_ingest_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_feed_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write each delivered file as headed CSV and read the folder back as text."""
-    work = new_work_dir(spark, "feed_csv")
-    feed = tables.sales_feed(spark, base_dir).distinct()
-    path = csv_files.write_csv(feed, f"{work}/files", columns=schemas.SALE_COLUMNS,
-                               header=schemas.CSV_HEADER, one_file_per="file_name",
-                               order_by=["line_no"])
-    back = csv_files.read_csv(spark, path, columns=schemas.SALE_COLUMNS)
-    return csv_files.with_record_numbers(back).select(*schemas.SALE_COLUMNS, "file_name",
-                                                      "line_no")
+    path = f"{new_work_dir(spark, 'feed_csv')}/files"
+    csv_files.write_numbered_csv(tables.sales_feed(spark, base_dir), path, schemas.SALE_COLUMNS,
+                                 "file_name", "line_no", schemas.CSV_HEADER)
+    return csv_files.read_numbered_csv(spark, path, schemas.SALE_COLUMNS, "file_name", "line_no")
 
 
 def write_clean_csv(spark: SparkSession, base_dir: str) -> DataFrame:

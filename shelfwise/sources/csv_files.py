@@ -22,7 +22,8 @@ from shelfwise.sources import storage
 # of its content; only an empty unquoted field is.
 NULL_TOKEN = "\u0001"
 
-# The column that takes the text of a record whose fields do not match the header.
+# The column that takes the text of a record whose fields do not match the header, or its
+# place in the file.
 RECORD = "_record"
 
 WRITE_OPTIONS = {
@@ -98,6 +99,36 @@ def with_record_numbers(df: DataFrame, file_col: str = "source_file",
     return ordered.withColumn(name, (F.row_number().over(w) + first - 1).cast("bigint")).drop("_pos")
 
 
+def _numbers_path(path: str) -> str:
+    """Where the line numbers of the files at ``path`` are kept: beside them, out of their readers' way."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_line_numbers/{name}"
+
+
+def write_numbered_csv(df: DataFrame, path: str, columns: Sequence[str], one_file_per: str,
+                       number: str, header: Sequence[str] | None = None) -> str:
+    """Write headed CSV files in the order of ``number``, and keep each line's number beside them.
+
+    The numbers of a file may have gaps, and different lines may share one; rows equal in
+    every column are written once.  ``read_numbered_csv`` gives each line its number back.
+    """
+    rows = df.select(*columns, one_file_per, number).distinct()
+    # A strict order, as no two rows are equal: a row's place is the same in both writes.
+    order = [number, *columns]
+    place = F.row_number().over(Window.partitionBy(one_file_per).orderBy(*order))
+    storage.publish(rows.select(one_file_per, place.cast("bigint").alias(RECORD), number),
+                    _numbers_path(path))
+    return write_csv(rows, path, columns, header, one_file_per, order)
+
+
+def read_numbered_csv(spark: SparkSession, path: str, columns: Sequence[str], one_file_per: str,
+                      number: str) -> DataFrame:
+    """The lines of ``write_numbered_csv`` as text, with their file and number."""
+    lines = with_record_numbers(read_csv(spark, path, columns), name=RECORD, first=1)
+    numbers = storage.read_parquet(spark, _numbers_path(path))
+    return lines.join(numbers, [one_file_per, RECORD]).select(*columns, one_file_per, number)
+
+
 def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
               header: Sequence[str] | None = None, one_file_per: str | None = None,
               order_by: Sequence[str] = ()) -> str:
