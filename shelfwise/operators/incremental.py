@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import month_start
 from shelfwise.sources import storage
+from shelfwise.sources.key_index import KeyIndex
 
 
 def high_water_mark(df: DataFrame, col: str) -> DataFrame:
@@ -67,20 +68,24 @@ def _partition_dir(names: Sequence[str], values: Sequence) -> str:
 def upsert_partitioned(spark: SparkSession, path: str, delta: DataFrame, key: str,
                        partition_cols: Sequence[str],
                        partition_exprs: dict[str, Column],
-                       sort_by: Sequence[str] = (),
-                       discard_replaced: bool = False) -> list[tuple]:
+                       sort_by: Sequence[str] = (), discard_replaced: bool = False,
+                       options: dict[str, str] | None = None,
+                       index: KeyIndex | None = None) -> list[tuple]:
     """Upsert ``delta`` by ``key`` into the partitioned table at ``path``.
 
     Touched partitions are those of the delta rows and those holding old
     copies of delta keys (a key whose date moved).  Only they are rewritten:
     their new content (kept rows plus delta rows) is written to a staged folder
-    and swapped in; a touched partition left without rows disappears.
-    Returns the touched partition values.
+    and swapped in; a touched partition left without rows disappears.  An ``index`` of the
+    table's keys (with its only partition column as place) tells where old copies may be;
+    without one the keys of the whole table are read.  ``options`` are the table's write
+    options.  Returns the touched partition values.
     """
     stored = storage.read_parquet(spark, path)
     delta_p = delta.withColumns(partition_exprs)
     delta_keys = delta.select(key).distinct()
-    old_parts = stored.join(delta_keys, key, "left_semi").select(*partition_cols)
+    old_parts = index.find(delta_keys).select(index.place) if index is not None else \
+        stored.join(delta_keys, key, "left_semi").select(*partition_cols)
     new_parts = delta_p.select(*partition_cols)
     touched = [tuple(r) for r in old_parts.unionByName(new_parts).distinct().collect()]
     if not touched:
@@ -88,7 +93,9 @@ def upsert_partitioned(spark: SparkSession, path: str, delta: DataFrame, key: st
     in_touched = _in_partitions(partition_cols, touched)
     kept = stored.where(in_touched).join(delta_keys, key, "left_anti")
     content = kept.unionByName(delta_p.select(*stored.columns))
-    staged = storage.write_staged_partitions(content, path, partition_cols, sort_by)
+    staged = storage.write_staged_partitions(content, path, partition_cols, sort_by, options)
+    if index is not None:
+        index.add(delta_p)
     storage.swap_partitions(spark, path, staged,
                             [_partition_dir(partition_cols, t) for t in touched],
                             discard_replaced=discard_replaced)
@@ -109,7 +116,8 @@ def _in_partitions(cols: Sequence[str], values: Sequence[tuple]) -> Column:
 
 def replace_partitions(spark: SparkSession, path: str, recomputed: DataFrame,
                        partition_cols: Sequence[str], touched: Sequence[tuple],
-                       sort_by: Sequence[str] = (), discard_replaced: bool = False) -> None:
+                       sort_by: Sequence[str] = (), discard_replaced: bool = False,
+                       options: dict[str, str] | None = None) -> None:
     """Replace the ``touched`` partitions of the table at ``path`` by ``recomputed``.
 
     ``recomputed`` must hold exactly the new rows of the touched partitions;
@@ -118,7 +126,8 @@ def replace_partitions(spark: SparkSession, path: str, recomputed: DataFrame,
     if not touched:
         return
     staged = storage.write_staged_partitions(
-        recomputed.where(_in_partitions(partition_cols, touched)), path, partition_cols, sort_by)
+        recomputed.where(_in_partitions(partition_cols, touched)), path, partition_cols, sort_by,
+        options)
     storage.swap_partitions(spark, path, staged,
                             [_partition_dir(partition_cols, t) for t in touched],
                             discard_replaced=discard_replaced)

@@ -28,6 +28,7 @@ from shelfwise.functions import DEFAULT_DATE, month_start, parse_date
 from shelfwise.operators import checks, dimensional, incremental, keys
 from shelfwise.plans import ingest, models
 from shelfwise.sources import raw_table, storage
+from shelfwise.sources.key_index import KeyIndex
 
 RAW = "sales_data_raw"
 MODEL_ORDER = ["stg_sales_data", "dim_brands", "dim_categories", "dim_retailers",
@@ -52,11 +53,13 @@ SORT_BY = {
     "fact_sales": ["product_id", "retailer_id", "sale_date"],
     "year_month_product_sales": ["product_name", "retailer_name", "channel"],
 }
-# Bloom filters for equality lookups on a column the files are not sorted by.
-WRITE_OPTIONS = {
-    "fact_sales": {"parquet.bloom.filter.enabled#sale_id": "true"},
-    "stg_sales_data": {"parquet.bloom.filter.enabled#sale_id": "true"},
-}
+# Bloom filters for equality lookups on a column the files are not sorted by.  Their size
+# follows from the number of keys in a file.
+_BY_SALE_ID = {"parquet.bloom.filter.enabled#sale_id": "true",
+               "parquet.bloom.filter.adaptive.enabled": "true"}
+WRITE_OPTIONS = {"fact_sales": _BY_SALE_ID, "stg_sales_data": _BY_SALE_ID}
+# Where the index of the sale ids in staging and fact stands.
+SALE_KEYS = "_sale_keys"
 
 
 @dataclass
@@ -69,6 +72,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def sale_keys(self, spark: SparkSession) -> KeyIndex:
+        """The months that each sale id has in staging or fact."""
+        return KeyIndex(spark, self.path(SALE_KEYS), "sale_id", "sale_month")
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """A stored table in its model columns (partition helpers dropped)."""
         df = storage.read_parquet(spark, self.path(name))
@@ -82,6 +89,8 @@ class Warehouse:
         """Publish a full refresh of table ``name``."""
         if name in MONTH_PARTITIONED:
             data = df.withColumn("sale_month", month_start(MONTH_PARTITIONED[name]))
+            if (index := self.sale_keys(df.sparkSession)).exists():
+                index.add(data)
             storage.publish(data, self.path(name), partition_by=["sale_month"],
                             sort_by=SORT_BY.get(name, ()), options=WRITE_OPTIONS.get(name),
                             discard_replaced=self.discard_replaced)
@@ -231,7 +240,11 @@ def build_incremental(spark: SparkSession, raw: DataFrame, rules: Sequence[check
             outcome[rule.rule_id] = failures
 
     months: list[tuple[int, int]] = []
+    index = warehouse.sale_keys(spark)
     if delta_rows:
+        if not index.exists():
+            index.publish(storage.read_parquet(spark, stg_path))
+
         def brands_step() -> None:
             brands = _continue_name_dimension(
                 warehouse.read(spark, "dim_brands"),
@@ -258,7 +271,8 @@ def build_incremental(spark: SparkSession, raw: DataFrame, rules: Sequence[check
             touched = incremental.upsert_partitioned(
                 spark, warehouse.path("fact_sales"), delta.select(*schemas.FACT_COLUMNS),
                 "sale_id", ["sale_month"], {"sale_month": month_start("sale_date")},
-                sort_by=SORT_BY["fact_sales"], discard_replaced=warehouse.discard_replaced)
+                sort_by=SORT_BY["fact_sales"], discard_replaced=warehouse.discard_replaced,
+                options=WRITE_OPTIONS["fact_sales"], index=index)
             check("fact_sales")
             return touched
 
@@ -292,7 +306,8 @@ def build_incremental(spark: SparkSession, raw: DataFrame, rules: Sequence[check
         incremental.upsert_partitioned(
             spark, stg_path, delta, "sale_id", ["sale_month"],
             {"sale_month": month_start("sale_date")},
-            discard_replaced=warehouse.discard_replaced)
+            discard_replaced=warehouse.discard_replaced, options=WRITE_OPTIONS["stg_sales_data"],
+            index=index)
         check("stg_sales_data")
     delta.unpersist()
     report = []
@@ -316,7 +331,8 @@ def run_day(spark: SparkSession, feed: DataFrame, day: _dt.date, raw_path: str,
     the rows are stored by then, and the build takes them from the raw table.
     """
     date = F.coalesce(parse_date(F.col(schemas.DATE_COLUMN)), F.lit(DEFAULT_DATE))
-    ingest.load_good_rows(spark, feed.where(date == F.lit(day)), raw_table.read(spark, raw_path),
+    of_day = feed.where(date == F.lit(day))
+    ingest.load_good_rows(spark, of_day, raw_table.holding(spark, raw_path, ingest.key_column(of_day)),
                           raw_path, set_aside)
     return build_incremental(spark, raw_table.read(spark, raw_path), rules, warehouse, as_of)
 
@@ -352,8 +368,11 @@ def sync(spark: SparkSession, raw: DataFrame, warehouse: Warehouse,
     def replace(name: str, rows: DataFrame, by: Sequence[str], touched: Sequence[tuple]) -> None:
         incremental.replace_partitions(spark, warehouse.path(name), rows, by, touched,
                                        sort_by=SORT_BY.get(name, ()),
-                                       discard_replaced=warehouse.discard_replaced)
+                                       discard_replaced=warehouse.discard_replaced,
+                                       options=WRITE_OPTIONS.get(name))
 
+    if (index := warehouse.sale_keys(spark)).exists():
+        index.add(staged.where(F.col("sale_month").isin([month for (month,) in months])))
     for table, name in (("dim_brands", "brand"), ("dim_categories", "category")):
         warehouse.write(table, _continue_name_dimension(
             warehouse.read(spark, table), staged.select(F.col(name).alias(f"{name}_name")),

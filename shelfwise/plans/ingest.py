@@ -64,6 +64,11 @@ def key_report(clean: DataFrame, stored_keys: DataFrame | None = None) -> DataFr
                    F.lit(0)).cast("bigint").alias("stored_key_rows"))
 
 
+def key_column(feed: DataFrame) -> DataFrame:
+    """The readable sale ids of a delivered batch, as ``saleid``."""
+    return feed.select(parsing.parse_long(schemas.KEY_COLUMN).alias(schemas.KEY_COLUMN))
+
+
 def conform(clean: DataFrame) -> DataFrame:
     """The batch in the raw table's types; raises ``BatchRejected`` on any unreadable key."""
     bad = clean.where(parsing.parse_long(schemas.KEY_COLUMN).isNull()).limit(1).count()
@@ -97,10 +102,11 @@ class IngestResult:
 
 def ingest_replace(spark: SparkSession, feed: DataFrame, target: str,
                    filter_column: str | None = None, filter_value: str | None = None,
-                   discard_replaced: bool = False) -> IngestResult:
+                   discard_replaced: bool = False, keyed: bool = False) -> IngestResult:
     """Profile, clean, filter and key-check a text batch; replace ``target`` if it passes.
 
-    The table at ``target`` is left as it is when the batch is empty or rejected.
+    The table at ``target`` is left as it is when the batch is empty or rejected.  With
+    ``keyed`` its sale ids are indexed, so that later appends read few of them.
     """
     batch = feed.select(*schemas.SALE_COLUMNS)
     prof = profiling.batch_profile(batch).first().asDict()
@@ -108,7 +114,7 @@ def ingest_replace(spark: SparkSession, feed: DataFrame, target: str,
     keys = key_report(clean).first().asDict()
     accepted = _accepts(keys, check_stored=False)
     if accepted:
-        raw_table.publish(to_raw(clean), target, discard_replaced=discard_replaced)
+        raw_table.publish(to_raw(clean), target, discard_replaced=discard_replaced, keyed=keyed)
     report = {**prof, "rows_loaded": keys["rows_read"] if accepted else 0, "accepted": accepted}
     return IngestResult(report, accepted, target if accepted else None)
 
@@ -491,10 +497,11 @@ def ingest_csv(spark: SparkSession, csv_path: str, table: str, replace: bool = F
     batch = feed.select(*schemas.SALE_COLUMNS).persist()
     try:
         if replace or not storage.exists(spark, table):
-            return ingest_replace(spark, batch, table, filter_column, filter_value).report
+            return ingest_replace(spark, batch, table, filter_column, filter_value,
+                                  keyed=True).report
         profile = profiling.batch_profile(batch).first().asDict()
-        result = ingest_append(spark, batch, raw_table.read(spark, table), table, filter_column,
-                               filter_value)
+        result = ingest_append(spark, batch, raw_table.holding(spark, table, key_column(batch)),
+                               table, filter_column, filter_value)
         return {**profile, **result.report}
     finally:
         batch.unpersist()

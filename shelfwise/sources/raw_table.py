@@ -1,7 +1,8 @@
 """The raw sales table: stored by sale month, clustered by product, retailer and date.
 
 A read of the sales after a date touches only the files of that month and later ones, and
-an append adds files only to the months it brings sales for.
+an append adds files only to the months it brings sales for.  A table published with
+``keyed`` has an index of its sale ids beside it, which tells the months to read for a batch.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise import schemas
 from shelfwise.functions import month_start
 from shelfwise.sources import storage
+from shelfwise.sources.key_index import KeyIndex
 
 MONTH = "sale_month"
 CLUSTERED_BY = ["productid", "retailerid", "date"]
@@ -23,15 +25,45 @@ def _by_month(rows: DataFrame) -> DataFrame:
     return rows.select(*schemas.SALE_COLUMNS, month_start(schemas.DATE_COLUMN).alias(MONTH))
 
 
-def publish(rows: DataFrame, path: str, discard_replaced: bool = False) -> str:
-    """Make ``rows`` the raw table at ``path``, replacing an existing one."""
-    return storage.publish(_by_month(rows), path, partition_by=[MONTH], sort_by=CLUSTERED_BY,
-                           discard_replaced=discard_replaced)
+def key_index(spark: SparkSession, path: str) -> KeyIndex:
+    """The index of the sale ids of the raw table at ``path``."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return KeyIndex(spark, f"{parent}/_keys/{name}", schemas.KEY_COLUMN, MONTH)
+
+
+def publish(rows: DataFrame, path: str, discard_replaced: bool = False, keyed: bool = False) -> str:
+    """Make ``rows`` the raw table at ``path``, replacing an existing one.
+
+    With ``keyed`` its sale ids are indexed, and later appends keep the index up.
+    """
+    index = key_index(rows.sparkSession, path)
+    monthly = _by_month(rows)
+    if keyed or index.exists():
+        # An index over both the old and the new table is right at any moment.
+        index.add(monthly)
+    storage.publish(monthly, path, partition_by=[MONTH], sort_by=CLUSTERED_BY,
+                    discard_replaced=discard_replaced)
+    return path
 
 
 def append(rows: DataFrame, path: str) -> str:
     """Add ``rows`` to the raw table at ``path`` (created if missing), all at once."""
-    return storage.append(_by_month(rows), path, partition_by=[MONTH], sort_by=CLUSTERED_BY)
+    index = key_index(rows.sparkSession, path)
+    monthly = _by_month(rows)
+    if index.exists():
+        index.add(monthly)
+    return storage.append(monthly, path, partition_by=[MONTH], sort_by=CLUSTERED_BY)
+
+
+def holding(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
+    """The months of the raw table in which sales with the ids of ``keys`` may stand.
+
+    All other months are left unread.  A table without an index is read as a whole.
+    """
+    rows, index = read(spark, path), key_index(spark, path)
+    if not index.exists():
+        return rows
+    return rows.where(F.col(MONTH).isin(index.places(keys)))
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:

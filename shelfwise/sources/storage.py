@@ -215,10 +215,11 @@ def swap_partitions(spark: SparkSession, path: str, staged: str,
 
 
 def write_staged_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
-                            sort_by: Sequence[str] = ()) -> str:
+                            sort_by: Sequence[str] = (),
+                            options: dict[str, str] | None = None) -> str:
     """Write ``df`` partitioned into a staged folder next to ``path``; return that folder."""
     staged = _staged_name(path)
-    _write(df, staged, partition_by, sort_by)
+    _write(df, staged, partition_by, sort_by, options=options)
     return staged
 
 
