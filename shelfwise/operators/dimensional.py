@@ -80,3 +80,28 @@ def versions(rows: DataFrame, key: str, attributes: Sequence[str], day: str,
     return starts.select(key, "_now.*", F.col(day).alias("start_date"),
                          F.date_sub(following, 1).alias("end_date"),
                          following.isNull().alias("is_current"))
+
+
+def as_of(rows: DataFrame, versions: DataFrame, key: str, day: str,
+          attributes: Sequence[str]) -> DataFrame:
+    """``rows`` with the ``attributes`` that their member had on their day.
+
+    ``versions`` has ``key``, start_date, end_date (NULL: still valid) and the attributes; the
+    spans of a member must not overlap.  A row without a version valid on its day, or without
+    a key, gets NULLs.  Rows and version starts are put in one order by day, in which each row
+    takes the last version before it, so a member's rows are never paired with all of its
+    versions.  They come together in one task: sum the rows up by key and day first.
+    """
+    kind = versions.select(F.struct("end_date", *attributes)).schema[0].dataType
+    dated = rows.select(F.col(key).alias("_key"), F.col(day).alias("_day"), F.lit(1).alias("_turn"),
+                        F.struct(*rows.columns).alias("_row"), F.lit(None).cast(kind).alias("_version"))
+    starts = versions.select(
+        F.col(key).alias("_key"), F.col("start_date").alias("_day"), F.lit(0).alias("_turn"),
+        F.lit(None).cast(dated.schema["_row"].dataType).alias("_row"),
+        F.struct("end_date", *attributes).alias("_version"))
+    so_far = Window.partitionBy("_key").orderBy("_day", "_turn") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = dated.unionByName(starts) \
+        .withColumn("_last", F.last("_version", ignorenulls=True).over(so_far)).where("_turn = 1")
+    valid = F.col("_last.end_date").isNull() | (F.col("_last.end_date") >= F.col("_day"))
+    return found.select("_row.*", *[F.when(valid, F.col(f"_last.{c}")).alias(c) for c in attributes])
