@@ -16,6 +16,7 @@ not built and its checks are reported as skipped.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.functions import DEFAULT_DATE, month_start, parse_date
-from shelfwise.operators import checks, dimensional, incremental, keys
+from shelfwise.operators import checks, dimensional, feed_quality, incremental, keys
 from shelfwise.plans import ingest, models
 from shelfwise.sources import raw_table, storage
 from shelfwise.sources.key_index import KeyIndex
@@ -60,6 +61,10 @@ _BY_SALE_ID = {"parquet.bloom.filter.enabled#sale_id": "true",
 WRITE_OPTIONS = {"fact_sales": _BY_SALE_ID, "stg_sales_data": _BY_SALE_ID}
 # Where the index of the sale ids in staging and fact stands.
 SALE_KEYS = "_sale_keys"
+# Where it is kept which warehouse readers see.
+RELEASES = "_releases"
+# Where it is kept which loads of the raw table the warehouse holds.
+LOADS = "_loads"
 
 
 @dataclass
@@ -72,6 +77,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def remember(self, spark: SparkSession, loads: dict) -> None:
+        """Note the loads of the raw table (``raw_table.loads``) that the warehouse now holds."""
+        storage.point(spark, self.path(LOADS), json.dumps(loads))
+
     def sale_keys(self, spark: SparkSession) -> KeyIndex:
         """The months that each sale id has in staging or fact."""
         return KeyIndex(spark, self.path(SALE_KEYS), "sale_id", "sale_month")
@@ -228,10 +237,34 @@ def build_incremental(spark: SparkSession, raw: DataFrame, rules: Sequence[check
     recomputes every touched month.  Staging is published last: it holds the
     mark, so a run that fails earlier can simply be repeated.
     """
+    mark = incremental.mark_value(warehouse.read(spark, "stg_sales_data"), "sale_date")
+    return _fold_in(spark, models.staging(raw_table.after(raw, mark)), rules, warehouse, as_of, mark)
+
+
+def build_from_loads(spark: SparkSession, raw_path: str, rules: Sequence[checks.Rule],
+                     warehouse: Warehouse,
+                     as_of: _dt.date | None = models.DEFAULT_AS_OF) -> IncrementalResult:
+    """Fold in what was loaded into the raw table since the last such run, whatever its dates.
+
+    Only files of new loads are read, so late sales arrive as well, and a run costs what was
+    loaded.  The warehouse remembers the loads it holds as the last step, so a stopped run can
+    be repeated.  The first run takes the whole raw table, unless ``Warehouse.remember`` was
+    called after a full build.  Removed sales are left to ``sync``.
+    """
+    held = storage.pointed(spark, warehouse.path(LOADS))
+    now = raw_table.loads(spark, raw_path)
+    delta = raw_table.loaded_since(spark, raw_path, json.loads(held) if held else None)
+    result = _fold_in(spark, models.staging(delta), rules, warehouse, as_of, None)
+    warehouse.remember(spark, now)
+    return result
+
+
+def _fold_in(spark: SparkSession, delta: DataFrame, rules: Sequence[checks.Rule],
+             warehouse: Warehouse, as_of: _dt.date | None,
+             mark: _dt.date | None) -> IncrementalResult:
+    """Bring new staging rows into all tables; staging is published last."""
     stg_path = warehouse.path("stg_sales_data")
-    stored_stg = warehouse.read(spark, "stg_sales_data")
-    mark = incremental.mark_value(stored_stg, "sale_date")
-    delta = models.staging(raw_table.after(raw, mark)).persist()
+    delta = delta.persist()
     delta_rows = delta.count()
     outcome: dict[int, int | None] = {}
 
@@ -404,3 +437,69 @@ def sync(spark: SparkSession, raw: DataFrame, warehouse: Warehouse,
     warehouse.write("dim_retailers", retailers)
     replace("stg_sales_data", staged, ["sale_month"], months)
     return months
+
+
+def withdraw_file(spark: SparkSession, feed: DataFrame, file_name: str, kept: DataFrame,
+                  raw_path: str, removed: str, warehouse: Warehouse,
+                  as_of: _dt.date | None = models.DEFAULT_AS_OF) -> None:
+    """Take back the sales that only one delivered file brought, in raw table and warehouse.
+
+    A loaded sale goes if all sound feed rows that equal it, once cleaned, come from the file;
+    sales in ``kept``, the raw table before the feed was loaded, stay.  Only months with such
+    sales are rewritten, and the warehouse follows them.  The sales that were removed are
+    stored at ``removed``.  A stopped run can be repeated, and a second one changes nothing.
+    """
+    flagged = feed_quality.fault_reasons(feed).where(~F.col("quarantined"))
+    values = F.struct(*feed_quality.OTHER_COLUMNS)
+    brought = feed_quality.keyed_clean_rows(flagged).groupBy("sale_key", values.alias("values")) \
+        .agg(F.min("file_name").alias("first"), F.max("file_name").alias("last")) \
+        .where((F.col("first") == F.lit(file_name)) & (F.col("last") == F.lit(file_name))) \
+        .select(F.col("sale_key").alias("saleid"), "values") \
+        .join(kept.select("saleid"), "saleid", "left_anti")
+    raw = raw_table.holding(spark, raw_path, brought)
+    gone = raw.join(brought, "saleid").where(values.eqNullSafe(F.col("values"))) \
+        .select(*raw.columns).checkpoint()
+    months = [tuple(r) for r in gone.select(raw_table.MONTH).distinct().collect()]
+    if months:
+        storage.publish(gone, removed)
+        incremental.replace_partitions(
+            spark, raw_path, raw_table.read(spark, raw_path).join(gone, "saleid", "left_anti"),
+            [raw_table.MONTH], months, sort_by=raw_table.CLUSTERED_BY)
+    sync(spark, raw_table.read(spark, raw_path), warehouse, as_of)
+
+
+def current(spark: SparkSession, root: str) -> Warehouse | None:
+    """The warehouse that readers see at ``root``; None before the first release."""
+    folder = storage.pointed(spark, f"{root.rstrip('/')}/{RELEASES}")
+    return Warehouse(folder) if folder else None
+
+
+def release(spark: SparkSession, root: str, warehouse: Warehouse) -> None:
+    """Let readers at ``root`` see all tables of ``warehouse`` from now on, in one step.
+
+    The tables of the release before stay where they are, for readers who still use them.
+    """
+    storage.point(spark, f"{root.rstrip('/')}/{RELEASES}", warehouse.root)
+
+
+def release_if_sound(spark: SparkSession, root: str, raw: DataFrame, rules: Sequence[checks.Rule],
+                     candidate: Warehouse) -> list[tuple[int, int, int, bool, bool]]:
+    """Build ``candidate`` from ``raw`` and release it unless it breaks a check that held before.
+
+    Each of ``rules`` runs on the present release and on the candidate, raw tables included.
+    Both stay in their own folders whatever the outcome, so a refused one can be looked into.
+    Returns (rule_id, failures before, failures after, broken, released) for each rule.
+    """
+    def failures(warehouse: Warehouse) -> dict[int, int]:
+        stored = {name: warehouse.read(spark, name) for name in [RAW, *MODEL_ORDER]}
+        return {rule.rule_id: found for rule, found in checks.run_checks(spark, stored, rules)}
+
+    candidate.write(RAW, raw.select(*schemas.SALE_COLUMNS))
+    build_full(spark, candidate.read(spark, RAW), [], candidate, gate=False)
+    before, after = failures(current(spark, root)), failures(candidate)
+    broken = {rule: not before[rule] and bool(after[rule]) for rule in before}
+    sound = not any(broken.values())
+    if sound:
+        release(spark, root, candidate)
+    return [(rule.rule_id, before[rule.rule_id], after[rule.rule_id], broken[rule.rule_id], sound)
+            for rule in rules]

@@ -19,7 +19,7 @@ from shelfwise.functions import month_start
 from shelfwise.operators import checks, cleaning, dimensional, incremental, keys
 from shelfwise.plans import build, ingest, ingest_jobs, models
 from shelfwise.plans.build import Warehouse
-from shelfwise.plans.feed_jobs import CLEAN_COLUMNS_SQL, date_sql, int_sql
+from shelfwise.plans.feed_jobs import CLEAN_COLUMNS_SQL, QUARANTINED_SQL, date_sql, int_sql
 from shelfwise.plans.ingest_jobs import GOOD_FEED_ROWS_SQL
 from shelfwise.plans.warehouse_jobs import RAW_KEY_UNIQUE, WAREHOUSE_CTES
 from shelfwise.session import new_work_dir
@@ -494,3 +494,51 @@ def sync_warehouse_after_merge(spark: SparkSession, base_dir: str, as_of1: _dt.d
                                  f"{work}/sales_data_raw")
     build.sync(spark, raw_table.read(spark, raw_path), wh, as_of2)
     return wh.read(spark, "year_month_product_sales")
+
+
+def roll_back_delivered_file(spark: SparkSession, base_dir: str,
+                             file: str | None = None) -> DataFrame:
+    """The monthly table after the good rows of all files were loaded and one file was withdrawn.
+
+    ``file`` is by default the one whose name comes last.
+    """
+    stored, feed = tables.sales_stored(spark, base_dir), tables.sales_feed(spark, base_dir)
+    if file is None:
+        file = feed.agg(F.max("file_name")).first()[0]
+    work = new_work_dir(spark, "withdrawal")
+    raw_path = raw_table.publish(ingest_jobs.load_good_feed_rows(spark, base_dir),
+                                 f"{work}/sales_data_raw", keyed=True)
+    wh = Warehouse(f"{work}/warehouse", discard_replaced=True)
+    build.build_full(spark, raw_table.read(spark, raw_path), [], wh, gate=False)
+    build.withdraw_file(spark, feed, file, stored, raw_path, f"{work}/removed", wh)
+    return wh.read(spark, "year_month_product_sales")
+
+
+_WITHDRAWN = f"""SELECT * FROM ({ingest_jobs.LOAD_GOOD_FEED_ROWS_SQL}) WHERE saleid NOT IN (
+  SELECT {int_sql('saleid')} FROM sales_feed WHERE NOT ({QUARANTINED_SQL})
+  GROUP BY 1 HAVING bool_and(file_name = (SELECT MAX(file_name) FROM sales_feed)))
+OR saleid IN (SELECT saleid FROM sales_stored)"""
+ROLL_BACK_DELIVERED_FILE_SQL = (
+    f"WITH {warehouse_ctes_over(_WITHDRAWN, '5')}\nSELECT * FROM gold5")
+
+
+def gate_merge_on_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the feed into a warehouse apart, and release it if no check that held is broken."""
+    root = new_work_dir(spark, "releases")
+    present = Warehouse(f"{root}/first")
+    stored = tables.sales_stored(spark, base_dir)
+    present.write(build.RAW, stored)
+    build.build_full(spark, stored, [], present, gate=False)
+    build.release(spark, root, present)
+    rows = build.release_if_sound(spark, root, ingest_jobs.merge_feed_into_raw(spark, base_dir),
+                                  _rules(spark, base_dir), Warehouse(f"{root}/merged"))
+    return spark.createDataFrame(rows, "rule_id long, failures_before long, failures_after long, "
+                                       "broken boolean, published boolean")
+
+
+_MERGED_SUITE = CHECK_SUITE_SQL.replace(
+    "FROM sales_stored)", f"FROM ({ingest_jobs.MERGE_FEED_INTO_RAW_SQL}) AS merged)")
+GATE_MERGE_ON_CHECKS_SQL = f"""SELECT rule_id, b.failures AS failures_before,
+       a.failures AS failures_after, b.failures = 0 AND a.failures > 0 AS broken,
+       NOT bool_or(b.failures = 0 AND a.failures > 0) OVER () AS published
+FROM ({CHECK_SUITE_SQL}) b JOIN ({_MERGED_SUITE}) a USING (rule_id)"""

@@ -3,11 +3,15 @@
 A read of the sales after a date touches only the files of that month and later ones, and
 an append adds files only to the months it brings sales for.  A table published with
 ``keyed`` has an index of its sale ids beside it, which tells the months to read for a batch.
+
+Appended batches are numbered, and their files bear the number.  So what was loaded since an
+earlier moment is known whatever its dates are, and read from its own files only.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,9 @@ from shelfwise.sources.key_index import KeyIndex
 
 MONTH = "sale_month"
 CLUSTERED_BY = ["productid", "retailerid", "date"]
+NUMBER, WRITES = "load", "writes"
+# The number of an appended batch, if any, and Spark's own name of the write.
+_FILE = re.compile(r"(?:load-(\d+)-)?part-\d+-([0-9a-f-]{36})")
 
 
 def _by_month(rows: DataFrame) -> DataFrame:
@@ -52,7 +59,43 @@ def append(rows: DataFrame, path: str) -> str:
     monthly = _by_month(rows)
     if index.exists():
         index.add(monthly)
-    return storage.append(monthly, path, partition_by=[MONTH], sort_by=CLUSTERED_BY)
+    number = loads(rows.sparkSession, path).get(NUMBER, 0) + 1 \
+        if storage.exists(rows.sparkSession, path) else 0
+    return storage.append(monthly, path, partition_by=[MONTH], sort_by=CLUSTERED_BY,
+                          label=f"load-{number:09d}")
+
+
+def _written_by(spark: SparkSession, path: str) -> dict[str, tuple[int | None, str]]:
+    """Each data file of the table, with the number of its load or None, and its write."""
+    storage.settle(spark, path)
+    found = {}
+    for file in storage._files_below(spark, path.rstrip("/")):
+        name = file.rpartition("/")[2]
+        if not file.startswith("_") and (match := _FILE.match(name)):
+            found[file] = (int(match[1]) if match[1] else None, match[2])
+    return found
+
+
+def loads(spark: SparkSession, path: str) -> dict:
+    """What the table is made of now: its latest load, and writes of the table or of months."""
+    files = _written_by(spark, path).values()
+    return {NUMBER: max((number for number, _ in files if number is not None), default=0),
+            WRITES: sorted({write for number, write in files if number is None})}
+
+
+def loaded_since(spark: SparkSession, path: str, seen: dict | None) -> DataFrame:
+    """The sales in files that are not part of ``seen``, an earlier result of ``loads``.
+
+    No other file is opened.  Months that were rewritten since are returned as a whole.
+    """
+    rows = read(spark, path)
+    if seen is None:
+        return rows
+    new = [f"{path.rstrip('/')}/{file}" for file, (number, write) in _written_by(spark, path).items()
+           if (write not in seen[WRITES] if number is None else number > seen[NUMBER])]
+    if not new:
+        return rows.where(F.lit(False))
+    return spark.read.schema(rows.schema).option("basePath", path).parquet(*new)
 
 
 def holding(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:

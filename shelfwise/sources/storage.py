@@ -158,12 +158,13 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-           sort_by: Sequence[str] = ()) -> str:
+           sort_by: Sequence[str] = (), label: str | None = None) -> str:
     """Append ``df`` to the table at ``path`` (created if missing), all files at once.
 
     New files are written to a staged folder and then moved into the table, so a
     failed write leaves no part of the batch; a stop during the moves is made good
-    by the next use of the table.  ``partition_by`` must be that of the table.
+    by the next use of the table.  ``partition_by`` must be that of the table.  The names of
+    the new files begin with ``label``, by default a random one.
     """
     spark = df.sparkSession
     settle(spark, path)
@@ -171,7 +172,7 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         return publish(df, path, partition_by, sort_by)
     staged = _staged_name(path)
     _write(df, staged, partition_by, sort_by)
-    batch = uuid.uuid4().hex[:12]
+    batch = label or uuid.uuid4().hex[:12]
     moves = []
     for inner in _files_below(spark, staged):
         folder, _, name = inner.rpartition("/")
@@ -192,6 +193,30 @@ def _files_below(spark: SparkSession, folder: str) -> list[str]:
     return found
 
 
+def point(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` what ``pointed`` returns for ``path``, in one step.
+
+    Each text becomes a new small file, which is there as a whole or not at all, and the one
+    with the highest number counts.  So a reader finds the old text or the new one, but never
+    none.  Two writers must not point the same path at once.
+    """
+    last = max((int(name.split(".")[0]) for name in _texts(spark, path)), default=0)
+    _write_text(spark, f"{path.rstrip('/')}/{last + 1:012d}.txt", text)
+
+
+def pointed(spark: SparkSession, path: str) -> str | None:
+    """The text that ``path`` was pointed to last; None before the first."""
+    names = _texts(spark, path)
+    return _read_text(spark, f"{path.rstrip('/')}/{max(names)}") if names else None
+
+
+def _texts(spark: SparkSession, path: str) -> list[str]:
+    if not exists(spark, path):
+        return []
+    return [name for name in _files_below(spark, path.rstrip("/")) if name[:1].isdigit()
+            and name.endswith(".txt")]
+
+
 def swap_partitions(spark: SparkSession, path: str, staged: str,
                     partitions: Iterable[str], discard_replaced: bool = False) -> None:
     """Replace the partition folders named in ``partitions`` by those of ``staged``.
