@@ -5,11 +5,13 @@ counts the failures of many declared rules over one table with as few passes
 as possible: every not-null rule of a table shares one conditional
 aggregation, and each uniqueness or allowed-values rule is one grouped
 aggregation (map-side combined, so a hot value does not skew it).
+
+A user adds a check by giving a rule a function from the table to its offending rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -25,14 +27,19 @@ ALLOWED_VALUES = "allowed_values"
 
 @dataclass(frozen=True)
 class Rule:
-    """One declared check of one column of one table."""
-    rule_id: int
+    """One declared check of one column of one table.
+
+    With ``find`` it is a check of the user's own, under any name: ``find`` takes the table and
+    returns the rows that offend.  One rule at most may have no id.
+    """
+    rule_id: int | None
     model_name: str
     column_name: str
     check_name: str
     when_column: str | None = None
     when_value: str | None = None
     allowed_values: tuple[str, ...] = field(default_factory=tuple)
+    find: Callable[[DataFrame], DataFrame] | None = None
 
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
@@ -57,6 +64,21 @@ def check_allowed(df: DataFrame, col: str, allowed: Sequence[str]) -> DataFrame:
             .where(F.col(col).isNull() | ~F.col(col).isin(list(allowed))))
 
 
+def offending_rows(df: DataFrame, rule: Rule) -> DataFrame:
+    """The rows of ``df`` that ``rule`` objects to."""
+    if rule.find is not None:
+        return rule.find(df)
+    column = F.col(rule.column_name)
+    if rule.check_name == UNIQUE:
+        return df.join(check_unique(df, rule.column_name).select(rule.column_name),
+                       rule.column_name, "left_semi")
+    if rule.check_name == ALLOWED_VALUES:
+        return df.where(column.isNull() | ~column.isin(list(rule.allowed_values)))
+    if rule.check_name in (NOT_NULL, NOT_NULL_WHERE):
+        return check_not_null(df, rule.column_name, rule.when_column, rule.when_value)
+    raise ValueError(f"unknown check {rule.check_name!r}")
+
+
 def rules_from_table(rules: DataFrame) -> list[Rule]:
     """Read declared rules (a small, fixed table) into ``Rule`` objects."""
     out = []
@@ -71,7 +93,7 @@ def check_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """(rule_id, failures) for ``rules``, all of which check ``df``."""
     spark = df.sparkSession
     parts: list[DataFrame] = []
-    null_rules = [r for r in rules if r.check_name in (NOT_NULL, NOT_NULL_WHERE)]
+    null_rules = [r for r in rules if r.find is None and r.check_name in (NOT_NULL, NOT_NULL_WHERE)]
     if null_rules:
         aggs = []
         for r in null_rules:
@@ -85,7 +107,9 @@ def check_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                      F.col(f"r{r.rule_id}").cast("bigint").alias("failures"))
             for r in null_rules])).alias("s")).select("s.*"))
     for r in rules:
-        if r.check_name == UNIQUE:
+        if r.find is not None:
+            found = r.find(df)
+        elif r.check_name == UNIQUE:
             found = check_unique(df, r.column_name)
         elif r.check_name == ALLOWED_VALUES:
             found = check_allowed(df, r.column_name, r.allowed_values)
@@ -122,7 +146,7 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame],
             checked.extend(mine)
     if not parts:
         return []
-    counts = {int(row["rule_id"]): int(row["failures"])
+    counts = {row["rule_id"]: int(row["failures"])
               for row in reduce(DataFrame.unionByName, parts).collect()}
     return [(r, counts[r.rule_id]) for r in checked]
 

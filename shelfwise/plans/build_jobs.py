@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise import schemas
 from shelfwise.functions import month_start
 from shelfwise.operators import checks, cleaning, dimensional, incremental, keys
-from shelfwise.plans import build, ingest, ingest_jobs, models
+from shelfwise.plans import build, check_details, ingest, ingest_jobs, models
 from shelfwise.plans.build import Warehouse
 from shelfwise.plans.feed_jobs import CLEAN_COLUMNS_SQL, QUARANTINED_SQL, date_sql, int_sql
 from shelfwise.plans.ingest_jobs import GOOD_FEED_ROWS_SQL
@@ -542,3 +542,77 @@ GATE_MERGE_ON_CHECKS_SQL = f"""SELECT rule_id, b.failures AS failures_before,
        a.failures AS failures_after, b.failures = 0 AND a.failures > 0 AS broken,
        NOT bool_or(b.failures = 0 AND a.failures > 0) OVER () AS published
 FROM ({CHECK_SUITE_SQL}) b JOIN ({_MERGED_SUITE}) a USING (rule_id)"""
+
+
+# No name of a brand may begin or end with a space: an example of a user's own check.
+TIDY_BRANDS = checks.Rule(
+    None, "dim_brands", "brand_name", "no_outer_spaces",
+    find=lambda brands: brands.where(F.col("brand_name").startswith(" ")
+                                     | F.col("brand_name").endswith(" ")))
+
+
+def failed_check_details(spark: SparkSession, base_dir: str,
+                         own: tuple[checks.Rule, ...] = (TIDY_BRANDS,)) -> DataFrame:
+    """The offending values of every failed check, and how many sales each affects."""
+    rules = [*_rules(spark, base_dir), *own]
+    stored = tables.sales_stored(spark, base_dir)
+    wh = Warehouse(new_work_dir(spark, "check_details"), discard_replaced=True)
+    wh.write(build.RAW, stored)
+    build.build_full(spark, stored, [], wh, gate=False)
+    return check_details.failure_details(spark, wh, rules)
+
+
+_NUMBERED = ",\n".join(f"n_{model} AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM {cte})"
+                       for model, cte in _MODEL_CTES.items())
+_NUMBERED_CELLS = "\nUNION ALL\n".join(
+    f"SELECT '{model}' AS model, rid, name AS col, value AS val FROM "
+    f"(SELECT rid, CAST(COLUMNS(* EXCLUDE (rid)) AS VARCHAR) FROM n_{model}) "
+    f"UNPIVOT INCLUDE NULLS (value FOR name IN ({', '.join(_MODEL_COLUMNS[model])}))"
+    for model in _MODEL_CTES)
+
+
+def _same(pairs: dict[str, str]) -> str:
+    return " AND ".join(f"d.{a} IS NOT DISTINCT FROM {b}" for a, b in pairs.items())
+
+
+FAILED_CHECK_DETAILS_SQL = f"""WITH {WAREHOUSE_CTES},
+{_NUMBERED},
+cells AS ({_NUMBERED_CELLS}),
+behind AS (
+  SELECT 'sales_data_raw' AS model, rid, saleid AS sale FROM n_sales_data_raw
+  UNION ALL SELECT 'stg_sales_data', rid, sale_id FROM n_stg_sales_data
+  UNION ALL SELECT 'fact_sales', rid, sale_id FROM n_fact_sales
+  UNION ALL SELECT 'dim_brands', rid, sale_id FROM n_dim_brands d JOIN stg s
+    ON {_same({'brand_name': 's.brand'})}
+  UNION ALL SELECT 'dim_categories', rid, sale_id FROM n_dim_categories d JOIN stg s
+    ON {_same({'category_name': 's.category'})}
+  UNION ALL SELECT 'dim_products', rid, sale_id FROM n_dim_products d
+    LEFT JOIN brands b ON b.brand_id = d.brand_id JOIN stg s
+    ON {_same({'product_id': 's.product_id', 'product_name': 's.product_name',
+               'category_name': 's.category'})} AND b.brand_name IS NOT DISTINCT FROM s.brand
+  UNION ALL SELECT 'dim_retailers', rid, sale_id FROM n_dim_retailers d JOIN stg s
+    ON {_same({'retailer_id': 's.retailer_id', 'retailer_name': 's.retailer_name',
+               'channel': "NULLIF(s.channel, 'None')", 'location': "NULLIF(s.location, 'None')"})}
+  UNION ALL SELECT 'year_month_product_sales', rid, sale_id
+  FROM fact f JOIN products p USING (product_id) JOIN retailers r USING (retailer_id)
+    JOIN n_year_month_product_sales d
+    ON {_same({'year': 'year(f.sale_date)', 'month': 'month(f.sale_date)',
+               'product_name': 'p.product_name', 'retailer_name': 'r.retailer_name',
+               'channel': 'r.channel'})}
+  WHERE f.quantity > 0 AND f.total > 0),
+counted AS (SELECT *, COUNT(*) OVER (PARTITION BY model, col, val) AS times FROM cells),
+offending AS (
+  SELECT r.rule_id, c.model, c.rid, c.val FROM check_rules r JOIN counted c
+    ON c.model = r.model_name AND c.col = r.column_name
+  WHERE CASE r.check_name
+    WHEN 'unique' THEN c.val IS NOT NULL AND times > 1
+    WHEN 'not_null' THEN c.val IS NULL
+    WHEN 'allowed_values' THEN c.val IS NULL OR NOT list_contains(r.allowed_values, c.val)
+    ELSE c.val IS NULL AND EXISTS (
+      SELECT 1 FROM cells w WHERE w.model = c.model AND w.rid = c.rid AND w.col = r.when_column
+                              AND w.val = r.when_value) END
+  UNION ALL
+  SELECT NULL, model, rid, val FROM cells
+  WHERE model = 'dim_brands' AND col = 'brand_name' AND (val LIKE ' %' OR val LIKE '% '))
+SELECT rule_id, val AS value, COUNT(DISTINCT rid) AS table_rows, COUNT(DISTINCT sale) AS sales
+FROM offending JOIN behind USING (model, rid) GROUP BY 1, 2"""

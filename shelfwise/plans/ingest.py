@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from shelfwise import schemas
 from shelfwise.functions import parsing
-from shelfwise.operators import cleaning, feed_quality, profiling
+from shelfwise.operators import cleaning, feed_quality, keys, profiling
 from shelfwise.sources import csv_files, raw_table, storage
 
 
@@ -111,11 +111,11 @@ def ingest_replace(spark: SparkSession, feed: DataFrame, target: str,
     batch = feed.select(*schemas.SALE_COLUMNS)
     prof = profiling.batch_profile(batch).first().asDict()
     clean = cleaning.filter_equals(cleaning.clean_sales_rows(batch), filter_column, filter_value)
-    keys = key_report(clean).first().asDict()
-    accepted = _accepts(keys, check_stored=False)
+    counts = key_report(clean).first().asDict()
+    accepted = _accepts(counts, check_stored=False)
     if accepted:
         raw_table.publish(to_raw(clean), target, discard_replaced=discard_replaced, keyed=keyed)
-    report = {**prof, "rows_loaded": keys["rows_read"] if accepted else 0, "accepted": accepted}
+    report = {**prof, "rows_loaded": counts["rows_read"] if accepted else 0, "accepted": accepted}
     return IngestResult(report, accepted, target if accepted else None)
 
 
@@ -129,11 +129,11 @@ def ingest_append(spark: SparkSession, feed: DataFrame, stored: DataFrame, targe
     """
     clean = cleaning.filter_equals(cleaning.clean_sales_rows(feed.select(*schemas.SALE_COLUMNS)),
                                    filter_column, filter_value)
-    keys = key_report(clean, stored.select("saleid")).first().asDict()
-    accepted = _accepts(keys, check_stored=True)
+    counts = key_report(clean, stored.select("saleid")).first().asDict()
+    accepted = _accepts(counts, check_stored=True)
     if accepted:
         raw_table.append(to_raw(clean), target)
-    report = {**keys, "rows_loaded": keys["rows_read"] if accepted else 0, "accepted": accepted}
+    report = {**counts, "rows_loaded": counts["rows_read"] if accepted else 0, "accepted": accepted}
     return IngestResult(report, accepted, target if accepted else None)
 
 
@@ -144,8 +144,8 @@ def replace_if_valid(spark: SparkSession, clean: DataFrame, current: DataFrame,
     Returns the raw table afterwards: the new table, or ``current`` unchanged.
     The new table is published only once it is completely written.
     """
-    keys = key_report(clean).first().asDict()
-    if not _accepts(keys, check_stored=False):
+    counts = key_report(clean).first().asDict()
+    if not _accepts(counts, check_stored=False):
         return current
     raw_table.publish(to_raw(clean), target)
     return raw_table.read(spark, target).select(*schemas.SALE_COLUMNS)
@@ -188,11 +188,11 @@ def load_good_rows(spark: SparkSession, feed: DataFrame, stored: DataFrame, targ
         delivered.join(refused, ["sale_key", "share"]).select(*columns)), set_aside)
 
     good = judged.where(F.size("reasons") == 0).select(F.col("sale_key").alias("saleid"), "row.*")
-    keys = key_report(good.withColumn("saleid", F.col("saleid").cast("string")),
+    counts = key_report(good.withColumn("saleid", F.col("saleid").cast("string")),
                       stored.select("saleid")).first()
-    if keys["rows_read"] and not _accepts(keys, check_stored=True):
+    if counts["rows_read"] and not _accepts(counts, check_stored=True):
         raise BatchRejected("the raw table changed while a batch was loaded")
-    if keys["rows_read"] or not storage.exists(spark, target):
+    if counts["rows_read"] or not storage.exists(spark, target):
         raw_table.append(good, target)
 
 
@@ -485,15 +485,24 @@ def merge_feed(clean_keyed: DataFrame, file_times: DataFrame, stored: DataFrame)
     return kept.unionByName(winners.select(*schemas.SALE_COLUMNS))
 
 
+def set_aside_unreadable(feed: DataFrame, path: str) -> None:
+    """Store the delivered rows whose sale id cannot be read, with the reason."""
+    status = keys.key_text_status(schemas.KEY_COLUMN)
+    storage.publish(feed.withColumn("reason", status).where(F.col("reason").isNotNull()), path)
+
+
 def ingest_csv(spark: SparkSession, csv_path: str, table: str, replace: bool = False,
-               filter_column: str | None = None, filter_value: str | None = None) -> dict:
-    """Ingest delivered CSV files into the raw table at ``table``: the command-line job.
+               filter_column: str | None = None, filter_value: str | None = None,
+               multiline: bool = False) -> dict:
+    """Ingest delivered CSV files into the raw table at ``table``.
 
+    This is what ``python -m shelfwise ingest`` runs.  Large files are read in parts by many
+    tasks; files with line breaks inside quotes need ``multiline`` and are read whole.
     Reads the files with every column as text (bound by header name), profiles
     the uncleaned batch, cleans it, applies the optional equality filter, checks
     the keys and then replaces or appends.  Returns the profile and load report.
     """
-    feed = csv_files.read_csv(spark, csv_path, columns=schemas.SALE_COLUMNS)
+    feed = csv_files.read_csv(spark, csv_path, schemas.SALE_COLUMNS, multiline)
     batch = feed.select(*schemas.SALE_COLUMNS).persist()
     try:
         if replace or not storage.exists(spark, table):

@@ -140,21 +140,26 @@ def conform_raw_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_feed_into_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert the whole feed into the raw table by sale id; the latest delivery wins."""
-    keyed = feed_quality.keyed_clean_rows(tables.sales_feed(spark, base_dir))
+    feed = tables.sales_feed(spark, base_dir)
+    ingest.set_aside_unreadable(feed, f"{new_work_dir(spark, 'merge')}/set_aside")
+    keyed = feed_quality.keyed_clean_rows(feed)
     times = tables.ingest_runs(spark, base_dir).groupBy("file_name") \
         .agg(F.min("requested_at").alias("file_time"))
     return ingest.merge_feed(keyed, times, tables.sales_stored(spark, base_dir))
 
 
 def quarantine_faulty_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feed rows with their fault reasons; quarantined and loadable rows stored apart."""
+    """Feed rows with their fault reasons; faulty ones are stored apart, the others loaded."""
     work = new_work_dir(spark, "quarantine")
     flagged = feed_quality.fault_reasons(tables.sales_feed(spark, base_dir))
     storage.publish(flagged, f"{work}/rows", partition_by=["quarantined"])
     back = storage.read_parquet(spark, f"{work}/rows")
     # Partition values are read back as text; restore the flag's type.
-    return back.withColumn("quarantined", F.col("quarantined").cast("boolean")) \
-        .select(*QUARANTINE_COLUMNS)
+    back = back.withColumn("quarantined", F.col("quarantined").cast("boolean"))
+    good = back.where(~F.col("quarantined")).select(*[f.name for f in schemas.FEED_SCHEMA.fields])
+    ingest.load_good_rows(spark, good, spark.createDataFrame([], schemas.RAW_SCHEMA),
+                          f"{work}/sales_data_raw", f"{work}/set_aside")
+    return back.select(*QUARANTINE_COLUMNS)
 
 
 def load_good_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
