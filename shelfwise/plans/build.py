@@ -455,7 +455,7 @@ def withdraw_file(spark: SparkSession, feed: DataFrame, file_name: str, kept: Da
         .agg(F.min("file_name").alias("first"), F.max("file_name").alias("last")) \
         .where((F.col("first") == F.lit(file_name)) & (F.col("last") == F.lit(file_name))) \
         .select(F.col("sale_key").alias("saleid"), "values") \
-        .join(kept.select("saleid"), "saleid", "left_anti")
+        .join(kept.select("saleid"), "saleid", "left_anti").checkpoint()
     raw = raw_table.holding(spark, raw_path, brought)
     gone = raw.join(brought, "saleid").where(values.eqNullSafe(F.col("values"))) \
         .select(*raw.columns).checkpoint()

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
@@ -25,27 +25,33 @@ RANK_BITS = 5
 ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
-def curve_position(rows: DataFrame, columns: Sequence[str], bits: int = RANK_BITS) -> Column:
-    """The place of a row on the curve through ``columns`` (NULL ranks first)."""
+def with_curve_position(rows: DataFrame, columns: Sequence[str], name: str,
+                        bits: int = RANK_BITS) -> DataFrame:
+    """``rows`` with their place on the curve through ``columns`` (NULL ranks first)."""
     steps = [n / (1 << bits) for n in range(1, 1 << bits)]
     bounds = rows.agg(*[F.percentile_approx(F.col(c), steps, 1 << (bits + 5)).alias(c)
                         for c in columns]).first()
+    ranks = {}
+    for c in columns:
+        # One constant list to search: a comparison written out for each bound would make the
+        # generated code too long to be compiled.
+        below = F.array(*[F.lit(bound) for bound in bounds[c] or ()])
+        ranks[f"_rank_{c}"] = F.size(F.filter(below, lambda bound: F.coalesce(
+            F.col(c) > bound, F.lit(False)))) if bounds[c] else F.lit(0)
     place = F.lit(0)
-    for at, c in enumerate(columns):
-        rank = F.lit(0)
-        for bound in bounds[c] or ():
-            rank = rank + F.coalesce(F.col(c) > F.lit(bound), F.lit(False)).cast("int")
+    for at, rank in enumerate(ranks):
         for bit in range(bits):
             one = F.shiftright(rank, bit).bitwiseAND(F.lit(1))
             place = place.bitwiseOR(F.shiftleft(one, bit * len(columns) + at))
-    return place
+    return rows.withColumns(ranks).withColumn(name, place).drop(*ranks)
 
 
 def _along_curve(rows: DataFrame, files: int | None) -> DataFrame:
-    sales = rows.select(*schemas.SALE_COLUMNS)
-    order = [curve_position(sales, CLUSTERED_BY), *CLUSTERED_BY]
-    dealt = sales.repartitionByRange(files, *order) if files else sales.repartitionByRange(*order)
-    return dealt.sortWithinPartitions(*order)
+    # The place is a column of its own, so that sorting does not work it out again and again.
+    placed = with_curve_position(rows.select(*schemas.SALE_COLUMNS), CLUSTERED_BY, "_place")
+    order = ["_place", *CLUSTERED_BY]
+    dealt = placed.repartitionByRange(files, *order) if files else placed.repartitionByRange(*order)
+    return dealt.sortWithinPartitions(*order).drop("_place")
 
 
 def publish(rows: DataFrame, path: str, files: int | None = None) -> str:
