@@ -4,7 +4,9 @@ Patterns find credentials of known form.  The random field tags every word as th
 begin of a secret, inside one or outside, from the word's shape (length, kinds of
 characters, changes between them), the words before and after it and the make-up of
 the whole text.  It learns from a bounded sample of documents in which the patterns
-mark the secrets, and so also finds values of like shape and setting in other forms.
+mark the secrets.  What only restates the patterns (the name and the sign before a value,
+its quotes, its exact length) is hidden in part of the examples, so the field has to learn
+what such values look like in themselves, and also finds them in other forms.
 
 Tags are decoded by Viterbi over whole texts.  Nearly all words are outside any
 secret by such a margin that no neighbour could change their tag; those words cut a
@@ -38,6 +40,9 @@ ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"api")
 # Documents the random field is fitted on at most, drawn by a hash of their id.
 SAMPLE = 6_000
 AROUND = 6  # words on each side of a training example
+# What looks random but is no secret: addresses without a login, and UUIDs.
+HARMLESS = re.compile(r"""\W*(?:(?:https?|ftp)://[^@]*|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\W*)""",
+                      re.IGNORECASE)
 OUTSIDE, BEGIN, INSIDE = range(3)
 NEIGHBOUR_BITS = 10
 # The feature groups of a word and the number of values of each.
@@ -45,6 +50,9 @@ GROUPS = {"length_digits": 16 * 8, "changes": 16, "upper": 8, "symbols": 8, "ass
           "before": 1 << NEIGHBOUR_BITS, "before_that": 1 << NEIGHBOUR_BITS,
           "after": 1 << NEIGHBOUR_BITS, "shape_before": 16, "shape_after": 16, "file": 8}
 OFFSETS = np.cumsum([0, *GROUPS.values()])
+# What is hidden in the first, second and third way of showing an example.
+SETTING = ("symbols", "assigned", "before", "before_that", "after", "shape_before", "shape_after")
+HIDDEN = [(), SETTING, (*SETTING, "length_digits")]
 STEPS, RATE, DECAY = 80, 0.3, 1e-4
 
 CLASS = np.zeros(256, dtype=np.uint8)  # 0: anything else
@@ -216,7 +224,7 @@ def _chars_before(data: np.ndarray) -> np.ndarray:
 
 
 def _examples(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Stretches of words around each secret the patterns know, and one of each text besides."""
+    """Stretches of words around each secret the patterns know, and around ordinary words."""
     words = split_words(column)
     features = word_features(words)
     tags = np.zeros(len(features), dtype=np.int64)
@@ -229,16 +237,24 @@ def _examples(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             a, b = np.searchsorted(starts, value, "right") - 1, np.searchsorted(starts, end)
             tags[low + a:low + b] = INSIDE
             tags[low + a] = BEGIN
-    width = 2 * AROUND + 1
-    centres = np.flatnonzero(tags == BEGIN)
-    some = words.first[:-1][np.diff(words.first) > width]
-    centres = np.r_[centres, some + AROUND]
-    of = words.text_of_word()
-    low, high = centres - AROUND, centres + AROUND
-    centres = centres[(low >= 0) & (high < len(tags))]
-    centres = centres[of[centres - AROUND] == of[centres + AROUND]]
+    # An ordinary word comes from anywhere in a text, as the text's first word decides.
+    filled = np.flatnonzero(np.diff(words.first))
+    first, count = words.first[filled], np.diff(words.first)[filled]
+    drawn = (words.hashes()[first] >> np.uint64(11)).astype(np.int64)
+    secrets = np.flatnonzero(tags == BEGIN)
+    centres = np.r_[np.repeat(secrets, len(HIDDEN)), first + drawn % count]
+    # Each secret is shown in all ways, an ordinary word in one.
+    way = np.r_[np.tile(np.arange(len(HIDDEN)), len(secrets)), drawn % len(HIDDEN)]
+    # Beyond a text's ends stand words without features.
+    of = np.r_[words.text_of_word(), -1]
     places = centres[:, None] + np.arange(-AROUND, AROUND + 1)
-    return features[places], tags[places]
+    places[(places < 0) | (places >= len(tags))] = len(tags)
+    places[of[places] != of[centres][:, None]] = len(tags)
+    features, tags = np.vstack([features, OFFSETS[:-1]])[places], np.r_[tags, OUTSIDE][places]
+    for number, hidden in enumerate(HIDDEN):
+        for group in map(list(GROUPS).index, hidden):
+            features[way == number, :, group] = OFFSETS[group]
+    return features, tags
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> Field:
@@ -284,6 +300,8 @@ def find_spans(column: pa.Array, field: Field) -> list[list[tuple[int, int, int]
         data = words.data[at:words.texts[i + 1]]
         own = [span[:3] for span in pattern_spans(data.tobytes().decode())] if i in known else []
         if i in marked:
+            marked[i] = [(a, b) for a, b in marked[i]
+                         if not HARMLESS.fullmatch(words.data[a:b].tobytes().decode())]
             chars = _chars_before(data)
             for a, b in marked[i]:
                 a, b = int(chars[a - at]), int(chars[b - at])
