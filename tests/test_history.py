@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sales_tables import duck
 from shelfwise.operators import dimensional, sketches
-from shelfwise.plans import history_jobs
+from shelfwise.plans import conformed, history_jobs
 from shelfwise.sources import lookup_table
 from test_raw_table_and_loads import DAYS, keys, raw_rows, sale
 
@@ -114,3 +114,16 @@ def test_turnover_of_stored_sales(spark, table_dir):
     for year, month, products, kept, either in exact:
         got = found[year, month]
         assert abs(got[0] - products) <= 0.03 * products and abs(got[1] - kept) <= 0.03 * either
+
+
+def test_one_sale_decides_for_each_product(spark):
+    sales = raw_rows(spark, [
+        sale(1, DAYS[0], name="kettle"), sale(2, DAYS[1], name="pot"), sale(3, DAYS[1], name="pan"),
+        sale(4, DAYS[3], name="Unknown"),                      # latest, but incomplete
+        sale(5, DAYS[0], product=2, name="Unknown"), sale(6, DAYS[1], product=2, name=None),
+        sale(7, DAYS[0], product=0), sale(8, DAYS[0], product=None)])
+    chosen, others = conformed.one_row_per_id(sales, "productid", conformed.PRODUCT,
+                                              conformed.complete_product())
+    assert sorted(tuple(r)[:2] for r in chosen.collect()) == [(1, "pan"), (2, None)]
+    assert sorted(tuple(r)[:2] for r in others.collect()) == [
+        (1, "Unknown"), (1, "kettle"), (1, "pot"), (2, "Unknown")]
