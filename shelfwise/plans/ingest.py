@@ -26,6 +26,8 @@ from shelfwise import schemas
 from shelfwise.functions import parsing
 from shelfwise.operators import cleaning, feed_quality, keys, profiling
 from shelfwise.sources import csv_files, raw_table, storage
+from shelfwise.sources.key_index import KeyIndex
+from shelfwise.sources.part_table import PartTable
 
 
 class BatchRejected(Exception):
@@ -467,22 +469,64 @@ def expected_statuses(runs: DataFrame, feed: DataFrame, stored: DataFrame) -> Da
 def merge_feed(clean_keyed: DataFrame, file_times: DataFrame, stored: DataFrame) -> DataFrame:
     """Upsert feed rows into the raw table by key, the latest delivered version winning.
 
+    Stored rows whose key has a winner are replaced, never duplicated.
+    """
+    winners = latest_versions(clean_keyed, file_times)
+    kept = stored.join(winners.select("saleid"), "saleid", "left_anti")
+    return kept.unionByName(winners.select(*schemas.SALE_COLUMNS))
+
+
+def latest_versions(clean_keyed: DataFrame, file_times: DataFrame) -> DataFrame:
+    """One raw row for each key of the feed: its latest delivered version.
+
     ``clean_keyed`` holds cleaned feed rows with a readable integer ``sale_key``
     and their ``file_name`` and ``line_no``; ``file_times`` gives each merged
     file its time (files without one are not merged).  The winner of a key is
     the row from the latest file (then file name), then the highest line
     number; the choice is a grouped maximum, combined map-side, so a key sent
-    very many times does not skew a task.  Stored rows whose key has a winner
-    are replaced, never duplicated.
+    very many times does not skew a task.
     """
     rows = clean_keyed.join(file_times.select("file_name", "file_time"), "file_name")
     value_cols = [f.name for f in schemas.RAW_SCHEMA.fields[1:]]
-    winners = (rows.groupBy("sale_key")
-               .agg(F.max(F.struct("file_time", "file_name", "line_no", *value_cols))
-                    .alias("_w"))
-               .select(F.col("sale_key").alias("saleid"), *[F.col(f"_w.{c}") for c in value_cols]))
-    kept = stored.join(winners.select("saleid"), "saleid", "left_anti")
-    return kept.unionByName(winners.select(*schemas.SALE_COLUMNS))
+    return (rows.groupBy("sale_key")
+            .agg(F.max(F.struct("file_time", "file_name", "line_no", *value_cols)).alias("_w"))
+            .select(F.col("sale_key").alias("saleid"), *[F.col(f"_w.{c}") for c in value_cols]))
+
+
+def reload_period(raw: PartTable, delivered: DataFrame, first_day: _dt.date, last_day: _dt.date,
+                  removed: str, index: KeyIndex | None = None) -> int:
+    """Replace the sales of a period by what was delivered for it; both days belong to it.
+
+    ``raw`` is the raw table in parts by ``sale_month``, ``delivered`` has one row for each key
+    (``latest_versions``).  Taken are the delivered sales of the period and those that the raw
+    table had in it, whatever their date is now; if there are none, nothing changes.  Stored
+    sales of the period that were not delivered again are stored at ``removed``.  Readers see
+    the period as it was or as it will be, and other months are not copied.  An ``index`` of
+    the raw table's sale ids spares reading them all.  Returns the number of sales taken.
+    """
+    months = F.col(raw_table.MONTH).between(first_day.replace(day=1), last_day)
+    in_period = F.col(schemas.DATE_COLUMN).between(first_day, last_day)
+    stored = raw.read()
+    before = stored.where(months & in_period)
+    had = before.select(schemas.KEY_COLUMN, F.lit(True).alias("_had"))
+    new = raw_table.by_month(delivered.join(had, schemas.KEY_COLUMN, "left")
+                             .where(in_period | F.col("_had"))).checkpoint()
+    taken = new.count()
+    if not taken:
+        return 0
+    held = stored if index is None else stored.where(F.col(raw_table.MONTH).isin(index.places(new)))
+    touched = [r[0] for r in new.select(raw_table.MONTH).unionByName(before.select(raw_table.MONTH))
+               .unionByName(held.join(new, schemas.KEY_COLUMN, "left_semi").select(raw_table.MONTH))
+               .distinct().collect()]
+    missing = before.join(new, schemas.KEY_COLUMN, "left_anti")
+    if not missing.isEmpty():  # a repeated reload leaves what the first one stored
+        storage.publish(missing, removed)
+    if index is not None:
+        index.add(new)
+    kept = stored.where(F.col(raw_table.MONTH).isin(touched) & ~in_period) \
+        .join(new, schemas.KEY_COLUMN, "left_anti")
+    raw.replace(kept.unionByName(new), touched)
+    return taken
 
 
 def set_aside_unreadable(feed: DataFrame, path: str) -> None:

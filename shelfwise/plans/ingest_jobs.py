@@ -7,6 +7,8 @@ read; loads go to the job's own copy.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from shelfwise.plans.feed_jobs import (
 )
 from shelfwise.session import new_work_dir
 from shelfwise.sources import csv_files, raw_table, storage, tables
+from shelfwise.sources.part_table import PartTable
 
 _KEY = int_sql("saleid")
 INGEST_REPLACE_RAW_SQL = f"""WITH d AS (
@@ -80,16 +83,28 @@ _MERGE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in
                         ["file_time", "file_name", "line_no", "productid", "productname",
                          "brand", "category", "retailerid", "retailername", "channel",
                          "location", "quantity", "price", "date"])
-MERGE_FEED_INTO_RAW_SQL = f"""WITH t AS (
+# w: the latest delivered version of each sale.
+_WINNERS = f"""t AS (
   SELECT file_name, MIN(requested_at) AS file_time FROM ingest_runs GROUP BY 1),
 c AS (SELECT {_KEY} AS sale_key, {CLEAN_COLUMNS_SQL}, f.file_name, f.line_no, t.file_time
       FROM sales_feed f JOIN t USING (file_name)),
 w AS (SELECT * FROM c WHERE sale_key IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY sale_key ORDER BY {_MERGE_ORDER}) = 1)
+      QUALIFY row_number() OVER (PARTITION BY sale_key ORDER BY {_MERGE_ORDER}) = 1)"""
+MERGE_FEED_INTO_RAW_SQL = f"""WITH {_WINNERS}
 SELECT * FROM sales_stored WHERE saleid NOT IN (SELECT sale_key FROM w)
 UNION ALL
 SELECT sale_key, productid, productname, brand, category, retailerid, retailername, channel,
        location, quantity, price, date FROM w"""
+RELOAD_PERIOD_SQL = f"""WITH {_WINNERS},
+p AS (SELECT saleid FROM sales_stored
+      WHERE date >= (SELECT date_trunc('month', MAX(date)) FROM sales_stored)),
+new AS (SELECT * FROM w WHERE sale_key IN (SELECT saleid FROM p) OR date BETWEEN
+        (SELECT date_trunc('month', MAX(date)) FROM sales_stored) AND (SELECT MAX(date) FROM sales_stored))
+SELECT * FROM sales_stored WHERE NOT EXISTS (SELECT 1 FROM new)
+   OR (saleid NOT IN (SELECT saleid FROM p) AND saleid NOT IN (SELECT sale_key FROM new))
+UNION ALL
+SELECT sale_key, productid, productname, brand, category, retailerid, retailername, channel,
+       location, quantity, price, date FROM new"""
 # Feed rows whose every value reads, cleaned, equal ones once.
 GOOD_FEED_ROWS_SQL = f"""SELECT DISTINCT {_KEY} AS saleid, * EXCLUDE (saleid) FROM (
   SELECT {CLEAN_COLUMNS_SQL} FROM sales_feed WHERE NOT ({QUARANTINED_SQL}))"""
@@ -138,14 +153,37 @@ def conform_raw_schema(spark: SparkSession, base_dir: str) -> DataFrame:
         return spark.createDataFrame([], schemas.RAW_SCHEMA)
 
 
+def _file_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tables.ingest_runs(spark, base_dir).groupBy("file_name") \
+        .agg(F.min("requested_at").alias("file_time"))
+
+
 def merge_feed_into_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert the whole feed into the raw table by sale id; the latest delivery wins."""
     feed = tables.sales_feed(spark, base_dir)
     ingest.set_aside_unreadable(feed, f"{new_work_dir(spark, 'merge')}/set_aside")
-    keyed = feed_quality.keyed_clean_rows(feed)
-    times = tables.ingest_runs(spark, base_dir).groupBy("file_name") \
-        .agg(F.min("requested_at").alias("file_time"))
-    return ingest.merge_feed(keyed, times, tables.sales_stored(spark, base_dir))
+    return ingest.merge_feed(feed_quality.keyed_clean_rows(feed), _file_times(spark, base_dir),
+                             tables.sales_stored(spark, base_dir))
+
+
+def reload_period(spark: SparkSession, base_dir: str, first_day: _dt.date | None = None,
+                  last_day: _dt.date | None = None) -> DataFrame:
+    """The raw table after a period's sales were replaced by what the feed now holds for it.
+
+    By default the period is the month of the latest stored sale, up to that sale's day.
+    """
+    stored = tables.sales_stored(spark, base_dir)
+    last_day = last_day or stored.agg(F.max("date")).first()[0]
+    if last_day is None:
+        return stored
+    work = new_work_dir(spark, "reload")
+    raw = PartTable(spark, f"{work}/sales_data_raw", raw_table.MONTH, raw_table.CLUSTERED_BY)
+    raw.replace(raw_table.by_month(stored))
+    delivered = ingest.latest_versions(
+        feed_quality.keyed_clean_rows(tables.sales_feed(spark, base_dir)), _file_times(spark, base_dir))
+    ingest.reload_period(raw, delivered, first_day or last_day.replace(day=1), last_day,
+                         f"{work}/removed")
+    return raw.read().select(*schemas.SALE_COLUMNS)
 
 
 def quarantine_faulty_rows(spark: SparkSession, base_dir: str) -> DataFrame:

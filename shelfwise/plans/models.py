@@ -110,6 +110,11 @@ def monthly_sales(fact: DataFrame, products: DataFrame, retailers: DataFrame) ->
     per_ids = (cleaning.keep_positive(fact)
                .groupBy(month_start("sale_date").alias("_month"), "product_id", "retailer_id")
                .agg(F.sum("quantity").alias("_q"), F.sum("total").alias("_t")))
+    return named_sums(per_ids, products, retailers)
+
+
+def named_sums(per_ids: DataFrame, products: DataFrame, retailers: DataFrame) -> DataFrame:
+    """The monthly table from units ``_q`` and revenue ``_t`` by ``_month``, product and retailer id."""
     joined = dimensional.star_join(per_ids, [
         (products.select("product_id", "product_name"), "product_id"),
         (retailers.select("retailer_id", "retailer_name", "channel"), "retailer_id")])

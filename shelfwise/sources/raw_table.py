@@ -28,7 +28,8 @@ NUMBER, WRITES = "load", "writes"
 _FILE = re.compile(r"(?:load-(\d+)-)?part-\d+-([0-9a-f-]{36})")
 
 
-def _by_month(rows: DataFrame) -> DataFrame:
+def by_month(rows: DataFrame) -> DataFrame:
+    """The sale columns of ``rows`` and the month partition that each belongs to."""
     return rows.select(*schemas.SALE_COLUMNS, month_start(schemas.DATE_COLUMN).alias(MONTH))
 
 
@@ -44,7 +45,7 @@ def publish(rows: DataFrame, path: str, discard_replaced: bool = False, keyed: b
     With ``keyed`` its sale ids are indexed, and later appends keep the index up.
     """
     index = key_index(rows.sparkSession, path)
-    monthly = _by_month(rows)
+    monthly = by_month(rows)
     if keyed or index.exists():
         # An index over both the old and the new table is right at any moment.
         index.add(monthly)
@@ -56,7 +57,7 @@ def publish(rows: DataFrame, path: str, discard_replaced: bool = False, keyed: b
 def append(rows: DataFrame, path: str) -> str:
     """Add ``rows`` to the raw table at ``path`` (created if missing), all at once."""
     index = key_index(rows.sparkSession, path)
-    monthly = _by_month(rows)
+    monthly = by_month(rows)
     if index.exists():
         index.add(monthly)
     number = loads(rows.sparkSession, path).get(NUMBER, 0) + 1 \
