@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.functions import DEFAULT_DATE, month_start, parse_date
-from shelfwise.operators import checks, dimensional, feed_quality, incremental, keys
+from shelfwise.operators import check_state, checks, dimensional, feed_quality, incremental, keys
 from shelfwise.plans import ingest, models
 from shelfwise.sources import raw_table, storage
 from shelfwise.sources.key_index import KeyIndex
@@ -50,6 +50,8 @@ LEVELS = [["stg_sales_data"], ["dim_brands", "dim_categories", "dim_retailers",
 # Storage layout per table: partition columns, and how to derive them.
 MONTH_PARTITIONED = {"stg_sales_data": "sale_date", "fact_sales": "sale_date"}
 GOLD_PARTITIONS = ["year", "month"]
+PARTS = {**{name: ["sale_month"] for name in MONTH_PARTITIONED},
+         "year_month_product_sales": GOLD_PARTITIONS}
 SORT_BY = {
     "fact_sales": ["product_id", "retailer_id", "sale_date"],
     "year_month_product_sales": ["product_name", "retailer_name", "channel"],
@@ -61,6 +63,8 @@ _BY_SALE_ID = {"parquet.bloom.filter.enabled#sale_id": "true",
 WRITE_OPTIONS = {"fact_sales": _BY_SALE_ID, "stg_sales_data": _BY_SALE_ID}
 # Where the index of the sale ids in staging and fact stands.
 SALE_KEYS = "_sale_keys"
+# Where the state of the checks of large tables stands.
+CHECK_STATE = "_check_state"
 # Where it is kept which warehouse readers see.
 RELEASES = "_releases"
 # Where it is kept which loads of the raw table the warehouse holds.
@@ -85,6 +89,22 @@ class Warehouse:
         """The months that each sale id has in staging or fact."""
         return KeyIndex(spark, self.path(SALE_KEYS), "sale_id", "sale_month")
 
+    def check(self, spark: SparkSession, name: str, rules: Sequence[checks.Rule],
+              keep_state: bool = False) -> list[tuple[checks.Rule, int]]:
+        """The failures of each of ``rules`` that concerns the stored table ``name``.
+
+        A table in parts whose check state is kept has only its changed parts read.  State is
+        kept from the first call with ``keep_state`` on; a user's own checks read the whole table.
+        """
+        mine = [rule for rule in rules if rule.model_name == name]
+        kept, state = [], self.path(f"{CHECK_STATE}/{name}")
+        if name in PARTS and (keep_state or storage.exists(spark, state)):
+            kept = [rule for rule in mine if check_state.mergeable(rule)]
+        found = dict(check_state.failures(spark, self.path(name), PARTS.get(name, ()), kept, state))
+        found |= dict(checks.run_checks(spark, {name: self.read(spark, name)},
+                                        [rule for rule in mine if rule not in kept]))
+        return [(rule, found[rule]) for rule in mine]
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """A stored table in its model columns (partition helpers dropped)."""
         df = storage.read_parquet(spark, self.path(name))
@@ -269,7 +289,7 @@ def _fold_in(spark: SparkSession, delta: DataFrame, rules: Sequence[checks.Rule]
     outcome: dict[int, int | None] = {}
 
     def check(name: str) -> None:
-        for rule, failures in checks.run_checks(spark, {name: warehouse.read(spark, name)}, rules):
+        for rule, failures in warehouse.check(spark, name, rules):
             outcome[rule.rule_id] = failures
 
     months: list[tuple[int, int]] = []
