@@ -12,6 +12,7 @@ Each function returns a lazy plan; the build jobs decide what is stored.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from shelfwise.operators import cleaning, dimensional, keys
 # Default validity date stamped on dimension members when none is given, so
 # that repeated runs give identical tables.
 DEFAULT_AS_OF = _dt.date(2025, 1, 1)
+# What the monthly table tells sales apart by, besides the month.
+NAMES = ("product_name", "retailer_name", "channel")
 
 
 def staging(raw: DataFrame) -> DataFrame:
@@ -98,30 +101,48 @@ def fact_sales(stg: DataFrame, key_is_unique: bool = False) -> DataFrame:
     return dimensional.distinct_rows(stg, schemas.FACT_COLUMNS)
 
 
-def monthly_sales(fact: DataFrame, products: DataFrame, retailers: DataFrame) -> DataFrame:
+def monthly_sales(fact: DataFrame, products: DataFrame, retailers: DataFrame,
+                  by: Sequence[str] = NAMES) -> DataFrame:
     """Units and revenue of positive sales per month, product name, retailer name, channel.
 
     Facts are first summed per (month, product id, retailer id), map-side
     combined, so the star join sees one row per id pair and month instead of
     one per sale; a hot retailer cannot skew the join.  Multiplying a
     pre-summed row by k matching dimension rows equals multiplying each sale,
-    so the result is the same as joining every sale.
+    so the result is the same as joining every sale.  With fewer names in ``by``
+    it is the monthly table summed over the others.
     """
-    per_ids = (cleaning.keep_positive(fact)
-               .groupBy(month_start("sale_date").alias("_month"), "product_id", "retailer_id")
-               .agg(F.sum("quantity").alias("_q"), F.sum("total").alias("_t")))
-    return named_sums(per_ids, products, retailers)
-
-
-def named_sums(per_ids: DataFrame, products: DataFrame, retailers: DataFrame) -> DataFrame:
-    """The monthly table from units ``_q`` and revenue ``_t`` by ``_month``, product and retailer id."""
-    joined = dimensional.star_join(per_ids, [
-        (products.select("product_id", "product_name"), "product_id"),
-        (retailers.select("retailer_id", "retailer_name", "channel"), "retailer_id")])
-    return (joined.groupBy("_month", "product_name", "retailer_name", "channel")
+    return named_sums(sums_by_id(fact), products, retailers, by)
+
+
+def sums_by_id(fact: DataFrame) -> DataFrame:
+    """Units ``_q`` and revenue ``_t`` of positive sales by ``_month``, product and retailer id."""
+    return (cleaning.keep_positive(fact)
+            .groupBy(month_start("sale_date").alias("_month"), "product_id", "retailer_id")
+            .agg(F.sum("quantity").alias("_q"), F.sum("total").alias("_t")))
+
+
+def named_sums(per_ids: DataFrame, products: DataFrame, retailers: DataFrame,
+               by: Sequence[str] = NAMES) -> DataFrame:
+    """The monthly table from units ``_q`` and revenue ``_t`` by ``_month``, product and retailer id.
+
+    An id without readable text may stand for thousands of names.  A dimension is therefore
+    reduced to the names in ``by`` and how often each occurs, and one that gives none is
+    joined first and summed away, so its names never multiply the rows.
+    """
+    sums, ids = per_ids, ["product_id", "retailer_id"]
+    dims = [(dim, key, [c for c in NAMES if c in by and c in dim.columns])
+            for dim, key in ((products, "product_id"), (retailers, "retailer_id"))]
+    for dim, key, names in sorted(dims, key=lambda d: bool(d[2])):
+        times = dim.groupBy(key, *names).agg(F.count("*").alias("_times"))
+        sums = dimensional.star_join(sums, [(times, key)]).withColumns(
+            {"_q": F.col("_q") * F.col("_times"), "_t": F.col("_t") * F.col("_times")}).drop("_times")
+        ids.remove(key)
+        if not names:
+            sums = sums.groupBy("_month", *ids).agg(F.sum("_q").alias("_q"), F.sum("_t").alias("_t"))
+    return (sums.groupBy("_month", *by)
             .agg(F.sum("_q").alias("total_quantity"), F.sum("_t").alias("total_revenue"))
-            .select(year_of("_month").alias("year"), month_of("_month").alias("month"),
-                    "product_name", "retailer_name", "channel",
+            .select(year_of("_month").alias("year"), month_of("_month").alias("month"), *by,
                     F.col("total_quantity").cast("bigint"),
                     F.col("total_revenue").cast(schemas.TOTAL)))
 

@@ -9,6 +9,8 @@ the input tables; the tests compare the jobs with them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,9 +130,9 @@ def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.read(spark, "fact_sales")
 
 
-def _monthly(stg: DataFrame) -> DataFrame:
+def _monthly(stg: DataFrame, by: Sequence[str] = models.NAMES) -> DataFrame:
     return models.monthly_sales(models.fact_sales(stg, RAW_KEY_UNIQUE),
-                                models.product_members(stg), models.dim_retailers(stg))
+                                models.product_members(stg), models.dim_retailers(stg), by)
 
 
 def year_month_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,9 +143,10 @@ def year_month_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.read(spark, "year_month_product_sales")
 
 
-def monthly_sales_plan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The monthly table as a lazy plan (nothing stored)."""
-    return _monthly(_staging(spark, base_dir))
+def monthly_sales_plan(spark: SparkSession, base_dir: str,
+                       by: Sequence[str] = models.NAMES) -> DataFrame:
+    """The monthly table as a lazy plan (nothing stored), summed over the names not in ``by``."""
+    return _monthly(_staging(spark, base_dir), by)
 
 
 def denormalized_sales(spark: SparkSession, base_dir: str) -> DataFrame:
