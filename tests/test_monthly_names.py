@@ -6,7 +6,8 @@ All sales here are made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.plans import models
+from shelfwise.operators import checks
+from shelfwise.plans import build, models
 from sales_tables import as_bag
 from test_raw_table_and_loads import DAYS, raw_rows, sale
 
@@ -25,3 +26,19 @@ def test_sums_by_some_names_are_those_of_the_monthly_table(raw, by):
         F.sum("total_quantity"), F.sum("total_revenue"))
     some = models.monthly_sales(made["fact_sales"], made["dim_products"], made["dim_retailers"], by)
     assert as_bag(some.collect()) == as_bag(whole.collect())
+
+
+def test_a_build_stores_one_monthly_row_for_each_pair_of_ids(spark, tmp_path, raw):
+    made = build.Warehouse(f"{tmp_path}/warehouse")
+    build.build_full(spark, raw, [], made, gate=False)
+    name = "year_month_product_sales"
+    assert spark.read.parquet(made.path(name)).count() == 3
+    assert as_bag(made.read(spark, name).collect()) == as_bag(models.build_all(raw)[name].collect())
+
+
+def test_missing_values_are_looked_for_before_names_are_joined(raw):
+    monthly = models.build_all(raw)["year_month_product_sales"]
+    found = checks.check_failures(monthly, [checks.Rule(1, "monthly", "year", checks.NOT_NULL)])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "isnull" in plan.partition("Join")[2]
+    assert [tuple(row) for row in found.collect()] == [(1, 0)]
