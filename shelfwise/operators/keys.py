@@ -39,6 +39,17 @@ def dense_keys(values: DataFrame, order_by: str, key: str, offset: int | Column
         .drop("_range", "_start", "_place")
 
 
+def dealt_by(df: DataFrame, *cols: str) -> DataFrame:
+    """The rows of ``df``, those equal in ``cols`` in the same task, for grouping by ``cols``.
+
+    Where nearly all rows differ, counting them before the shuffle joins none of them but
+    holds all that an input split has in memory: delivered text unpacks to some twenty times
+    its stored size.  Dealt first, each task holds its share of the groups only.  The shares
+    keep their number, as stored bytes tell little of the memory that the groups take.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
+
+
 def max_key(df: DataFrame, key: str) -> int:
     """Largest stored key, 0 for an empty table (a one-row aggregate)."""
     value = df.agg(F.max(key)).first()[0]

@@ -1,8 +1,7 @@
 """Profiling operators: report on an uncleaned batch without changing it.
 
-Counting repeats is a grouped aggregation, so Spark combines rows map-side
-before the shuffle: even a row repeated across a third of the input reaches
-the reducer as one partial count per task.
+Counting repeats is a grouped aggregation over rows that nearly all differ, so they are
+dealt to their groups first: no task holds more than its share of the groups in memory.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
+from shelfwise.operators import keys
 
 
 def any_null(cols: Sequence[str]) -> Column:
@@ -31,7 +31,7 @@ def repeated_groups(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ())
 
     Returns ``by`` columns plus ``copies``.  Grouping treats NULLs as equal.
     """
-    return (df.groupBy(*by, *cols).agg(F.count(F.lit(1)).alias("copies"))
+    return (keys.dealt_by(df, *by, *cols).groupBy(*by, *cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1).select(*by, "copies"))
 
 
