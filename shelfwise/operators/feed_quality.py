@@ -1,9 +1,7 @@
 """Feed-level quality operators: repeats, key faults, defaults, quarantine and audits.
 
 Inputs are the raw feed lines (twelve text columns plus ``file_name`` and
-``line_no``).  Every operator is an aggregation or a projection; repeated
-rows are collapsed map-side before any shuffle, so a line or key that
-repeats across a large share of the feed does not skew a task.
+``line_no``).  Every operator is an aggregation or a projection.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ REASONS = {
 
 def dedupe_exact(feed: DataFrame, cols=schemas.SALE_COLUMNS) -> DataFrame:
     """One row per distinct value of ``cols`` (NULL equal to NULL)."""
-    return feed.select(*cols).distinct()
+    return keys.dealt_by(feed.select(*cols), *cols).distinct()
 
 
 def keyed_clean_rows(feed: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 The sales are made up for the test.
 """
 
-from shelfwise.operators import profiling
+from shelfwise.operators import feed_quality, profiling
 from test_raw_table_and_loads import delivered
 
 LINES = [("1", "1", "2024-01-05"), ("1", "1", "2024-01-05"), ("2", "1", "2024-01-05"),
@@ -21,3 +21,9 @@ def test_repeated_lines(spark):
     found = profiling.duplicate_row_count(delivered(spark, LINES))
     assert counted_when_dealt(found)
     assert found.first()["duplicate_rows"] == 2
+
+
+def test_distinct_lines(spark):
+    found = feed_quality.dedupe_exact(delivered(spark, LINES))
+    assert counted_when_dealt(found)
+    assert found.count() == 3
