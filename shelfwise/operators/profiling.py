@@ -58,13 +58,13 @@ def batch_profile(df: DataFrame, cols: Sequence[str] = schemas.SALE_COLUMNS,
     duplicate_keys (some key text occurs twice, two NULLs counting).
 
     One chain of aggregations and no join: rows are first collapsed to their
-    distinct values with a copy count (map-side combined), then to keys, then
-    to the group.  Only the first step moves full rows.
+    distinct values with a copy count, then to keys, then to the group.  Only the
+    first step moves full rows.
     """
     by = list(by)
     if key not in cols:
         raise ValueError("the key must be one of the profiled columns")
-    distinct_rows = df.groupBy(*by, *cols).agg(
+    distinct_rows = keys.dealt_by(df, *by, *cols).groupBy(*by, *cols).agg(
         F.count(F.lit(1)).alias("copies"),
         F.max(any_null(cols)).alias("has_null"))
     per_key = distinct_rows.groupBy(*by, key).agg(

@@ -27,3 +27,10 @@ def test_distinct_lines(spark):
     found = feed_quality.dedupe_exact(delivered(spark, LINES))
     assert counted_when_dealt(found)
     assert found.count() == 3
+
+
+def test_profile(spark):
+    found = profiling.batch_profile(delivered(spark, LINES), by=["file_name"])
+    assert counted_when_dealt(found)
+    assert [(r["rows_read"], r["duplicate_rows"], r["duplicate_keys"]) for r in found.collect()] \
+        == [(4, 2, True)]
