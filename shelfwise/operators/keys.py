@@ -69,21 +69,21 @@ def key_violations(batch: DataFrame, stored_keys: DataFrame, key: str = "saleid"
 
     (violation, sale_key, rows): 'null_key' and 'bad_key' with a NULL key,
     'repeated' for an integer key in two or more batch rows, 'stored' for a key
-    already stored.  Counting is aggregation first; the stored check is a
-    semi join of the (distinct) batch keys against the stored keys.
+    already stored.  Batch and stored keys are counted together in one pass.
     """
     keyed = batch.select(key_text_status(key).alias("status"),
                          parsing.parse_long(key).alias("sale_key"))
-    per_key = (keyed.where(F.col("status").isNull()).groupBy("sale_key")
-               .agg(F.count(F.lit(1)).alias("rows")))
     bad = (keyed.where(F.col("status").isNotNull()).groupBy("status")
            .agg(F.count(F.lit(1)).alias("rows"))
            .select(F.col("status").alias("violation"), F.lit(None).cast("bigint").alias("sale_key"),
                    "rows"))
-    repeated = per_key.where(F.col("rows") > 1).select(
-        F.lit("repeated").alias("violation"), "sale_key", "rows")
-    stored = (per_key.join(stored_keys.select(F.col(stored_key).alias("sale_key")),
-                           "sale_key", "left_semi")
-              .select(F.lit("stored").alias("violation"), "sale_key", "rows"))
-    return bad.unionByName(repeated).unionByName(stored).select(
+    both = keyed.where(F.col("status").isNull()).select("sale_key", F.lit(1).alias("sent")) \
+        .unionByName(stored_keys.select(F.col(stored_key).alias("sale_key"), F.lit(0).alias("sent")))
+    per_key = (dealt_by(both, "sale_key").groupBy("sale_key")
+               .agg(F.sum("sent").alias("rows"), F.min("sent").alias("least"))
+               .where(F.col("rows") > 0))
+    faults = F.array_compact(F.array(F.when(F.col("rows") > 1, F.lit("repeated")),
+                                     F.when(F.col("least") == 0, F.lit("stored"))))
+    found = per_key.select(F.explode(faults).alias("violation"), "sale_key", "rows")
+    return bad.unionByName(found).select(
         "violation", "sale_key", F.col("rows").cast("bigint").alias("rows"))

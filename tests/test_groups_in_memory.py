@@ -3,7 +3,7 @@
 The sales are made up for the test.
 """
 
-from shelfwise.operators import feed_quality, profiling
+from shelfwise.operators import feed_quality, keys, profiling
 from test_raw_table_and_loads import delivered
 
 LINES = [("1", "1", "2024-01-05"), ("1", "1", "2024-01-05"), ("2", "1", "2024-01-05"),
@@ -34,3 +34,11 @@ def test_profile(spark):
     assert counted_when_dealt(found)
     assert [(r["rows_read"], r["duplicate_rows"], r["duplicate_keys"]) for r in found.collect()] \
         == [(4, 2, True)]
+
+
+def test_faulty_keys(spark):
+    stored = spark.createDataFrame([(2,), (7,)], "saleid long")
+    found = keys.key_violations(delivered(spark, LINES), stored)
+    assert counted_when_dealt(found)
+    assert sorted((r["violation"], r["sale_key"], r["rows"]) for r in found.collect()) \
+        == [("bad_key", None, 1), ("repeated", 1, 2), ("stored", 2, 1)]
