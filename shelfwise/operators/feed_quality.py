@@ -38,7 +38,7 @@ def keyed_clean_rows(feed: DataFrame) -> DataFrame:
 
 def changed_resent_sales(feed: DataFrame) -> DataFrame:
     """Keys arriving with two or more distinct value sets over the other sale columns."""
-    keyed = keyed_clean_rows(feed)
+    keyed = keys.dealt_by(keyed_clean_rows(feed), "sale_key", *OTHER_COLUMNS, "file_name")
     return (keyed.groupBy("sale_key")
             .agg(F.countDistinct(F.struct(*OTHER_COLUMNS)).cast("bigint").alias("versions"),
                  F.countDistinct("file_name").cast("bigint").alias("files"))

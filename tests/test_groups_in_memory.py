@@ -29,6 +29,12 @@ def test_distinct_lines(spark):
     assert found.count() == 3
 
 
+def test_resent_sales(spark):
+    found = feed_quality.changed_resent_sales(delivered(spark, [*LINES, ("2", "3", "2024-01-05")]))
+    assert counted_when_dealt(found)
+    assert [(r["sale_key"], r["versions"]) for r in found.collect()] == [(2, 2)]
+
+
 def test_profile(spark):
     found = profiling.batch_profile(delivered(spark, LINES), by=["file_name"])
     assert counted_when_dealt(found)
