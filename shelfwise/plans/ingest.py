@@ -273,7 +273,7 @@ class IngestLog:
         unknown = asked - set(schemas.SALE_COLUMNS)
         if unknown:
             raise ValueError(f"unknown filter column(s) {sorted(unknown)}")
-        rows = requests.join(feed.distinct(), "file_name")
+        rows = requests.join(feed_quality.dedupe_exact(feed, feed.columns), "file_name")
         clean = cleaning.clean_sales_rows(rows)
         keyed = (clean.withColumn("_kept", _request_filter())
                  .withColumn("_k", parsing.parse_long(schemas.KEY_COLUMN)))
@@ -445,7 +445,8 @@ def expected_statuses(runs: DataFrame, feed: DataFrame, stored: DataFrame) -> Da
     """
     requests = runs.withColumn("turn", F.struct("requested_at", "run_id"))
     asked = requests.select("run_id", "file_name", "filter_column", "filter_value")
-    keys = (cleaning.clean_sales_rows(asked.join(feed.distinct(), "file_name"))
+    delivered = feed_quality.dedupe_exact(feed, feed.columns)
+    keys = (cleaning.clean_sales_rows(asked.join(delivered, "file_name"))
             .select("run_id", parsing.parse_long(schemas.KEY_COLUMN).alias("key"),
                     _request_filter().alias("kept"))
             .groupBy("run_id", "key").agg(F.count_if("kept").alias("kept")).checkpoint())
