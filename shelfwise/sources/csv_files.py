@@ -34,6 +34,10 @@ WRITE_OPTIONS = {
 }
 
 
+# A file with quoted line breaks is read by one task, so its size bounds what a task reads.
+RECORDS_PER_FILE = 1_000_000
+
+
 def read_csv(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str] | None = None,
              multiline: bool = True) -> DataFrame:
     """Read headed CSV files with every column as text, binding columns by header name.
@@ -137,7 +141,7 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
     ``columns`` are written in order, named ``header`` on the header line.
     With ``one_file_per`` every value of that column gets exactly one file
     (all its rows go to one writer task), rows ordered by ``order_by``; the
-    value becomes the file's folder name.
+    value becomes the file's folder name.  Other files end after ``RECORDS_PER_FILE``.
     """
     columns = list(columns or [c for c in df.columns if c != one_file_per])
     header = list(header or columns)
@@ -148,8 +152,10 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
         data = data.sortWithinPartitions(*([one_file_per] if one_file_per else []), *order_by)
     data = data.select(*[F.col(c).alias(h) for c, h in zip(columns, header)],
                        *([one_file_per] if one_file_per else []))
+    options = WRITE_OPTIONS if one_file_per else \
+        {**WRITE_OPTIONS, "maxRecordsPerFile": str(RECORDS_PER_FILE)}
     return storage.publish(data, path, partition_by=[one_file_per] if one_file_per else (),
-                           options=WRITE_OPTIONS, fmt="csv", rebalance=False)
+                           options=options, fmt="csv", rebalance=False)
 
 
 def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
