@@ -33,7 +33,6 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-
 # A file with quoted line breaks is read by one task, so its size bounds what a task reads.
 RECORDS_PER_FILE = 1_000_000
 
@@ -116,38 +115,52 @@ def write_numbered_csv(df: DataFrame, path: str, columns: Sequence[str], one_fil
     The numbers of a file may have gaps, and different lines may share one; rows equal in
     every column are written once.  ``read_numbered_csv`` gives each line its number back.
     """
-    rows = df.select(*columns, one_file_per, number).distinct()
-    # A strict order, as no two rows are equal: a row's place is the same in both writes.
-    order = [number, *columns]
-    place = F.row_number().over(Window.partitionBy(one_file_per).orderBy(*order))
-    storage.publish(rows.select(one_file_per, place.cast("bigint").alias(RECORD), number),
+    rows = df.select(*columns, one_file_per, number)
+    # Equal rows are told by their digests here, so that the texts are dealt to their files once only.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias("_digest")
+    lines = rows.select(one_file_per, number, digest).repartition(F.col(one_file_per)).distinct()
+    place = F.row_number().over(Window.partitionBy(one_file_per).orderBy(number))
+    storage.publish(lines.select(one_file_per, place.cast("bigint").alias(RECORD), number),
                     _numbers_path(path))
-    return write_csv(rows, path, columns, header, one_file_per, order)
+    return write_csv(rows, path, columns, header, one_file_per, [number, *columns], repeats=False)
 
 
 def read_numbered_csv(spark: SparkSession, path: str, columns: Sequence[str], one_file_per: str,
                       number: str) -> DataFrame:
     """The lines of ``write_numbered_csv`` as text, with their file and number."""
-    lines = with_record_numbers(read_csv(spark, path, columns), name=RECORD, first=1)
+    lines = read_csv(spark, path, columns).select(
+        *columns, one_file_per, F.monotonically_increasing_id().alias("_pos"))
     numbers = storage.read_parquet(spark, _numbers_path(path))
-    return lines.join(numbers, [one_file_per, RECORD]).select(*columns, one_file_per, number)
+    # Lines and numbers meet in the tasks of their files, where a line's place is found as well.
+    both = lines.unionByName(numbers, allowMissingColumns=True).repartition(F.col(one_file_per))
+    in_file = Window.partitionBy(one_file_per, F.col("_pos").isNull()).orderBy("_pos")
+    placed = both.withColumn(RECORD, F.coalesce(RECORD, F.row_number().over(in_file)))
+    same_place = Window.partitionBy(one_file_per, RECORD)
+    return placed.withColumn(number, F.max(number).over(same_place)) \
+        .where(F.col("_pos").isNotNull()).select(*columns, one_file_per, number)
 
 
 def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
               header: Sequence[str] | None = None, one_file_per: str | None = None,
-              order_by: Sequence[str] = ()) -> str:
+              order_by: Sequence[str] = (), repeats: bool = True) -> str:
     """Write headed CSV files to a staged folder and publish them at ``path``.
 
     ``columns`` are written in order, named ``header`` on the header line.
     With ``one_file_per`` every value of that column gets exactly one file
     (all its rows go to one writer task), rows ordered by ``order_by``; the
-    value becomes the file's folder name.  Other files end after ``RECORDS_PER_FILE``.
+    value becomes the file's folder name.  Without ``repeats`` rows of a file that are
+    equal in ``order_by`` are written once.  Other files end after ``RECORDS_PER_FILE``.
     """
     columns = list(columns or [c for c in df.columns if c != one_file_per])
     header = list(header or columns)
     data = df
     if one_file_per:
         data = data.repartition(F.col(one_file_per))
+    if not repeats:
+        # Sorted, equal rows follow each other: none but the current ones are held.
+        equal = Window.partitionBy(*([one_file_per] if one_file_per else []), *order_by)
+        data = data.withColumn("_copy", F.row_number().over(equal.orderBy(order_by[0]))) \
+            .where("_copy = 1")
     if one_file_per or order_by:
         data = data.sortWithinPartitions(*([one_file_per] if one_file_per else []), *order_by)
     data = data.select(*[F.col(c).alias(h) for c, h in zip(columns, header)],

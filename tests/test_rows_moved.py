@@ -30,3 +30,14 @@ def test_long_tables_become_several_files(spark, tmp_path, monkeypatch):
     assert len(written) == 3
     back = csv_files.read_csv(spark, f"{tmp_path}/files", ["id"])
     assert sorted(int(r["id"]) for r in back.collect()) == list(range(25))
+
+
+def test_lines_meet_their_numbers_in_one_shuffle(spark, tmp_path):
+    lines = delivered(spark, [("1", "1", DAY), ("2", "1", DAY), (None, "", DAY), ("", None, DAY)])
+    shared = lines.replace({4: 3, 5: 90}, subset=["line_no"])  # a number twice, and a gap
+    csv_files.write_numbered_csv(shared.unionByName(shared), f"{tmp_path}/files", schemas.SALE_COLUMNS,
+                                 "file_name", "line_no", schemas.CSV_HEADER)
+    back = csv_files.read_numbered_csv(spark, f"{tmp_path}/files", schemas.SALE_COLUMNS, "file_name",
+                                       "line_no")
+    assert shuffles(back) == 1
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, shared.select(*back.columns).collect()))
