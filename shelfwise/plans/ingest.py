@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from shelfwise import schemas
 from shelfwise.functions import parsing
 from shelfwise.operators import cleaning, feed_quality, keys, profiling
+from shelfwise.session import new_work_dir
 from shelfwise.sources import csv_files, raw_table, storage
 from shelfwise.sources.key_index import KeyIndex
 from shelfwise.sources.part_table import PartTable
@@ -177,8 +178,10 @@ def load_good_rows(spark: SparkSession, feed: DataFrame, stored: DataFrame, targ
               .join(held, "sale_key", "left")
               .select("sale_key", "row", F.array_compact(F.array(
                   F.when(~F.col("row").eqNullSafe(F.col("other")), F.lit("repeated_key")),
-                  F.when(F.col("held"), F.lit("stored_key")))).alias("reasons"))
-              .checkpoint())
+                  F.when(F.col("held"), F.lit("stored_key")))).alias("reasons")))
+    # Stored by column, these rows take a fraction of a checkpoint's space.
+    judged = storage.read_parquet(
+        spark, storage.publish(judged, f"{new_work_dir(spark, 'judged')}/sales"))
 
     columns = [*schemas.SALE_COLUMNS, *schemas.FEED_LINEAGE, "reasons"]
     refused = judged.where(F.size("reasons") > 0).select(

@@ -41,3 +41,11 @@ def test_lines_meet_their_numbers_in_one_shuffle(spark, tmp_path):
                                        "line_no")
     assert shuffles(back) == 1
     assert sorted(map(repr, back.collect())) == sorted(map(repr, shared.select(*back.columns).collect()))
+
+
+def test_good_rows_are_stored_by_column(spark, tmp_path):
+    before = checkpoints(spark)
+    ingest.load_good_rows(spark, delivered(spark, [("1", "2", DAY), ("2", "x", DAY)]), raw_rows(spark, []),
+                          f"{tmp_path}/raw", f"{tmp_path}/aside")
+    assert keys(raw_table.read(spark, f"{tmp_path}/raw")) == [1]
+    assert checkpoints(spark) == before
