@@ -190,7 +190,7 @@ def quarantine_faulty_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows with their fault reasons; faulty ones are stored apart, the others loaded."""
     work = new_work_dir(spark, "quarantine")
     flagged = feed_quality.fault_reasons(tables.sales_feed(spark, base_dir))
-    storage.publish(flagged, f"{work}/rows", partition_by=["quarantined"])
+    storage.publish(flagged, f"{work}/rows", partition_by=["quarantined"], rebalance=False)
     back = storage.read_parquet(spark, f"{work}/rows")
     # Partition values are read back as text; restore the flag's type.
     back = back.withColumn("quarantined", F.col("quarantined").cast("boolean"))

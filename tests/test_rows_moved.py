@@ -49,3 +49,11 @@ def test_good_rows_are_stored_by_column(spark, tmp_path):
                           f"{tmp_path}/raw", f"{tmp_path}/aside")
     assert keys(raw_table.read(spark, f"{tmp_path}/raw")) == [1]
     assert checkpoints(spark) == before
+
+
+def test_quarantined_rows_are_stored_by_column(spark, tmp_path):
+    delivered(spark, [("1", "2", DAY), ("2", "x", DAY)]).write.parquet(f"{tmp_path}/sales_feed.parquet")
+    before = checkpoints(spark)
+    found = ingest_jobs.quarantine_faulty_rows(spark, str(tmp_path))
+    assert sorted((r["saleid"], r["quarantined"]) for r in found.collect()) == [("1", False), ("2", True)]
+    assert checkpoints(spark) == before
