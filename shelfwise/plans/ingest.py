@@ -505,10 +505,11 @@ def latest_versions(clean_keyed: DataFrame, file_times: DataFrame) -> DataFrame:
     and their ``file_name`` and ``line_no``; ``file_times`` gives each merged
     file its time (files without one are not merged).  The winner of a key is
     the row from the latest file (then file name), then the highest line
-    number; the choice is a grouped maximum, combined map-side, so a key sent
-    very many times does not skew a task.
+    number.  Rows are dealt to their keys first, so that no task holds a whole
+    input split; the rows of a key sent very many times are sorted by one task.
     """
-    rows = clean_keyed.join(file_times.select("file_name", "file_time"), "file_name")
+    rows = keys.dealt_by(clean_keyed.join(file_times.select("file_name", "file_time"), "file_name"),
+                         "sale_key")
     value_cols = [f.name for f in schemas.RAW_SCHEMA.fields[1:]]
     return (rows.groupBy("sale_key")
             .agg(F.max(F.struct("file_time", "file_name", "line_no", *value_cols)).alias("_w"))

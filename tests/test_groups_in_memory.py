@@ -4,6 +4,7 @@ The sales are made up for the test.
 """
 
 from shelfwise.operators import feed_quality, keys, profiling
+from shelfwise.plans import ingest
 from test_raw_table_and_loads import delivered
 
 LINES = [("1", "1", "2024-01-05"), ("1", "1", "2024-01-05"), ("2", "1", "2024-01-05"),
@@ -48,3 +49,11 @@ def test_faulty_keys(spark):
     assert counted_when_dealt(found)
     assert sorted((r["violation"], r["sale_key"], r["rows"]) for r in found.collect()) \
         == [("bad_key", None, 1), ("repeated", 1, 2), ("stored", 2, 1)]
+
+
+def test_latest_versions(spark):
+    times = spark.createDataFrame([("a.csv", 1)], "file_name string, file_time long")
+    sent = feed_quality.keyed_clean_rows(delivered(spark, [*LINES, ("2", "3", "2024-01-05")]))
+    found = ingest.latest_versions(sent, times)
+    assert counted_when_dealt(found)
+    assert sorted((r["saleid"], r["quantity"]) for r in found.collect()) == [(1, 1), (2, 3)]
