@@ -43,6 +43,17 @@ def test_lines_meet_their_numbers_in_one_shuffle(spark, tmp_path):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, shared.select(*back.columns).collect()))
 
 
+def test_changes_are_found_where_a_sale_was_dealt(spark):
+    stored = raw_rows(spark, [sale(1, dt.date(2024, 1, 5)), sale(9, dt.date(2024, 1, 5))])
+    order = spark.createDataFrame([("a.csv", 0)], "file_name string, merge_no long")
+    found = change_log.merge_changes(
+        delivered(spark, [("1", "2", DAY), ("1", "5", DAY), ("2", "2", DAY)]), order, stored)
+    after_dealing = found._jdf.queryExecution().executedPlan().toString().partition("REPARTITION_BY_NUM")
+    assert after_dealing[1] and after_dealing[0].count("Exchange") == 1
+    assert sorted((r["saleid"], r["change"], r["quantity"]) for r in found.collect()) \
+        == [(1, "in", 5), (1, "out", 2), (2, "in", 2)]
+
+
 def test_good_rows_are_stored_by_column(spark, tmp_path):
     before = checkpoints(spark)
     ingest.load_good_rows(spark, delivered(spark, [("1", "2", DAY), ("2", "x", DAY)]), raw_rows(spark, []),
